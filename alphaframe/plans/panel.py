@@ -362,3 +362,14 @@ joined AS (
          af.* EXCLUDE (universe, trade_date, portfolio, ret)
   FROM af JOIN ff USING (trade_date) JOIN factors f USING (trade_date))
 SELECT * FROM joined WHERE COLUMNS(*) IS NOT NULL"""
+
+
+def ingest_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every raw delivery file into a fresh clean-returns table and return that table."""
+    from ..session import scratch_path
+    from ..streaming.ingest import IngestPaths, run_ingest_until_caught_up
+    paths = IngestPaths.under(scratch_path(spark, "ingest_returns"))
+    return run_ingest_until_caught_up(spark, root, paths, file_glob="port_returns.parquet")
+
+
+INGEST_RETURNS_SQL = "WITH " + CLEAN_RETURNS_SQL + "\nSELECT * FROM clean"

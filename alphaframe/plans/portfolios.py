@@ -9,6 +9,8 @@ from ..operators import portfolio as pf
 from ..operators.features import forward_target, momentum
 from ..sources.predictions import score_models
 from . import inputs
+from .inputs import (CLEAN_FACTORS_SQL, CLEAN_RETURNS_SQL, FORWARD_TARGET_SQL, MODEL_SCORES_SQL,
+                     SCORED_SQL)
 
 COSTS_BPS = [5.0, 10.0, 20.0]
 
@@ -99,3 +101,165 @@ def daily_backtest(spark: SparkSession, root: str, cost_bps: float = 10.0) -> Da
     clean, rebal, weights, cal = _daily_inputs(spark, root)
     held = pf.daily_holdings(weights, cal)
     return pf.backtest_daily(held, clean, cal, rebal, cost_bps)
+
+
+# Reference SQL of the portfolio queries (DuckDB). Turnover is written as a full outer join of
+# consecutive rebalances, a different formulation from the library's signed-union aggregation.
+
+
+
+def _forward_backtest_sql(source: str, date_source: str) -> str:
+    return f""",
+rebal AS (SELECT max(trade_date) AS d FROM (SELECT DISTINCT trade_date FROM {date_source})
+          GROUP BY date_trunc('month', trade_date)),
+snap AS (SELECT * FROM {source}
+         WHERE score IS NOT NULL AND target IS NOT NULL AND trade_date IN (SELECT d FROM rebal)),
+pos AS (SELECT *, row_number() OVER (PARTITION BY model, trade_date
+                                     ORDER BY score, universe, portfolio) AS position,
+               count(*) OVER (PARTITION BY model, trade_date) AS n FROM snap),
+members AS (
+  SELECT *, position <= k AS is_short, position > n - k AS is_long
+  FROM (SELECT *, least(greatest(1, CAST(floor(0.1::DOUBLE * n) AS BIGINT)), n) AS k FROM pos)
+  WHERE position <= k OR position > n - k),
+weights AS (SELECT model, trade_date, universe, portfolio,
+                   CASE WHEN is_short THEN 'short' ELSE 'long' END AS leg,
+                   CASE WHEN is_short THEN -1.0 / k ELSE 1.0 / k END AS weight FROM members),
+gross AS (SELECT model, trade_date,
+                 avg(target) FILTER (WHERE is_long) - avg(target) FILTER (WHERE is_short) AS gross_ret
+          FROM members GROUP BY ALL),
+ev AS (SELECT model, trade_date, row_number() OVER (PARTITION BY model ORDER BY trade_date) AS i
+       FROM gross),
+wi AS (SELECT w.*, ev.i FROM weights w JOIN ev USING (model, trade_date)),
+pairs AS (
+  SELECT coalesce(c.model, p.model) AS model, coalesce(c.i, p.i + 1) AS i,
+         coalesce(c.weight, 0) - coalesce(p.weight, 0) AS dw
+  FROM wi c FULL OUTER JOIN wi p
+    ON c.model = p.model AND c.i = p.i + 1 AND c.universe = p.universe
+       AND c.portfolio = p.portfolio),
+turn AS (SELECT model, i, 0.5 * sum(abs(dw)) AS turnover FROM pairs GROUP BY ALL),
+counts AS (SELECT model, trade_date, count(*) FILTER (WHERE weight > 0) AS wl,
+                  count(*) FILTER (WHERE weight < 0) AS ws FROM weights GROUP BY ALL),
+bt AS (
+  SELECT g.model, g.trade_date, g.gross_ret, g.gross_ret - 10 / 10000.0 * t.turnover AS net_ret,
+         t.turnover, c.wl AS weight_count_long, c.ws AS weight_count_short
+  FROM gross g JOIN ev USING (model, trade_date) JOIN turn t USING (model, i)
+  JOIN counts c USING (model, trade_date))"""
+
+
+def _performance_sql(bt: str, keys: str, sides: str) -> str:
+    return f""",
+sides AS (SELECT * FROM ({sides})),
+grown AS (SELECT *, product(1 + r) OVER w AS growth FROM sides
+          WINDOW w AS (PARTITION BY {keys}, side ORDER BY trade_date ROWS UNBOUNDED PRECEDING)),
+dd AS (SELECT *, growth / max(growth) OVER w - 1 AS drawdown FROM grown
+       WINDOW w AS (PARTITION BY {keys}, side ORDER BY trade_date ROWS UNBOUNDED PRECEDING)),
+perf AS (
+  SELECT {keys}, side,
+         CASE WHEN product(1 + r) >= 0 THEN power(product(1 + r), 12.0 / count(*)) - 1 END
+           AS ann_return,
+         stddev_samp(r) * sqrt(12) AS ann_vol,
+         CASE WHEN stddev_samp(r) * sqrt(12) <> 0
+              THEN (avg(r) * 12 - 0.02) / (stddev_samp(r) * sqrt(12)) END AS sharpe,
+         min(drawdown) AS max_drawdown,
+         coalesce(avg(turnover) FILTER (WHERE turnover > 0), 0.0) AS avg_turnover,
+         coalesce(avg(turnover) FILTER (WHERE turnover > 0), 0.0) * 12 AS ann_turnover
+  FROM dd GROUP BY {keys}, side)"""
+
+
+_BOTH_SIDES = """SELECT model, 'gross' AS side, trade_date, gross_ret AS r, turnover FROM bt
+               UNION ALL SELECT model, 'net', trade_date, net_ret, turnover FROM bt"""
+
+BACKTEST_FORWARD_CTE_SQL = SCORED_SQL + _forward_backtest_sql("scored", "scored")
+
+BACKTEST_FORWARD_SQL = BACKTEST_FORWARD_CTE_SQL + "\nSELECT * FROM bt"
+
+LONG_SHORT_HOLDINGS_SQL = BACKTEST_FORWARD_CTE_SQL + "\nSELECT * FROM weights"
+
+REBALANCE_DATES_SQL = "WITH " + MODEL_SCORES_SQL + """
+SELECT CAST(date_trunc('month', trade_date) AS DATE) AS period_start,
+       max(trade_date) AS rebalance_date
+FROM scores GROUP BY 1"""
+
+PORTFOLIO_REPORT_SQL = (BACKTEST_FORWARD_CTE_SQL + _performance_sql("bt", "model", _BOTH_SIDES)
+                        + "\nSELECT * FROM perf")
+
+GROWTH_CURVES_SQL = BACKTEST_FORWARD_CTE_SQL + """
+SELECT model, trade_date, gross_growth, net_growth,
+       gross_growth / max(gross_growth) OVER w - 1 AS gross_drawdown,
+       net_growth / max(net_growth) OVER w - 1 AS net_drawdown
+FROM (SELECT model, trade_date, product(1 + gross_ret) OVER w AS gross_growth,
+             product(1 + net_ret) OVER w AS net_growth FROM bt
+      WINDOW w AS (PARTITION BY model ORDER BY trade_date ROWS UNBOUNDED PRECEDING))
+WINDOW w AS (PARTITION BY model ORDER BY trade_date ROWS UNBOUNDED PRECEDING)"""
+
+COST_GRID_SQL = (BACKTEST_FORWARD_CTE_SQL + _performance_sql(
+    "bt", "cost_bps, model",
+    """SELECT c.cost_bps, bt.model, 'net' AS side, bt.trade_date,
+              bt.gross_ret - c.cost_bps / 10000.0 * bt.turnover AS r, bt.turnover
+       FROM bt, (SELECT unnest([5.0, 10.0, 20.0]) AS cost_bps) c""")
+    + """
+SELECT cost_bps, model, ann_return, ann_vol, sharpe, max_drawdown, avg_turnover, ann_turnover
+FROM perf""")
+
+MOMENTUM_BACKTEST_SQL = ("WITH " + CLEAN_RETURNS_SQL + "," + CLEAN_FACTORS_SQL + ","
+                         + FORWARD_TARGET_SQL + """,
+mom AS (
+  SELECT universe, trade_date, portfolio,
+         CASE WHEN count(ret) OVER wm = 252 THEN product(1 + ret) OVER wm - 1 END AS score
+  FROM clean
+  WINDOW wm AS (PARTITION BY universe, portfolio ORDER BY trade_date
+                ROWS BETWEEN 272 PRECEDING AND 21 PRECEDING)),
+mscored AS (SELECT 'momentum' AS model, m.trade_date, m.universe, m.portfolio, m.score, t.target
+            FROM mom m JOIN target t USING (universe, trade_date, portfolio))"""
+                         + _forward_backtest_sql("mscored", "clean")
+                         + _performance_sql("bt", "model", _BOTH_SIDES) + """
+SELECT side, ann_return, ann_vol, sharpe, max_drawdown, avg_turnover, ann_turnover FROM perf""")
+
+BACKTEST_DAILY_CTE_SQL = ("WITH " + CLEAN_RETURNS_SQL + "," + MODEL_SCORES_SQL + """,
+common AS (SELECT DISTINCT universe, portfolio FROM scores
+           INTERSECT SELECT DISTINCT universe, portfolio FROM clean),
+s AS (SELECT scores.* FROM scores SEMI JOIN common USING (universe, portfolio)),
+r AS (SELECT clean.* FROM clean SEMI JOIN common USING (universe, portfolio)),
+nk AS (SELECT greatest(1, CAST(floor(0.1::DOUBLE * count(*)) AS BIGINT)) AS k FROM common),
+rebal AS (SELECT max(trade_date) AS d FROM (SELECT DISTINCT trade_date FROM s)
+          GROUP BY date_trunc('month', trade_date)),
+snap AS (SELECT * FROM s WHERE score IS NOT NULL AND trade_date IN (SELECT d FROM rebal)),
+pos AS (SELECT *, row_number() OVER (PARTITION BY model, trade_date
+                                     ORDER BY score, universe, portfolio) AS position,
+               count(*) OVER (PARTITION BY model, trade_date) AS m FROM snap),
+mem AS (SELECT pos.*, least(nk.k, pos.m) AS kk FROM pos, nk),
+w AS (SELECT model, trade_date AS rebalance_date, universe, portfolio,
+             CASE WHEN position <= kk THEN -1.0 / kk ELSE 1.0 / kk END AS weight
+      FROM mem WHERE position <= kk OR position > m - kk),
+events AS (SELECT DISTINCT model, rebalance_date FROM w),
+cal AS (
+  SELECT mo.model, d.trade_date,
+         (SELECT max(e.rebalance_date) FROM events e
+          WHERE e.model = mo.model AND e.rebalance_date <= d.trade_date) AS rebalance_date
+  FROM (SELECT DISTINCT model FROM s) mo, (SELECT DISTINCT trade_date FROM r) d),
+held AS (SELECT c.model, c.trade_date, w.universe, w.portfolio, w.weight, c.rebalance_date
+         FROM cal c JOIN w USING (model, rebalance_date)),
+pnl AS (SELECT h.model, h.trade_date, sum(h.weight * coalesce(r.ret, 0)) AS gross,
+               count(*) FILTER (WHERE h.weight > 0) AS wl, count(*) FILTER (WHERE h.weight < 0) AS ws
+        FROM held h LEFT JOIN r USING (trade_date, universe, portfolio) GROUP BY ALL),
+tdays AS (SELECT model, trade_date, row_number() OVER (PARTITION BY model ORDER BY trade_date) AS j
+          FROM cal WHERE trade_date IN (SELECT d FROM rebal)),
+hj AS (SELECT t.model, t.j, h.universe, h.portfolio, h.weight
+       FROM tdays t JOIN held h USING (model, trade_date)),
+pairs AS (
+  SELECT coalesce(c.model, p.model) AS model, coalesce(c.j, p.j + 1) AS j,
+         coalesce(c.weight, 0) - coalesce(p.weight, 0) AS dw
+  FROM hj c FULL OUTER JOIN hj p
+    ON c.model = p.model AND c.j = p.j + 1 AND c.universe = p.universe
+       AND c.portfolio = p.portfolio),
+turn AS (SELECT t.model, t.trade_date, 0.5 * sum(abs(p.dw)) AS turnover
+         FROM tdays t JOIN pairs p USING (model, j) GROUP BY ALL)""")
+
+BACKTEST_DAILY_SQL = BACKTEST_DAILY_CTE_SQL + """
+SELECT c.model, c.trade_date, coalesce(p.gross, 0.0) AS gross_ret,
+       coalesce(p.gross, 0.0) - 10 / 10000.0 * coalesce(t.turnover, 0.0) AS net_ret,
+       coalesce(t.turnover, 0.0) AS turnover,
+       coalesce(p.wl, 0) AS weight_count_long, coalesce(p.ws, 0) AS weight_count_short
+FROM cal c LEFT JOIN pnl p USING (model, trade_date) LEFT JOIN turn t USING (model, trade_date)"""
+
+DAILY_HOLDINGS_SQL = BACKTEST_DAILY_CTE_SQL + "\nSELECT * FROM held"

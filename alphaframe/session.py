@@ -46,9 +46,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def job_root(spark: SparkSession) -> str:
+    """The folder jobs write their own tables below: ``spark.checkpoint.dir`` when the cluster
+    names one (also made the RDD checkpoint folder), else the session's warehouse folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_alphaframe"
+    spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+    return f"{job_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
