@@ -57,6 +57,34 @@ def job_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by the pandas UDF jobs).
+
+    When workers already import it (installed on the cluster) nothing happens; otherwise the
+    package is zipped once per application into the shared job folder and added with
+    ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    marker = "alphaframe.shipped"
+    if sc.getLocalProperty(marker) == "1" or getattr(sc, "_alphaframe_shipped", False):
+        return
+    import os
+    import zipfile
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{job_root(spark)}/_code/{sc.applicationId}"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "alphaframe.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._alphaframe_shipped = True
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{job_root(spark)}/{name}/{uuid.uuid4().hex}"
