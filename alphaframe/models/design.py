@@ -38,6 +38,7 @@ class FoldDesign:
     rows: DataFrame            # (universe, trade_date, portfolio, t, x, y)
     folds: list[FoldBounds]
     features: list[str]
+    spec: fl.SplitSpec = fl.SplitSpec()
 
     def role_rows(self, fold: FoldBounds, role: str, known_target: bool = True) -> DataFrame:
         """The fold's rows of one role (``refit`` is train plus validation); training and
@@ -72,7 +73,7 @@ def design_from_panel(panel: DataFrame, target: DataFrame, spec: fl.SplitSpec,
         "universe", "trade_date", "portfolio", "t", "x", "y"))
     n_dates = rows.agg(F.max("t")).first()[0]
     n_dates = 0 if n_dates is None else int(n_dates) + 1
-    return FoldDesign(rows, fold_bounds(n_dates, spec), list(features))
+    return FoldDesign(rows, fold_bounds(n_dates, spec), list(features), spec)
 
 
 def fold_design(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec()) -> FoldDesign:
@@ -82,12 +83,26 @@ def fold_design(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpe
     return design_from_panel(panel, target, spec)
 
 
-def fold_column(folds: list[FoldBounds], role: str) -> Column:
-    """A column mapping the ordinal ``t`` to the fold whose ``role`` window holds it (test
-    windows of different folds never overlap when the step is at least the test length)."""
-    expr = None
-    for f in folds:
-        lo, hi = f.window(role)
-        cond = F.col("t").between(lo, hi)
-        expr = F.when(cond, F.lit(f.fold)) if expr is None else expr.when(cond, F.lit(f.fold))
-    return F.lit(None).cast("int") if expr is None else expr
+def expand_role(design: FoldDesign, role: str, folds: list[int] | None = None) -> DataFrame:
+    """Rows of every fold's ``role`` window, tagged with ``fold``.
+
+    A row at ordinal t lies in the window of fold k + 1 when k * step + lo <= t <= k * step + hi,
+    so its folds are a short integer range computed per row and exploded: no join against the
+    fold table and at most (hi - lo) / step + 1 copies per row. ``refit`` is train plus
+    validation. Training and validation rows drop a NULL target.
+    """
+    spec = design.spec
+    n_folds = len(design.folds)
+    lo, hi = design.folds[0].window(role) if design.folds else (0, -1)
+    t = F.col("t")
+    k_lo = F.greatest(F.lit(0), F.ceil((t - F.lit(hi)) / F.lit(spec.step)))
+    k_hi = F.least(F.lit(n_folds - 1), F.floor((t - F.lit(lo)) / F.lit(spec.step)))
+    rows = design.rows
+    if role != "test":
+        rows = rows.where(F.col("y").isNotNull())
+    out = rows.where(k_hi >= k_lo).select(
+        "*", F.explode(F.sequence(k_lo.cast("int"), k_hi.cast("int"))).alias("_k"))
+    out = out.withColumn("fold", (F.col("_k") + 1).cast("int")).drop("_k")
+    if folds is not None:
+        out = out.where(F.col("fold").isin(folds))
+    return out

@@ -139,15 +139,16 @@ def ic_histogram(ic: DataFrame, bins: int = 60) -> DataFrame:
         "model", "bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def newey_west_tstat(ic: DataFrame, max_lag: int = 6) -> DataFrame:
-    """Autocorrelation-robust t-statistic of each model's mean daily IC.
+def newey_west_tstat(ic: DataFrame, max_lag: int = 6, order_col: str = "trade_date") -> DataFrame:
+    """Autocorrelation-robust t-statistic of each model's mean IC over its series ordered by
+    ``order_col`` (daily IC by date, or fold IC by fold).
 
     NULLs are dropped before lagging; lag l's autocovariance divides by T - l; the lag cap is
     min(max_lag, T - 1). NULL when T < 3 or the long-run variance is not positive.
     """
-    x = ic.where(F.col("ic").isNotNull()).select("model", "trade_date", "ic")
+    x = ic.where(F.col("ic").isNotNull()).select("model", order_col, "ic")
     w = Window.partitionBy("model")
-    ordered = Window.partitionBy("model").orderBy("trade_date")
+    ordered = Window.partitionBy("model").orderBy(order_col)
     x = (x.withColumn("T", F.count(F.lit(1)).over(w))
          .withColumn("d", F.col("ic") - F.avg("ic").over(w)))
     for lag in range(1, max_lag + 1):
