@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import portfolio as pf
-from ..operators.features import forward_target, momentum
+from ..operators.features import momentum
+from ..operators.windows import forward_compound_excess
+from ..session import materialize
+from ..sources.schemas import ASSET_KEY
 from ..sources.predictions import score_models
 from . import inputs
 from .inputs import (CLEAN_FACTORS_SQL, CLEAN_RETURNS_SQL, FORWARD_TARGET_SQL, MODEL_SCORES_SQL,
@@ -61,16 +64,22 @@ def growth_curves(spark: SparkSession, root: str) -> DataFrame:
 def momentum_backtest(spark: SparkSession, root: str, top_frac: float = 0.1,
                       cost_bps: float = 10.0) -> DataFrame:
     """Model-free monthly decile long-short backtest of 12-1 month momentum on forward returns,
-    reported as gross and net annualised performance."""
+    reported as gross and net annualised performance.
+
+    The score (trailing) and the target (forward) are windows over the same asset partitions,
+    so both come out of one shuffle of the clean returns; the scored table is stored once,
+    since the backtest ranks, counts and compares it several times.
+    """
     clean = inputs.returns(spark, root)
-    factors = inputs.factors(spark, root)
-    score = momentum(clean.select("universe", "trade_date", "portfolio", "ret"), out_col="score")
-    target = forward_target(clean, factors)
-    scored = (score.join(target, ["universe", "trade_date", "portfolio"])
-              .select(F.lit("momentum").alias("model"), "trade_date", "universe", "portfolio",
-                      "score", "target"))
-    rebal = pf.rebalance_dates(clean.select("trade_date").distinct())
-    bt = pf.backtest_forward(scored, rebal, top_frac, cost_bps)
+    rf = inputs.factors(spark, root).select("trade_date", "rf")
+    base = clean.select("universe", "trade_date", "portfolio", "ret").join(rf, "trade_date", "left")
+    both = forward_compound_excess(momentum(base, out_col="score"), ASSET_KEY, "trade_date",
+                                   "ret", "rf", 21, "target")
+    scored = materialize(both.select(F.lit("momentum").alias("model"), "trade_date", "universe",
+                                     "portfolio", "score", "target"))
+    rebal = pf.rebalance_dates(scored.select("trade_date").distinct())
+    bt = pf.backtest_forward(scored.where(F.col("score").isNotNull()
+                                          & F.col("target").isNotNull()), rebal, top_frac, cost_bps)
     return pf.performance_table(bt).drop("model")
 
 
