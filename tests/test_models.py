@@ -130,3 +130,23 @@ def test_default_folds_need_a_long_calendar(spark, sf001):
 
 def test_data_folder_from_environment():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_one_shard_training_paths_agree(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 3))
+    y = x[:, 0] * 0.5 + rng.normal(scale=0.1, size=400)
+    rows = [(0, "train" if i < 300 else "val", "U", i, "P", x[i].tolist(), float(y[i]))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "unit INT, role STRING, universe STRING, trade_date INT, "
+                                     "portfolio STRING, x ARRAY<DOUBLE>, y DOUBLE")
+    prepared = nn.prepare(df, rows_per_shard=10_000)
+    params = nn.NetworkParams(hidden=(4,), dropout=0.1, batch_size=32, max_epochs=6, patience=2)
+    scaling = nn.unit_scaling(prepared.where("shard >= 0"), 3, True)
+    unit = [nn.Unit(0, 1, "m", (4,))]
+    a = nn.train_units_local(prepared, unit, 3, scaling, params)
+    b = nn.train_units_averaged(prepared, unit, 3, scaling, params)
+    assert [h[:2] for h in a.history] == [h[:2] for h in b.history]
+    assert np.allclose([h[3] for h in a.history], [h[3] for h in b.history])
+    assert a.best_epoch == b.best_epoch
+    assert np.allclose(a.weights[0], b.weights[0])
