@@ -16,9 +16,15 @@ from . import inputs
 from .inputs import CLEAN_FACTORS_SQL, CLEAN_RETURNS_SQL, FORWARD_TARGET_SQL, MODEL_SCORES_SQL
 
 
-def clean_factor_table(spark: SparkSession, root: str) -> DataFrame:
-    """The clean daily factor table: latest print of each date, with the number of prints."""
-    return inputs.factors(spark, root)
+def clean_factor_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the clean daily factor table (latest print of each date, with the number of prints)
+    to ``table`` (a fresh folder below the job root by default), replacing a date's row only
+    when a later print arrives, and return the stored table."""
+    from ..session import job_root, scratch_path
+    from ..sources.clean import upsert_factor_table
+    job_root(spark)
+    return upsert_factor_table(read_table(spark, root, "factor_daily"),
+                               table or scratch_path(spark, "factor_table"))
 
 
 def model_scores(spark: SparkSession, root: str, run: str = "run_a") -> DataFrame:
@@ -116,21 +122,24 @@ def thinnest_dates(spark: SparkSession, root: str) -> DataFrame:
     return st.thinnest_dates(inputs.returns(spark, root))
 
 
-def return_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per-asset distribution statistics of daily excess returns."""
+def _return_stats(spark: SparkSession, root: str) -> DataFrame:
     return st.return_stats(inputs.returns(spark, root))
 
 
-def export_return_stats(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Write the per-asset statistics as CSV files with a header line; returns what was written."""
-    stats = return_stats(spark, root)
-    stats.write.mode("overwrite").option("header", True).csv(out_path)
-    return stats
+def return_stats(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Per-asset distribution statistics of daily excess returns, written as a CSV report with a
+    header line to ``out_path`` (a fresh folder below the job root by default) and returned as
+    read back from that report."""
+    from ..session import scratch_path
+    stats = _return_stats(spark, root)
+    path = out_path or scratch_path(spark, "return_stats")
+    stats.write.mode("overwrite").option("header", True).csv(path)
+    return spark.read.schema(stats.schema).option("header", True).csv(path)
 
 
 def return_stats_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cross-asset min, max, mean and spread of each return statistic."""
-    return st.return_stats_summary(return_stats(spark, root))
+    return st.return_stats_summary(_return_stats(spark, root))
 
 
 def size_value_labels(spark: SparkSession, root: str) -> DataFrame:

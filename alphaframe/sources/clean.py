@@ -65,3 +65,38 @@ def clean_factors(raw: DataFrame) -> DataFrame:
 def panel_dates(panel: DataFrame) -> DataFrame:
     """Distinct trade dates of a panel."""
     return panel.select("trade_date").distinct()
+
+
+CLEAN_FACTOR_COLUMNS = ["trade_date", *FACTOR_COLUMNS, "rf", "published_at", "n_prints"]
+
+
+def upsert_factor_table(prints: DataFrame, table: str) -> DataFrame:
+    """Merge factor prints into the stored clean factor table at ``table`` and return it.
+
+    Per date the stored row is replaced only by a later print (larger ``published_at``), and
+    ``n_prints`` adds up the date's prints. The table is partitioned by year and only the years
+    the new prints touch are rewritten; the rows read from those years are checkpointed before
+    they overwrite their own partitions.
+    """
+    spark = prints.sparkSession
+    fresh = clean_factors(prints).withColumn("year", F.year("trade_date"))
+    years = [r[0] for r in fresh.select("year").distinct().collect()]
+    try:
+        stored = spark.read.parquet(table).where(F.col("year").isin(years))
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        stored = None
+    merged = fresh
+    if stored is not None:
+        both = stored.select(*CLEAN_FACTOR_COLUMNS, "year").unionByName(fresh)
+        cols = FACTOR_COLUMNS + ["rf"]
+        merged = (both.groupBy("trade_date", "year")
+                  .agg(F.max_by(F.struct(*cols, "published_at"), F.col("published_at")).alias("_w"),
+                       F.sum("n_prints").alias("n_prints"))
+                  .select("trade_date", *[F.col(f"_w.{c}").alias(c) for c in cols],
+                          F.col("_w.published_at").alias("published_at"), "n_prints", "year"))
+        merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(table))
+    return spark.read.parquet(table).select(*CLEAN_FACTOR_COLUMNS)
