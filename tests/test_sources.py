@@ -40,3 +40,31 @@ def test_return_stats_report_is_csv_with_header(spark, odd):
     assert parts and rows > 0
     with open(parts[0]) as fh:
         assert fh.readline().strip().startswith("universe,portfolio,n_obs,mean,std")
+
+
+def test_roles_of_a_panel(spark):
+    from alphaframe.sources.roles import infer_roles, select_features
+    df = spark.createDataFrame([("U", dt.date(2024, 1, 2), "P", 0.1, 0.2, 0.3, 0.4, 1, 0.5)],
+                               "universe STRING, trade_date DATE, portfolio STRING, ret DOUBLE, "
+                               "f1 DOUBLE, f2 DOUBLE, `excess_return_t+21` DOUBLE, fold INT, "
+                               "pred_ridge DOUBLE")
+    roles = infer_roles(df)
+    assert roles.target == "excess_return_t+21"
+    assert roles.features == ["f1", "f2"]
+    assert select_features(df, target="f2") == ["f1"]
+    import pytest
+    with pytest.raises(ValueError):
+        select_features(df.select("universe", "trade_date", "portfolio", "ret"))
+
+
+def test_resolve_target_computes_forward_return(spark, odd):
+    from alphaframe.plans import inputs
+    from alphaframe.sources.roles import resolve_target
+    clean, factors = inputs.returns(spark, odd), inputs.factors(spark, odd)
+    base = clean.select("universe", "trade_date", "portfolio", "ret")
+    out = resolve_target(base, "excess_return_t+5", clean, factors)
+    assert "excess_return_t+5" in out.columns
+    assert out.where("`excess_return_t+5` IS NOT NULL").count() > 0
+    import pytest
+    with pytest.raises(KeyError):
+        resolve_target(base, "mystery")
