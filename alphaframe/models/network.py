@@ -172,9 +172,10 @@ def epoch_job(rows: DataFrame, weights: dict[int, np.ndarray], sizes: dict[int,
     """One epoch for every unit in ``weights``: SGD on shards >= 0, loss of the incoming weights
     on validation shards < 0. Returns the collected (unit, shard, n, loss_sum, w) rows."""
     active = sorted(weights)
-    w_in = {u: weights[u] for u in active}
+    shared = rows.sparkSession.sparkContext.broadcast({u: weights[u] for u in active})
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        w_in = shared.value
         unit = int(pdf["unit"].iloc[0])
         shard = int(pdf["shard"].iloc[0])
         pdf = pdf.sort_values(["trade_date", "universe", "portfolio"], kind="mergesort")
@@ -193,7 +194,9 @@ def epoch_job(rows: DataFrame, weights: dict[int, np.ndarray], sizes: dict[int,
     ship_package(rows.sparkSession)
     out = (rows.where(F.col("unit").isin(active))
            .groupBy("unit", "shard").applyInPandas(run, EPOCH_SCHEMA))
-    return out.collect()
+    got = out.collect()
+    shared.destroy()
+    return got
 
 
 @dataclass
@@ -337,11 +340,15 @@ SCORE_SCHEMA = StructType([
 def score_rows(rows: DataFrame, weights: dict[int, np.ndarray], sizes: dict[int, list[int]],
                scaling: dict[int, tuple[np.ndarray, np.ndarray]], keep: list[str]) -> DataFrame:
     """Score rows ``(unit, x, ...)`` with each unit's final weights in Arrow batches (dropout
-    off); rows of units without weights get a NULL score."""
+    off); rows of units without weights get a NULL score. The weights travel as one broadcast
+    variable, not inside the function."""
     out_schema = StructType([f for f in rows.schema.fields if f.name in keep]
                             + [StructField("score", DoubleType())])
 
+    shared = rows.sparkSession.sparkContext.broadcast(dict(weights))
+
     def run(batches):
+        weights = shared.value
         for pdf in batches:
             scores = np.full(len(pdf), np.nan)
             for u, idx in pdf.groupby("unit").indices.items():

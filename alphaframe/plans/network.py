@@ -17,6 +17,7 @@ from ..operators.correlation import spearman
 # Architectures of the capacity sweep: small (32, 16), medium (64, 32), large (128, 64, 32).
 ARCHITECTURES = {"small": (32, 16), "medium": (64, 32), "large": (128, 64, 32)}
 ROWS_PER_SHARD = 50_000
+FOLD_BATCH = 32
 MIN_ROWS = 2
 
 HISTORY_SCHEMA = StructType([
@@ -101,12 +102,25 @@ def mlp_fit(spark: SparkSession, root: str, fold: int | None = None,
 
 
 def network_scores(design: FoldDesign, units: list[nn.Unit], params: nn.NetworkParams,
-                   scale: bool) -> DataFrame:
-    """Out-of-sample scores of every unit's test rows; untrained units score NULL."""
-    ok, result, scaling, sizes = train_network_units(design, units, params, scale)
+                   scale: bool, fold_batch: int = FOLD_BATCH) -> DataFrame:
+    """Out-of-sample scores of every unit's test rows; untrained units score NULL.
+
+    Folds train in batches of ``fold_batch``: a row lies in the training windows of up to
+    (train + validation) / step folds, so batching bounds how many copies of the panel the
+    stored training rows hold at once.
+    """
+    folds = sorted({u.fold for u in units})
+    weights, scaling, sizes = {}, {}, {}
+    for i in range(0, len(folds), max(1, fold_batch)):
+        batch = set(folds[i:i + fold_batch])
+        _ok, result, sc, sz = train_network_units(design, [u for u in units if u.fold in batch],
+                                                  params, scale)
+        weights.update(result.weights)
+        scaling.update(sc)
+        sizes.update(sz)
     test = _unit_rows(design, units, "test")
     keep = ["unit", "fold", "universe", "trade_date", "portfolio", "y"]
-    scored = nn.score_rows(test, result.weights, sizes, scaling, keep)
+    scored = nn.score_rows(test, weights, sizes, scaling, keep)
     return scored.withColumnRenamed("y", "target")
 
 

@@ -150,3 +150,15 @@ def test_one_shard_training_paths_agree(spark):
     assert np.allclose([h[3] for h in a.history], [h[3] for h in b.history])
     assert a.best_epoch == b.best_epoch
     assert np.allclose(a.weights[0], b.weights[0])
+
+
+def test_network_fold_batches_do_not_change_scores(spark, sf001_design):
+    params = nn.NetworkParams(hidden=(4,), max_epochs=2, patience=1)
+    units = pn._units([f.fold for f in sf001_design.folds], {"m": (4,)})
+    key = ["fold", "universe", "trade_date", "portfolio"]
+    one = {tuple(r[k] for k in key): r["score"]
+           for r in pn.network_scores(sf001_design, units, params, True, fold_batch=100).collect()}
+    many = {tuple(r[k] for k in key): r["score"]
+            for r in pn.network_scores(sf001_design, units, params, True, fold_batch=1).collect()}
+    assert one.keys() == many.keys()
+    assert all(np.isclose(one[k], many[k]) for k in one)
