@@ -29,6 +29,7 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, S
                                StructField, StructType)
 
 from ..operators.correlation import spearman
+from ..session import materialize
 from .design import FoldBounds, FoldDesign
 
 log = logging.getLogger(__name__)
@@ -159,6 +160,9 @@ def run_fold(design: FoldDesign, fold: FoldBounds, family: TreeFamily, out_path:
         p = model.transform(val).select(F.lit(cid).alias("config_id"), "trade_date",
                                         F.col("prediction").alias("score"), "y")
         preds = p if preds is None else preds.unionByName(p)
+    # stored once: every model scores the validation rows once, and the rank correlation reads
+    # the scores several times
+    preds = materialize(preds)
     ics = {r["config_id"]: r["val_ic"] for r in validation_ics(preds, family.criterion).collect()}
     best = choose(ics, len(family.grid))
     cfg = family.fallback if best is None else family.grid[best]
