@@ -84,15 +84,18 @@ def momentum_backtest(spark: SparkSession, root: str, top_frac: float = 0.1,
 
 
 def _daily_inputs(spark: SparkSession, root: str, top_frac: float = 0.1):
-    scores = inputs.scores(spark, root)
-    clean = inputs.returns(spark, root)
+    # Scores, returns and weights are each read several times by the holdings calendar, the
+    # turnover and the return join, so each is stored once.
+    scores = materialize(inputs.scores(spark, root))
+    clean = materialize(inputs.returns(spark, root).select(
+        "universe", "trade_date", "portfolio", "ret"))
     assets = ["universe", "portfolio"]
     common = scores.select(*assets).distinct().join(clean.select(*assets).distinct(), assets)
     n_assets = common.count()
     scores = scores.join(common, assets, "left_semi")
     clean = clean.join(common, assets, "left_semi")
     rebal = pf.rebalance_dates(scores.select("trade_date").distinct())
-    weights = pf.daily_weights(scores, n_assets, rebal, top_frac)
+    weights = materialize(pf.daily_weights(scores, n_assets, rebal, top_frac))
     events = weights.select("model", "rebalance_date").distinct()
     cal = pf.holdings_calendar(clean.select("trade_date").distinct(), events, score_models(scores))
     return clean, rebal, weights, cal
