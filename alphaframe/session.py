@@ -60,9 +60,10 @@ def job_root(spark: SparkSession) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by the pandas UDF jobs).
 
-    When workers already import it (installed on the cluster) nothing happens; otherwise the
-    package is zipped once per application into the shared job folder and added with
-    ``addPyFile``.
+    The package is zipped once per application and added with ``addPyFile``, which ships it
+    to every executor. The zip is written to the job folder when that is a local or mounted
+    path; when the job folder is a remote file system URI, the zip is built in a fresh folder
+    on the driver, from where Spark's file server sends it out.
     """
     sc = spark.sparkContext
     marker = "alphaframe.shipped"
@@ -71,9 +72,14 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{job_root(spark)}/_code/{sc.applicationId}"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
+    root = job_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        import tempfile
+        local = tempfile.mkdtemp(prefix="alphaframe-code-")
+    else:
+        target = f"{root}/_code/{sc.applicationId}"
+        local = target[len("file:"):] if target.startswith("file:") else target
+        os.makedirs(local, exist_ok=True)
     archive = os.path.join(local, "alphaframe.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for base, _dirs, files in os.walk(pkg_dir):
