@@ -21,6 +21,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ from .design import FoldBounds, FoldDesign
 log = logging.getLogger(__name__)
 
 SEED = 42
+# Histogram memory per fit: more nodes of a level are split in one pass over the rows.
+TREE_MEMORY_MB = 1024
 MAX_DEPTH = 30  # MLlib's largest depth, standing in for "unlimited"
 
 # Forest defaults: 100 trees, unlimited depth, minimum split 20, square-root feature sampling.
@@ -60,7 +63,7 @@ def forest_estimator(cfg: dict, n_trees: int = FOREST_TREES, seed: int = SEED) -
         featuresCol="features", labelCol="y", numTrees=n_trees, maxDepth=depth,
         minInstancesPerNode=max(1, int(cfg["min_samples_split"]) // 2),
         featureSubsetStrategy=cfg["max_features"], subsamplingRate=1.0, bootstrap=True,
-        seed=seed)
+        seed=seed, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
 
 
 def boosting_estimator(cfg: dict, seed: int = SEED) -> GBTRegressor:
@@ -68,7 +71,8 @@ def boosting_estimator(cfg: dict, seed: int = SEED) -> GBTRegressor:
         featuresCol="features", labelCol="y", lossType="squared", maxDepth=int(cfg["max_depth"]),
         stepSize=float(cfg["learning_rate"]), maxIter=int(cfg["n_estimators"]),
         minInstancesPerNode=int(cfg["min_child_weight"]), subsamplingRate=SAMPLING,
-        featureSubsetStrategy=str(SAMPLING), seed=seed)
+        featureSubsetStrategy=str(SAMPLING), seed=seed, maxMemoryInMB=TREE_MEMORY_MB,
+        cacheNodeIds=True)
 
 
 @dataclass
@@ -144,7 +148,11 @@ def fold_path(out_path: str, fold: int) -> str:
 
 def run_fold(design: FoldDesign, fold: FoldBounds, family: TreeFamily, out_path: str) -> FoldResult:
     """Tune, refit and score one fold; its test scores are written below ``out_path``."""
-    train = _vectors(design.role_rows(fold, "train"))
+    # the fold's training rows feed every fit of the grid: spread them over all cores once and
+    # keep them in memory for the fold
+    cores = design.rows.sparkSession.sparkContext.defaultParallelism
+    train = (_vectors(design.role_rows(fold, "train")).repartition(cores)
+             .persist(StorageLevel.MEMORY_AND_DISK))
     n_train = train.count()
     test = _vectors(design.role_rows(fold, "test"))
     if n_train < family.min_train:
@@ -152,9 +160,11 @@ def run_fold(design: FoldDesign, fold: FoldBounds, family: TreeFamily, out_path:
                      F.lit(None).cast("int").alias("config_id"), F.lit(None).cast("double").alias("score"),
                      F.col("y").alias("target"))
          .write.mode("overwrite").parquet(fold_path(out_path, fold.fold)))
+        train.unpersist()
         return FoldResult(fold.fold, "too_few_rows", None)
     val = _vectors(design.role_rows(fold, "val"))
     models = [family.estimator(cfg).fit(train) for cfg in family.grid]
+    train.unpersist()
     preds = None
     for cid, model in enumerate(models):
         p = model.transform(val).select(F.lit(cid).alias("config_id"), "trade_date",
