@@ -12,6 +12,12 @@ def finite_or_null(c: Column | str) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
 
 
+def nan_to_null(c: Column | str) -> Column:
+    """NaN becomes NULL; infinities and other values pass through unchanged."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
+
+
 def guarded_pearson(x: str, y: str) -> Column:
     """Pearson correlation as an aggregate; NULL when a side is constant or fewer than 2 rows."""
     return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))

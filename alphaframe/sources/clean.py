@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import finite_or_null
+from ..functions.columns import finite_or_null, nan_to_null
 from .schemas import FACTOR_COLUMNS, PANEL_KEY
 from .tables import require_columns
 
@@ -48,7 +48,8 @@ def clean_returns(raw: DataFrame) -> DataFrame:
 
 
 def clean_factors(raw: DataFrame) -> DataFrame:
-    """The clean daily factor table: the latest print of each date, NaN as NULL.
+    """The clean daily factor table: the latest print of each date, NaN as NULL (a print's
+    values are published numbers, so only NaN marks a missing one).
 
     NULL values are not filled from other prints or dates; non-trading dates are kept.
     """
@@ -58,7 +59,7 @@ def clean_factors(raw: DataFrame) -> DataFrame:
          .agg(F.max_by(F.struct(*cols, "published_at"), F.col("published_at")).alias("_w"),
               F.count(F.lit(1)).alias("n_prints")))
     return w.select("trade_date",
-                    *[finite_or_null(F.col(f"_w.{c}")).alias(c) for c in cols],
+                    *[nan_to_null(F.col(f"_w.{c}")).alias(c) for c in cols],
                     F.col("_w.published_at").alias("published_at"), "n_prints")
 
 
