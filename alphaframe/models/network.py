@@ -104,7 +104,7 @@ def batch_gradient(flat: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndar
         if i < len(layers) - 1:
             h = np.maximum(z, 0.0)
             if dropout > 0:
-                m = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
+                m = (rng.random(h.shape, dtype=np.float32) >= dropout) / np.float32(1.0 - dropout)
                 h = h * m
             else:
                 m = None
@@ -131,15 +131,18 @@ def batch_gradient(flat: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndar
 
 def sgd_epoch(flat: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray,
               params: NetworkParams, rng) -> tuple[np.ndarray, float]:
-    """One shuffled pass of mini-batch SGD; returns new weights and the summed batch losses
-    weighted by batch size."""
-    w = flat.copy()
+    """One shuffled pass of mini-batch SGD in single precision; returns new weights and the
+    summed batch losses weighted by batch size."""
+    w = flat.astype(np.float32)
+    x = x.astype(np.float32, copy=False)
+    y = y.astype(np.float32, copy=False)
+    lr = np.float32(params.learning_rate)
     order = rng.permutation(len(y))
     total = 0.0
     for start in range(0, len(y), params.batch_size):
         idx = order[start:start + params.batch_size]
         g, loss = batch_gradient(w, sizes, x[idx], y[idx], params.dropout, params.weight_decay, rng)
-        w -= params.learning_rate * g
+        w -= lr * g
         total += loss * len(idx)
     return w, total
 
@@ -162,8 +165,9 @@ EPOCH_SCHEMA = StructType([
 
 
 def _scaled(pdf: pd.DataFrame, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Scaled inputs in single precision, the network's working type."""
     x = np.stack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, len(mean)))
-    return (x - mean) / scale
+    return ((x - mean) / scale).astype(np.float32)
 
 
 def epoch_job(rows: DataFrame, weights: dict[int, np.ndarray], sizes: dict[int, list[int]],
@@ -181,7 +185,7 @@ def epoch_job(rows: DataFrame, weights: dict[int, np.ndarray], sizes: dict[int,
         pdf = pdf.sort_values(["trade_date", "universe", "portfolio"], kind="mergesort")
         mean, scale = scaling[unit]
         x = _scaled(pdf, mean, scale)
-        y = pdf["y"].to_numpy(dtype=float)
+        y = pdf["y"].to_numpy(dtype=np.float32)
         if shard < 0:
             err = predict(w_in[unit], sizes[unit], x) - y
             return pd.DataFrame({"unit": [unit], "shard": [shard], "n": [len(y)],
@@ -249,7 +253,7 @@ def train_units_local(rows: DataFrame, units: list[Unit], n_inputs: int,
         mean, scale = scaling[unit]
         is_tr = (pdf["shard"] >= 0).to_numpy()
         x = _scaled(pdf, mean, scale)
-        y = pdf["y"].to_numpy(dtype=float)
+        y = pdf["y"].to_numpy(dtype=np.float32)
         xt, yt, xv, yv = x[is_tr], y[is_tr], x[~is_tr], y[~is_tr]
         w = init_params(sizes[unit], params.seed + unit)
         best, best_w, best_epoch, wait = math.inf, w, 0, 0
