@@ -25,6 +25,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _units(vectors: pa.Array) -> pa.Array:
+    """Vectors in double precision at length one; the largest value goes first, so that no square overflows."""
+    rows = [np.array(x.values, np.float64) for x in vectors]
+    rows = [x / np.abs(x).max() for x in rows]
+    return pa.array([x / np.linalg.norm(x) for x in rows], pa.list_(pa.float64()))
+
+
 def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     """For each vector length, the axes by falling variance, from sums of products over all vectors."""
     def products(batches):
@@ -84,17 +91,15 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     marks the vector that has it. Vectors that are null, zero or hold null or non-finite values, and those
     without a label or vec_id, link with nothing. Equal vectors are compared as one and counted as many.
     """
-    value = F.transform("embedding", lambda x: x.cast("double"))
-    top = F.array_max(F.transform(value, F.abs))
+    top = F.array_max(F.transform("embedding", F.abs)).cast("double")
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    length = F.sqrt(F.aggregate(F.transform(value, lambda x: (x / top) ** 2), F.lit(0.0), lambda a, x: a + x)) * top
     rows = vectors.select("vec_id", "label", "embedding", F.coalesce(
         usable & (top > 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False)).alias("usable"),
         F.struct(F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")).alias("same"))
     unique = materialize(rows.where("usable").groupBy("label", "same").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         .select("label", "same", "node", "copies", F.size("embedding").alias("size"),
-                F.transform(value, lambda x: x / length).alias("unit")))
+                F.arrow_udf(_units, "array<double>")("embedding").alias("unit")))
     axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(unique))
 
     def turn(units: pa.Array) -> pa.Array:

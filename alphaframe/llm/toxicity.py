@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 from functools import cache
 
@@ -77,13 +78,10 @@ def density(lexicon: Lexicon, text: str) -> float:
     return math.log1p(100 * total / (folded.count(" ") + 20)) if total else 0.0
 
 
-def _starts(texts: pa.Array) -> pa.Array:
-    def of(text: str) -> list[str]:
-        words = set(fold(text).split())
-        return [*{f" {word[:n]}" for word in words for n in PREFIXES if len(word) >= n},
-                *(f" {word} " for word in words)]
-
-    return pa.array([of(x.as_py() or "") for x in texts], pa.list_(pa.string()))
+def word_starts(text: str) -> set[str]:
+    """The beginnings of a text's folded words, and the whole words, as lexicon entries."""
+    words = set(fold(text).split())
+    return {f" {word[:n]}" for word in words for n in PREFIXES if len(word) >= n} | {f" {word} " for word in words}
 
 
 def learn_lexicon(labelled: DataFrame, max_per_class: int = 2_000, exceptions: tuple[str, ...] = ()) -> Lexicon:
@@ -99,33 +97,33 @@ def learn_lexicon(labelled: DataFrame, max_per_class: int = 2_000, exceptions: t
     if set(sizes) != {0, 1}:
         return Lexicon((), exceptions, offset=50.0 if set(sizes) == {1} else -50.0)
     share = F.when(F.col("toxic") == 1, max_per_class / sizes[1]).otherwise(max_per_class / sizes[0])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).groupBy("text").agg(
-        F.max("toxic").alias("toxic"))
-    starts = F.arrow_udf(_starts, "array<string>")
-    counts = (sample.select("toxic", F.explode(starts("text")).alias("start")).groupBy("start")
-              .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
-    size = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
-    toxic, clean = size.get(1, 0) + 1, size.get(0, 0) + 1
-    counts = counts.withColumn("weight", F.log((F.col("toxic") + 0.5) / toxic / ((F.col("clean") + 0.5) / clean)))
-    least = max(3, toxic // 100)
-    strong = counts.where((F.col("toxic") >= least) & (F.col("weight") >= math.log(10))).collect()
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    labels: dict[str, int] = {}
+    for row in sample.select("text", "toxic").toLocalIterator():
+        labels[row["text"]] = max(row["toxic"], labels.get(row["text"], 0))
+    toxic, clean = ([text for text, label in labels.items() if label == kind] for kind in (1, 0))
+    in_toxic = Counter(start for text in toxic for start in word_starts(text))
+    least = max(3, len(toxic) // 100)
+    frequent = {start: n for start, n in in_toxic.items() if n >= least}
+    in_clean = Counter(start for text in clean for start in word_starts(text) & frequent.keys())
+
+    def weight(many: int, few: int) -> float:
+        return math.log((many + 0.5) / (len(toxic) + 1) / ((few + 0.5) / (len(clean) + 1)))
+
+    weights = {start: weight(n, in_clean[start]) for start, n in frequent.items()}
     entries: dict[str, float] = {}
-    for row in sorted(strong, key=lambda r: (-r["toxic"] * r["weight"], -len(r["start"]), r["start"])):
-        if not any(row["start"].startswith(x) or x.startswith(row["start"]) for x in entries):
-            entries[row["start"]] = row["weight"]
-    longer = [F.col("start").startswith(x) for x in entries]
-    if longer:
-        spared = counts.where((F.col("clean") >= 3) & (F.col("weight") < 0) & F.array_contains(F.array(*longer), True))
-        exceptions += tuple(row["start"] for row in spared.collect())
-    return _fit_curve(Lexicon(tuple(entries.items()), exceptions), sample)
-
-
-def _fit_curve(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
-    """Fits the logistic curve from density to label on the sample, one pair of numbers a text."""
-    measure = F.arrow_udf(lambda texts: pa.array([density(lexicon, x.as_py()) for x in texts], pa.float64()), "double")
-    rows = np.array(sample.select(measure("text"), F.col("toxic").cast("double")).collect()).reshape(-1, 2)
-    x, y = np.c_[rows[:, 0], np.ones(len(rows))], rows[:, 1]
-    curve, pull = np.zeros(2), np.diag([0.5, 0.5])
+    for start in sorted(weights, key=lambda x: (-frequent[x] * weights[x], -len(x), x)):
+        if weights[start] >= math.log(10) and not any(start.startswith(x) or x.startswith(start) for x in entries):
+            entries[start] = weights[start]
+    longer = Counter(start for text in clean for start in word_starts(text) if start.startswith(tuple(entries)))
+    spared = sorted(start for start, n in longer.items() if n >= 3 and weight(in_toxic[start], n) < 0)
+    return _fit_curve(Lexicon(tuple(entries.items()), (*exceptions, *spared)), labels)
+
+
+def _fit_curve(lexicon: Lexicon, labels: dict[str, int]) -> Lexicon:
+    """Fits the logistic curve from density to label on the sample."""
+    x = np.array([(density(lexicon, text), 1.0) for text in labels]).reshape(-1, 2)
+    y, curve, pull = np.array([*labels.values()], float), np.zeros(2), np.diag([0.5, 0.5])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -50, 50)))
         curve -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull, x.T @ (p - y) + pull @ curve)
