@@ -13,6 +13,7 @@ common beginnings and leaves a subtree when the n-grams that remain can't reach
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from .components import connected_components
 COMMON = 0.001
 HASH_BITS = 58
 BLOCK = 512
+#: So many document ids are sent to every task; a longer list is joined by a shuffle.
+SHORT_LIST = 200_000
 WORDS_KEPT = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -176,20 +179,22 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     classes = rows.where("size > 0 and doc_id is not null").groupBy("name").agg(
         F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("first").alias("first"),
         F.first("typical").alias("typical"))
-    places = classes.select("node", "size", "typical", F.explode("first").alias("ngram"))
-    centres = (places.groupBy("ngram").agg(F.count("*").alias("docs"), F.max(F.struct(
-        "typical", (-F.col("node")).alias("node"), "size")).alias("centre")).where("docs > 1")
-        .select("ngram", (-F.col("centre.node")).alias("centre"), F.col("centre.size").alias("centre_size")))
-    near = materialize(places.join(centres, "ngram").select("centre", "node", "size", "centre_size").distinct())
-    sets = _sets_of(near, texts, n, common)
+    first = classes.select("node", F.explode("first").alias("ngram"))
+    shared = first.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1").select("ngram")
+    places = materialize(first.join(shared, "ngram").join(classes.select("node", "size", "typical"), "node"))
+    centres = places.groupBy("ngram").agg(F.max(F.struct("typical", (-F.col("node")).alias("node"), "size")).alias("top"))
+    places = places.join(centres.select("ngram", (-F.col("top.node")).alias("centre"),
+                                        F.col("top.size").alias("centre_size")), "ngram").where("node != centre")
+    close = F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent
+    pairs = materialize(places.where(close).select("centre", "node").distinct())
+    others = materialize(_with_company(places, percent))
+    sets = _sets_of(pairs.select("centre").union(pairs.select("node")).union(others.select("node")), texts, n, common)
     compare = F.arrow_udf(lambda a, b: pa.array([similar(np.array(x.values), np.array(y.values), percent)
                                                  for x, y in zip(a, b)], pa.bool_()), "boolean")
-    close = F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent
-    tested = (near.where("node != centre").where(close).join(sets, "node")
-              .join(sets.select(F.col("node").alias("centre"), F.col("ngrams").alias("middle")), "centre")
-              .select("centre", "node", compare("ngrams", "middle").alias("linked")).where("linked"))
-    linked = materialize(tested.distinct())
-    others = _links_beside_centres(near, linked, sets, percent)
+    linked = materialize(
+        pairs.join(sets, "node").join(sets.select(F.col("node").alias("centre"), F.col("ngrams").alias("middle")), "centre")
+        .select("centre", "node", compare("ngrams", "middle").alias("linked")).where("linked").distinct())
+    others = _links_beside_centres(others, linked, sets, percent)
     parts = connected_components(linked.select(F.col("centre").alias("a"), F.col("node").alias("b")).union(others))
     groups = (classes.select("name", "node").join(parts, "node", "left")
               .select("name", F.coalesce("component", "node").alias("component")))
@@ -198,11 +203,24 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
-def _sets_of(near: DataFrame, texts: DataFrame, n: int, common) -> DataFrame:
-    """The ordered sets of the documents that have a candidate."""
+def _with_company(places: DataFrame, percent: int) -> DataFrame:
+    """``(centre, node, scale)`` of the nodes that share an n-gram with a third one of similar size.
+
+    ``scale`` is the set size on a logarithmic scale on which similar sets are at most one step apart.
+    """
+    places = places.withColumn("scale", F.floor(F.log("size") / math.log(100 / percent) + 1e-9))
+    near = places.groupBy("ngram", "scale").agg(F.count("*").alias("n"))
+    near = (near.select("ngram", "n", F.explode(F.array(*(F.col("scale") + i for i in (-1, 0, 1)))).alias("scale"))
+            .groupBy("ngram", "scale").agg(F.sum("n").alias("n")).where("n > 1").select("ngram", "scale"))
+    return places.join(near, ["ngram", "scale"]).select("centre", "node", "scale").distinct()
+
+
+def _sets_of(nodes: DataFrame, texts: DataFrame, n: int, common) -> DataFrame:
+    """The ordered sets of some documents. A short list of them goes to the texts, not the other way round."""
     order = F.arrow_udf(lambda column: pa.array([ordered_set(x.as_py(), n, common.value) for x in column],
                                                 pa.list_(pa.int64())), "array<long>")
-    wanted = near.where("node != centre").select(F.explode(F.array("node", "centre")).alias("doc_id")).distinct()
+    wanted = materialize(nodes.select(F.col(nodes.columns[0]).alias("doc_id")).distinct())
+    wanted = F.broadcast(wanted) if wanted.count() <= SHORT_LIST else wanted
     return materialize(texts.join(wanted, "doc_id").select(F.col("doc_id").alias("node"), order("text").alias("ngrams")))
 
 
@@ -210,20 +228,26 @@ def _dealt(column: Column, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(column), blocks)
 
 
-def _links_beside_centres(near: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` of the nodes that don't link to their centre with the others of that centre."""
-    known = near.join(linked.withColumn("linked", F.lit(True)), ["centre", "node"], "left").select(
-        "centre", "node", (F.coalesce("linked", F.lit(False)) | (F.col("node") == F.col("centre"))).alias("linked"))
-    sizes = known.groupBy("centre").agg(
-        F.ceil(F.count("*") / BLOCK).alias("blocks"),
-        F.ceil(F.sum((~F.col("linked")).cast("long")) / BLOCK).alias("probe_blocks")).where("probe_blocks > 0")
-    known = known.join(sizes, "centre").join(sets, "node")
+def _links_beside_centres(others: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` of the nodes that don't link to their centre with others of that centre and size."""
+    known = others.join(linked.withColumn("linked", F.lit(True)), ["centre", "node"], "left").withColumn(
+        "linked", F.coalesce("linked", F.lit(False)))
+    members = known.withColumn("scale", F.explode(F.array(*(F.col("scale") + i for i in (-1, 0, 1)))))
+    blocks = members.groupBy("centre", "scale").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    probes = known.where("not linked")
+    sizes = materialize(blocks.join(probes.groupBy("centre", "scale").agg(
+        F.ceil(F.count("*") / BLOCK).alias("probe_blocks")), ["centre", "scale"]))
+
+    def numbers(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
     root = F.when(F.col("linked"), F.col("centre")).otherwise(F.col("node")).alias("root")
-    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    members = known.select("centre", _dealt(F.col("node"), F.col("blocks")).alias("block"),
-                           numbers("probe_blocks").alias("probes"), "node", root, F.lit(True).alias("member"), "ngrams")
-    probes = known.where("not linked").select(
-        "centre", numbers("blocks").alias("block"), _dealt(F.col("node"), F.col("probe_blocks")).alias("probes"),
+    members = members.join(sizes, ["centre", "scale"]).join(sets, "node").select(
+        "centre", "scale", _dealt(F.col("node"), F.col("blocks")).alias("block"),
+        numbers("probe_blocks").alias("probes"), "node", root, F.lit(True).alias("member"), "ngrams")
+    probes = probes.join(sizes, ["centre", "scale"]).join(sets, "node").select(
+        "centre", "scale", numbers("blocks").alias("block"),
+        _dealt(F.col("node"), F.col("probe_blocks")).alias("probes"),
         "node", root, F.lit(False).alias("member"), "ngrams")
-    return members.union(probes).groupBy("centre", "block", "probes").applyInArrow(
+    return members.union(probes).groupBy("centre", "scale", "block", "probes").applyInArrow(
         lambda key, rows: _block_links(key, rows, percent), "a long, b long").distinct()
