@@ -17,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -29,6 +29,7 @@ from .components import connected_components
 COMMON = 0.001
 HASH_BITS = 58
 BLOCK = 512
+PARTS = 64
 #: So many document ids are sent to every task; a longer list is joined by a shuffle.
 SHORT_LIST = 200_000
 WORDS_KEPT = 500_000
@@ -91,15 +92,39 @@ def ordered_set(text: str | None, n: int, common: tuple[np.ndarray, np.ndarray])
 
 
 def _describe(texts: pa.Array, n: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> pa.Array:
-    """Of each text: set size, 128-bit name of the set, first n-grams, share of common n-grams."""
+    """Of each text: set size, 128-bit name of the set, first n-grams, n-grams in each part of the hashes, and
+    the share of common n-grams."""
     rows = []
     for text in texts:
         ngrams = ordered_set(text.as_py(), n, common)
         first = ngrams[:len(ngrams) - -(-percent * len(ngrams) // 100) + 1] if len(ngrams) else ngrams
         rows.append({"size": len(ngrams), "name": hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest(),
-                     "first": first, "typical": float((ngrams >> HASH_BITS > 0).mean()) if len(ngrams) else 0.0})
+                     "first": first, "counts": np.bincount(ngrams & PARTS - 1, minlength=PARTS).astype("<u4").tobytes(),
+                     "typical": float((ngrams >> HASH_BITS > 0).mean()) if len(ngrams) else 0.0})
     return pa.array(rows, pa.struct({"size": pa.int64(), "name": pa.binary(), "first": pa.list_(pa.int64()),
-                                     "typical": pa.float64()}))
+                                     "counts": pa.binary(), "typical": pa.float64()}))
+
+
+def _counts(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, PARTS).astype(np.int64)
+
+
+def _shared_at_most(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """An upper bound of the n-grams that two sets share, from their counts by part of the hashes."""
+    return np.minimum(a, b).sum(-1)
+
+
+def _likely(block: pa.Table, percent: int) -> pa.Table:
+    """The nodes of a block whose counts allow a link between a probe and a member."""
+    counts, member = _counts(block["payload"].combine_chunks()), np.array(block["member"])
+    node, size, found = np.array(block["node"]), counts.sum(1), np.zeros(len(block), bool)
+    members = np.flatnonzero(member)
+    for i in np.flatnonzero(~member):
+        can = _shared_at_most(counts[i], counts[members]) * (100 + percent) >= percent * (size[i] + size[members])
+        can &= node[members] != node[i]
+        found[members[can]] = True
+        found[i] = can.any()
+    return block.filter(pa.array(found)).select(["centre", "node", "scale"])
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -151,9 +176,9 @@ class PrefixTree:
         return found
 
 
-def _block_links(key, rows: pa.Table, percent: int) -> pa.Table:
+def _block_links(rows: pa.Table, percent: int) -> pa.Table:
     """Links between a block's members and its probes; those known to belong to the centre count as one."""
-    sets = [np.array(x.values) for x in rows["ngrams"].combine_chunks()]
+    sets = [np.array(x.values) for x in rows["payload"].combine_chunks()]
     node, root, member = (rows[c].to_pylist() for c in ("node", "root", "member"))
     members, probes = ([i for i, m in enumerate(member) if m == kind] for kind in (True, False))
     links = set()
@@ -174,11 +199,12 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     texts = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(common_ngrams(texts, n))
     describe = F.arrow_udf(lambda column: _describe(column, n, percent, common.value),
-                           "struct<size: long, name: binary, first: array<long>, typical: double>")
+                           "struct<size: long, name: binary, first: array<long>, counts: binary, typical: double>")
     rows = materialize(texts.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*"))
-    classes = rows.where("size > 0 and doc_id is not null").groupBy("name").agg(
+    classes = materialize(rows.where("size > 0 and doc_id is not null").groupBy("name").agg(
         F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("first").alias("first"),
-        F.first("typical").alias("typical"))
+        F.first("counts").alias("counts"), F.first("typical").alias("typical")))
+    counts = classes.select("node", "counts")
     first = classes.select("node", F.explode("first").alias("ngram"))
     shared = first.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1").select("ngram")
     places = materialize(first.join(shared, "ngram").join(classes.select("node", "size", "typical"), "node"))
@@ -186,8 +212,15 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     places = places.join(centres.select("ngram", (-F.col("top.node")).alias("centre"),
                                         F.col("top.size").alias("centre_size")), "ngram").where("node != centre")
     close = F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent
-    pairs = materialize(places.where(close).select("centre", "node").distinct())
-    others = materialize(_with_company(places, percent))
+    may_link = F.arrow_udf(lambda a, b: pa.array((_shared_at_most(_counts(a), _counts(b)) * (100 + percent) >= percent * (
+        _counts(a).sum(1) + _counts(b).sum(1))).tolist(), pa.bool_()), "boolean")
+    pairs = materialize(
+        places.where(close).select("centre", "node").distinct().join(counts, "node")
+        .join(counts.select(F.col("node").alias("centre"), F.col("counts").alias("middle")), "centre")
+        .where(may_link("counts", "middle")).select("centre", "node"))
+    others = _with_company(places, percent)
+    others = materialize(_in_blocks(others, others, counts).applyInArrow(
+        lambda key, block: _likely(block, percent), "centre long, node long, scale long").distinct())
     sets = _sets_of(pairs.select("centre").union(pairs.select("node")).union(others.select("node")), texts, n, common)
     compare = F.arrow_udf(lambda a, b: pa.array([similar(np.array(x.values), np.array(y.values), percent)
                                                  for x, y in zip(a, b)], pa.bool_()), "boolean")
@@ -224,30 +257,37 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, n: int, common) -> DataFrame:
     return materialize(texts.join(wanted, "doc_id").select(F.col("doc_id").alias("node"), order("text").alias("ngrams")))
 
 
-def _dealt(column: Column, blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(column), blocks)
-
+def _in_blocks(known: DataFrame, probes: DataFrame, payload: DataFrame) -> GroupedData:
+    """Deals ``probes`` and what they may link to into groups of bounded size, with a payload for each node.
 
-def _links_beside_centres(others: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` of the nodes that don't link to their centre with others of that centre and size."""
-    known = others.join(linked.withColumn("linked", F.lit(True)), ["centre", "node"], "left").withColumn(
-        "linked", F.coalesce("linked", F.lit(False)))
-    members = known.withColumn("scale", F.explode(F.array(*(F.col("scale") + i for i in (-1, 0, 1)))))
-    blocks = members.groupBy("centre", "scale").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    probes = known.where("not linked")
+    A probe meets the nodes of its centre that are at most one step of ``scale`` away. Both sides of a large
+    group are split, so that each probe meets each member in exactly one block.
+    """
+    near = known.withColumn("own", F.col("scale")).withColumn(
+        "scale", F.explode(F.array(*(F.col("scale") + i for i in (-1, 0, 1)))))
+    blocks = near.groupBy("centre", "scale").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     sizes = materialize(blocks.join(probes.groupBy("centre", "scale").agg(
         F.ceil(F.count("*") / BLOCK).alias("probe_blocks")), ["centre", "scale"]))
 
     def numbers(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    root = F.when(F.col("linked"), F.col("centre")).otherwise(F.col("node")).alias("root")
-    members = members.join(sizes, ["centre", "scale"]).join(sets, "node").select(
-        "centre", "scale", _dealt(F.col("node"), F.col("blocks")).alias("block"),
-        numbers("probe_blocks").alias("probes"), "node", root, F.lit(True).alias("member"), "ngrams")
-    probes = probes.join(sizes, ["centre", "scale"]).join(sets, "node").select(
-        "centre", "scale", numbers("blocks").alias("block"),
-        _dealt(F.col("node"), F.col("probe_blocks")).alias("probes"),
-        "node", root, F.lit(False).alias("member"), "ngrams")
-    return members.union(probes).groupBy("centre", "scale", "block", "probes").applyInArrow(
-        lambda key, rows: _block_links(key, rows, percent), "a long, b long").distinct()
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count))
+
+    columns = ["centre", "node", F.col("own").alias("scale"), "root", F.col("scale").alias("group")]
+    root = F.when(F.col("linked"), F.col("centre")).otherwise(F.col("node")) if "linked" in known.columns else F.col("node")
+    members = near.withColumn("root", root).join(sizes, ["centre", "scale"]).select(
+        *columns, dealt("blocks").alias("block"), numbers("probe_blocks").alias("probes"), F.lit(True).alias("member"))
+    probes = probes.withColumns({"root": F.col("node"), "own": F.col("scale")}).join(sizes, ["centre", "scale"]).select(
+        *columns, numbers("blocks").alias("block"), dealt("probe_blocks").alias("probes"), F.lit(False).alias("member"))
+    payload = payload.toDF("node", "payload")
+    return members.union(probes).join(payload, "node").groupBy("centre", "group", "block", "probes")
+
+
+def _links_beside_centres(others: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` of the nodes that don't link to their centre with others of that centre and size."""
+    known = others.join(linked.withColumn("linked", F.lit(True)), ["centre", "node"], "left").withColumn(
+        "linked", F.coalesce("linked", F.lit(False)))
+    return _in_blocks(known, known.where("not linked").drop("linked"), sets).applyInArrow(
+        lambda key, rows: _block_links(rows, percent), "a long, b long").distinct()
