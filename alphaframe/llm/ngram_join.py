@@ -177,14 +177,14 @@ class PrefixTree:
 
 
 def _block_links(rows: pa.Table, percent: int) -> pa.Table:
-    """Links between a block's members and its probes; those known to belong to the centre count as one."""
+    """Links between a block's members and its probes; members of one known group count as one."""
     sets = [np.array(x.values) for x in rows["payload"].combine_chunks()]
     node, root, member = (rows[c].to_pylist() for c in ("node", "root", "member"))
     members, probes = ([i for i, m in enumerate(member) if m == kind] for kind in (True, False))
     links = set()
     if members and probes:
         tree = PrefixTree([(i, sets[i]) for i in members])
-        links = {(node[i], root[j]) for i in probes for j in tree.linked(sets[i], percent) if node[i] != root[j]}
+        links = {(node[i], root[j]) for i in probes for j in tree.linked(sets[i], percent) if root[i] != root[j]}
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
@@ -218,7 +218,7 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
         places.where(close).select("centre", "node").distinct().join(counts, "node")
         .join(counts.select(F.col("node").alias("centre"), F.col("counts").alias("middle")), "centre")
         .where(may_link("counts", "middle")).select("centre", "node"))
-    others = _with_company(places, percent)
+    others = _with_company(places, percent).withColumn("root", F.col("node"))
     others = materialize(_in_blocks(others, others, counts).applyInArrow(
         lambda key, block: _likely(block, percent), "centre long, node long, scale long").distinct())
     sets = _sets_of(pairs.select("centre").union(pairs.select("node")).union(others.select("node")), texts, n, common)
@@ -276,18 +276,24 @@ def _in_blocks(known: DataFrame, probes: DataFrame, payload: DataFrame) -> Group
         return F.pmod(F.xxhash64("node"), F.col(count))
 
     columns = ["centre", "node", F.col("own").alias("scale"), "root", F.col("scale").alias("group")]
-    root = F.when(F.col("linked"), F.col("centre")).otherwise(F.col("node")) if "linked" in known.columns else F.col("node")
-    members = near.withColumn("root", root).join(sizes, ["centre", "scale"]).select(
+    members = near.join(sizes, ["centre", "scale"]).select(
         *columns, dealt("blocks").alias("block"), numbers("probe_blocks").alias("probes"), F.lit(True).alias("member"))
-    probes = probes.withColumns({"root": F.col("node"), "own": F.col("scale")}).join(sizes, ["centre", "scale"]).select(
+    probes = probes.withColumn("own", F.col("scale")).join(sizes, ["centre", "scale"]).select(
         *columns, numbers("blocks").alias("block"), dealt("probe_blocks").alias("probes"), F.lit(False).alias("member"))
     payload = payload.toDF("node", "payload")
     return members.union(probes).join(payload, "node").groupBy("centre", "group", "block", "probes")
 
 
 def _links_beside_centres(others: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` of the nodes that don't link to their centre with others of that centre and size."""
-    known = others.join(linked.withColumn("linked", F.lit(True)), ["centre", "node"], "left").withColumn(
-        "linked", F.coalesce("linked", F.lit(False)))
-    return _in_blocks(known, known.where("not linked").drop("linked"), sets).applyInArrow(
+    """Links ``(a, b)`` between the groups that the centres' links leave apart.
+
+    Only nodes outside their centre's group are probes, and only where a centre's nodes belong to several groups.
+    """
+    parts = connected_components(linked.select(F.col("centre").alias("a"), F.col("node").alias("b")))
+    known = (others.join(parts, "node", "left").withColumn("root", F.coalesce("component", "node")).drop("component")
+             .join(parts.select(F.col("node").alias("centre"), F.col("component").alias("centre_root")), "centre", "left"))
+    apart = known.groupBy("centre").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("centre")
+    known = materialize(known.join(apart, "centre").select(
+        "centre", "node", "scale", "root", (F.col("root") != F.coalesce("centre_root", "centre")).alias("probe")))
+    return _in_blocks(known, known.where("probe"), sets).applyInArrow(
         lambda key, rows: _block_links(rows, percent), "a long, b long").distinct()

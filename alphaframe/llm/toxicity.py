@@ -112,7 +112,7 @@ def learn_lexicon(labelled: DataFrame, max_per_class: int = 2_000, exceptions: t
 
     weights = {start: weight(n, in_clean[start]) for start, n in frequent.items()}
     entries: dict[str, float] = {}
-    for start in sorted(weights, key=lambda x: (-frequent[x] * weights[x], -len(x), x)):
+    for start in sorted(weights, key=lambda x: (-frequent[x] * weights[x], x[-1] == " ", -len(x), x)):
         if weights[start] >= math.log(10) and not any(start.startswith(x) or x.startswith(start) for x in entries):
             entries[start] = weights[start]
     longer = Counter(start for text in clean for start in word_starts(text) if start.startswith(tuple(entries)))
