@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import finite_or_null
 from ..operators import folds as fl
 from ..operators.features import FEATURES, forward_target
 from ..plans import inputs
@@ -46,7 +47,7 @@ class FoldDesign:
         lo, hi = fold.window(role)
         out = self.rows.where(F.col("t").between(lo, hi))
         if known_target and role != "test":
-            out = out.where(F.col("y").isNotNull())
+            out = out.where(finite_or_null("y").isNotNull())
         return out
 
 

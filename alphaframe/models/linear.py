@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
+from ..functions.columns import finite_or_null
 from ..operators.folds import SplitSpec
 from ..session import ship_package
 from ..operators.features import FEATURES
@@ -59,7 +60,7 @@ def block_moments(rows: DataFrame, calendar: DataFrame, shift: list[float], bloc
 
     A native partial aggregation: a date holding a large share of the rows is combined map-side.
     """
-    fit = (rows.where(F.col("y").isNotNull())
+    fit = (rows.where(finite_or_null("y").isNotNull())
            .join(calendar, "trade_date")
            .select((F.col("t") / block).cast("int").alias("block"),
                    *[(F.col("x")[i] - F.lit(shift[i])).alias(f"x{i}") for i in range(p)],

@@ -94,13 +94,10 @@ def forest_family(grid: list[dict] = FOREST_GRID, n_trees: int = FOREST_TREES) -
     return TreeFamily("rf", grid, FOREST_DEFAULT, lambda c: forest_estimator(c, n_trees))
 
 
-def boosting_family(grid: list[dict] = BOOSTING_GRID, study: bool = False,
-                    max_trees: int | None = None) -> TreeFamily:
+def boosting_family(grid: list[dict] = BOOSTING_GRID, study: bool = False) -> TreeFamily:
     """Boosting chosen by mean daily validation IC. The study variant needs 10 training rows and
     falls back to its own default; the per-fold variant falls back to the first grid entry."""
     def make(c):
-        if max_trees is not None:
-            c = dict(c, n_estimators=min(int(c["n_estimators"]), max_trees))
         return boosting_estimator(c)
     fallback = BOOSTING_STUDY_DEFAULT if study else grid[0]
     return TreeFamily("xgb", grid, fallback, make, criterion="daily",

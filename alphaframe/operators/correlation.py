@@ -41,13 +41,13 @@ def rank_correlation(ranked: DataFrame, group_cols: list[str], x_rank: str, y_ra
     final division, which makes the result independent of partitioning and summation order.
     """
     dec = "decimal(38,0)"
-    rx = (F.col(x_rank) * 2).cast("long")
-    ry = (F.col(y_rank) * 2).cast("long")
+    rx = (F.col(x_rank) * 2).cast("decimal(18,0)")
+    ry = (F.col(y_rank) * 2).cast("decimal(18,0)")
     n = F.count(F.lit(1)).cast(dec)
     base = n * (n + 1) * (n + 1)
-    sxy = F.sum((rx * ry).cast(dec)) - base
-    sxx = F.sum((rx * rx).cast(dec)) - base
-    syy = F.sum((ry * ry).cast(dec)) - base
+    sxy = F.sum(rx * ry) - base
+    sxx = F.sum(rx * rx) - base
+    syy = F.sum(ry * ry) - base
     agg = ranked.groupBy(*group_cols).agg(
         sxy.alias("_sxy"), sxx.alias("_sxx"), syy.alias("_syy"), F.count(F.lit(1)).alias("n_pairs"))
     corr = F.col("_sxy").cast("double") / (F.sqrt(F.col("_sxx").cast("double"))

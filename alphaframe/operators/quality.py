@@ -19,12 +19,14 @@ def return_quality_report(raw: DataFrame, late_days: int = 5) -> DataFrame:
         F.first("ret").alias("ret"), F.first("trade_date").alias("trade_date"),
         F.first("portfolio").alias("portfolio"),
         F.first("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("copies"))
+    # the day in UTC, whatever the session's time zone
+    loaded_on = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
     per_rec = records.groupBy("universe").agg(
         F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(F.col("ret").isNull(), 1)).alias("n_null"),
         F.count(F.when(F.isnan("ret"), 1)).alias("n_nan"),
         F.count(F.when(F.abs("ret") == float("inf"), 1)).alias("n_inf"),
-        F.count(F.when(F.datediff(F.to_date("loaded_at"), F.col("trade_date")) > late_days, 1))
+        F.count(F.when(F.datediff(loaded_on, F.col("trade_date")) > late_days, 1))
         .alias("n_late"),
         F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
     keys = records.groupBy("universe", "trade_date", "portfolio").agg(

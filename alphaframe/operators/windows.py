@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import finite_or_null
+
 
 def _windows(partition_cols: list[str], order_col: str):
     ordered = Window.partitionBy(*partition_cols).orderBy(order_col)
@@ -29,13 +31,29 @@ def _span(cum: str, ordered, end_back: int, length: int) -> Column:
     return top - F.coalesce(F.lag(cum, end_back + length).over(ordered), F.lit(0))
 
 
+def _finite(value: str) -> Column:
+    return F.when(F.abs(F.col(value)) < float("inf"), F.col(value))
+
+
+def _infinite_mean(ordered, width: int) -> Column:
+    """The mean of a frame that holds infinities, from their running counts by sign; else NULL."""
+    up, down = _span("_up", ordered, 0, width), _span("_down", ordered, 0, width)
+    return F.when((up > 0) & (down > 0), float("nan")).when(up > 0, float("inf")).when(down > 0, -float("inf"))
+
+
+def _count_infinite(df: DataFrame, value: str, running) -> DataFrame:
+    """Running counts of infinities. They stay out of the running sums, which they would spoil for good."""
+    return (df.withColumn("_up", F.sum(F.when(F.col(value) == float("inf"), 1).otherwise(0)).over(running))
+            .withColumn("_down", F.sum(F.when(F.col(value) == -float("inf"), 1).otherwise(0)).over(running)))
+
+
 def trailing_mean_std(df: DataFrame, partition_cols: list[str], order_col: str, value: str,
                       width: int, mean_col: str, std_col: str) -> DataFrame:
     """Mean and sample std of ``value`` over the last ``width`` rows including the current one."""
     ordered, running = _windows(partition_cols, order_col)
-    ref = F.first(value, ignorenulls=True).over(running)
-    x = F.col(value) - ref
-    tmp = (df.withColumn("_rn", F.row_number().over(ordered))
+    ref = F.first(_finite(value), ignorenulls=True).over(running)
+    x = _finite(value) - ref
+    tmp = (_count_infinite(df, value, running).withColumn("_rn", F.row_number().over(ordered))
            .withColumn("_x", x)
            .withColumn("_n", F.sum(F.when(F.col(value).isNotNull(), 1).otherwise(0)).over(running))
            .withColumn("_s1", F.sum(F.coalesce(F.col("_x"), F.lit(0.0))).over(running))
@@ -44,25 +62,26 @@ def trailing_mean_std(df: DataFrame, partition_cols: list[str], order_col: str,
     s1 = _span("_s1", ordered, 0, width)
     s2 = _span("_s2", ordered, 0, width)
     # the shift applies to the whole frame because the frame starts at or after the first value
-    shift = F.first(value, ignorenulls=True).over(running)
-    mean = s1 / width + shift
+    mean = F.coalesce(_infinite_mean(ordered, width), s1 / width + ref)
     var = (s2 - s1 * s1 / width) / (width - 1)
     return (tmp.withColumn(mean_col, F.when(full, mean))
-            .withColumn(std_col, F.when(full, F.sqrt(F.greatest(var, F.lit(0.0)))))
-            .drop("_rn", "_x", "_n", "_s1", "_s2"))
+            .withColumn(std_col, F.when(full, F.when(_infinite_mean(ordered, width).isNotNull(), float("nan"))
+                                        .otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))))
+            .drop("_rn", "_x", "_n", "_s1", "_s2", "_up", "_down"))
 
 
 def trailing_mean(df: DataFrame, partition_cols: list[str], order_col: str, value: str,
                   width: int, out_col: str) -> DataFrame:
     """Mean of ``value`` over the last ``width`` rows including the current one."""
     ordered, running = _windows(partition_cols, order_col)
-    tmp = (df.withColumn("_rn", F.row_number().over(ordered))
-           .withColumn("_x", F.col(value) - F.first(value, ignorenulls=True).over(running))
+    ref = F.first(_finite(value), ignorenulls=True).over(running)
+    tmp = (_count_infinite(df, value, running).withColumn("_rn", F.row_number().over(ordered))
+           .withColumn("_x", _finite(value) - ref)
            .withColumn("_n", F.sum(F.when(F.col(value).isNotNull(), 1).otherwise(0)).over(running))
            .withColumn("_s1", F.sum(F.coalesce(F.col("_x"), F.lit(0.0))).over(running)))
     full = (F.col("_rn") >= width) & (_span("_n", ordered, 0, width) == width)
-    mean = _span("_s1", ordered, 0, width) / width + F.first(value, ignorenulls=True).over(running)
-    return tmp.withColumn(out_col, F.when(full, mean)).drop("_rn", "_x", "_n", "_s1")
+    mean = F.coalesce(_infinite_mean(ordered, width), _span("_s1", ordered, 0, width) / width + ref)
+    return tmp.withColumn(out_col, F.when(full, mean)).drop("_rn", "_x", "_n", "_s1", "_up", "_down")
 
 
 def lags(df: DataFrame, partition_cols: list[str], order_col: str, value: str,
@@ -108,6 +127,7 @@ def forward_compound_excess(df: DataFrame, partition_cols: list[str], order_col:
     ordered, running = _windows(partition_cols, order_col)
     gross = F.col(ret) + F.col(rf)
     step = F.when((gross > -1.0) & (F.col(rf) > -1.0), F.log1p(gross) - F.log1p(F.col(rf)))
+    step = finite_or_null(step)  # an infinite return or rate leaves the ratio undefined
     tmp = (df.withColumn("_g", step)
            .withColumn("_n", F.sum(F.when(F.col("_g").isNotNull(), 1).otherwise(0)).over(running))
            .withColumn("_s", F.sum(F.coalesce(F.col("_g"), F.lit(0.0))).over(running)))

@@ -60,12 +60,12 @@ def forest_walk_forward(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.
 
 
 def boosting_tuned(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
-                   grid: list[dict] = tr.BOOSTING_GRID, max_trees: int | None = None,
+                   grid: list[dict] = tr.BOOSTING_GRID,
                    parallelism: int = 4) -> DataFrame:
     """Out-of-sample boosting scores: the grid tuned per fold on mean daily validation IC, the
     winner refitted on train plus validation (the first grid entry when no IC exists)."""
     design = fold_design(spark, root, spec)
-    return _run(spark, design, tr.boosting_family(grid, max_trees=max_trees), "boosting_tuned",
+    return _run(spark, design, tr.boosting_family(grid), "boosting_tuned",
                 parallelism).predictions
 
 
@@ -79,14 +79,14 @@ class BoostingStudy:
 
 
 def boosting_study_run(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
-                       grid: list[dict] = tr.BOOSTING_GRID, max_trees: int | None = None,
+                       grid: list[dict] = tr.BOOSTING_GRID,
                        window: int = 126, threshold: float = 0.05,
                        parallelism: int = 4) -> BoostingStudy:
     """Boosting-only study: tuning log, test predictions (one per asset-day, checked), daily IC
     (degenerate days NULL), its strict rolling mean, mean IC with a leakage flag, and mean
     feature importances across folds."""
     design = fold_design(spark, root, spec)
-    run = _run(spark, design, tr.boosting_family(grid, study=True, max_trees=max_trees),
+    run = _run(spark, design, tr.boosting_family(grid, study=True),
                "boosting_study", parallelism)
     preds = run.predictions
     dupes = preds.groupBy("trade_date", "universe", "portfolio").count().where("count > 1")

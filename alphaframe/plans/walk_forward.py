@@ -21,7 +21,7 @@ PRED_COLUMNS = ["model", "fold", "universe", "trade_date", "portfolio", "score",
 def walk_forward(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
                  include_boosting: bool = False, forest_grid: list[dict] = tr.FOREST_GRID,
                  n_trees: int = tr.FOREST_TREES, boosting_grid: list[dict] = tr.BOOSTING_GRID,
-                 max_trees: int | None = None, params: nn.NetworkParams = nn.NetworkParams(),
+                 params: nn.NetworkParams = nn.NetworkParams(),
                  parallelism: int = 4) -> DataFrame:
     """Long out-of-sample predictions ``(model, fold, universe, trade_date, portfolio, score,
     target)`` of every model, each row carrying its model's pooled IC over the fold's test rows
@@ -35,7 +35,7 @@ def walk_forward(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSp
     parts = [ridge.select(PRED_COLUMNS), forest.withColumn("model", F.lit("rf")).select(PRED_COLUMNS),
              network.select(PRED_COLUMNS)]
     if include_boosting:
-        boost = tr.walk_forward(spark, design, tr.boosting_family(boosting_grid, max_trees=max_trees),
+        boost = tr.walk_forward(spark, design, tr.boosting_family(boosting_grid),
                                 scratch_path(spark, "walk_forward_xgb"), parallelism).predictions
         parts.append(boost.withColumn("model", F.lit("xgb")).select(PRED_COLUMNS))
     preds = parts[0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import finite_or_null, nan_to_null
 from .schemas import FACTOR_COLUMNS, PANEL_KEY
-from .tables import require_columns
+from .tables import conform
 
 CLEAN_RETURN_COLUMNS = ["universe", "trade_date", "portfolio", "ret", "rec_id", "loaded_at",
                         "n_deliveries"]
@@ -25,7 +25,7 @@ def latest_delivery(raw: DataFrame) -> DataFrame:
     copies (same ``rec_id``) count once in ``n_deliveries``. Both aggregates are partial
     (map-side), so a hot universe only costs its own distinct keys in the shuffle.
     """
-    require_columns(raw, ["rec_id", *PANEL_KEY, "ret", "loaded_at"], "port_returns")
+    raw = conform(raw, "port_returns", ["rec_id", *PANEL_KEY, "ret", "loaded_at"])
     order = F.struct("loaded_at", "rec_id")
     return (raw.groupBy(*PANEL_KEY)
             .agg(F.max_by(F.struct("ret", "rec_id", "loaded_at"), order).alias("_w"),
@@ -54,7 +54,7 @@ def clean_factors(raw: DataFrame) -> DataFrame:
     NULL values are not filled from other prints or dates; non-trading dates are kept.
     """
     cols = FACTOR_COLUMNS + ["rf"]
-    require_columns(raw, ["trade_date", "published_at", *cols], "factor_daily")
+    raw = conform(raw, "factor_daily", ["trade_date", "published_at", *cols])
     w = (raw.groupBy("trade_date")
          .agg(F.max_by(F.struct(*cols, "published_at"), F.col("published_at")).alias("_w"),
               F.count(F.lit(1)).alias("n_prints")))
@@ -74,13 +74,14 @@ CLEAN_FACTOR_COLUMNS = ["trade_date", *FACTOR_COLUMNS, "rf", "published_at", "n_
 def upsert_factor_table(prints: DataFrame, table: str) -> DataFrame:
     """Merge factor prints into the stored clean factor table at ``table`` and return it.
 
-    Per date the stored row is replaced only by a later print (larger ``published_at``), and
-    ``n_prints`` adds up the date's prints. The table is partitioned by year and only the years
+    Per date the stored row is replaced only by a later print (larger ``published_at``). The table
+    remembers when each counted print was published, so loading the same prints again changes nothing. The table is partitioned by year and only the years
     the new prints touch are rewritten; the rows read from those years are checkpointed before
     they overwrite their own partitions.
     """
     spark = prints.sparkSession
-    fresh = clean_factors(prints).withColumn("year", F.year("trade_date"))
+    counted = prints.groupBy("trade_date").agg(F.collect_set("published_at").alias("printed"))
+    fresh = clean_factors(prints).join(counted, "trade_date").withColumn("year", F.year("trade_date"))
     years = [r[0] for r in fresh.select("year").distinct().collect()]
     try:
         stored = spark.read.parquet(table).where(F.col("year").isin(years))
@@ -90,13 +91,14 @@ def upsert_factor_table(prints: DataFrame, table: str) -> DataFrame:
         stored = None
     merged = fresh
     if stored is not None:
-        both = stored.select(*CLEAN_FACTOR_COLUMNS, "year").unionByName(fresh)
+        both = stored.select(*CLEAN_FACTOR_COLUMNS, "printed", "year").unionByName(fresh)
         cols = FACTOR_COLUMNS + ["rf"]
         merged = (both.groupBy("trade_date", "year")
                   .agg(F.max_by(F.struct(*cols, "published_at"), F.col("published_at")).alias("_w"),
-                       F.sum("n_prints").alias("n_prints"))
+                       F.array_distinct(F.flatten(F.collect_list("printed"))).alias("printed"))
                   .select("trade_date", *[F.col(f"_w.{c}").alias(c) for c in cols],
-                          F.col("_w.published_at").alias("published_at"), "n_prints", "year"))
+                          F.col("_w.published_at").alias("published_at"),
+                          F.size("printed").cast("long").alias("n_prints"), "printed", "year"))
         merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(table))

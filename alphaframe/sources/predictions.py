@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import finite_or_null
-from .tables import require_columns
+from ..functions.columns import nan_to_null
+from .tables import conform
 
 PRED_KEY = ["run_tag", "trade_date", "universe", "portfolio", "fold"]
 SCORE_COLUMNS = ["model", "trade_date", "universe", "portfolio", "fold", "score"]
@@ -19,7 +19,7 @@ def prediction_columns(df: DataFrame) -> list[str]:
 
 def validate_prediction_store(df: DataFrame) -> list[str]:
     """Check the stored run's schema; returns its ``pred_`` columns."""
-    require_columns(df, PRED_KEY, "prediction store")
+    conform(df, "pred_store", PRED_KEY)
     preds = prediction_columns(df)
     if not preds:
         raise KeyError("prediction store has no pred_ column (expected e.g. pred_ridge)")
@@ -38,7 +38,7 @@ def long_scores(store: DataFrame, run: str = "run_a") -> DataFrame:
     long = rows.unpivot(["trade_date", "universe", "portfolio", "fold"], preds, "model", "score")
     long = long.select(F.regexp_replace("model", "^pred_", "").alias("model"),
                        "trade_date", "universe", "portfolio", "fold",
-                       finite_or_null(F.col("score")).alias("score"))
+                       nan_to_null(F.col("score")).alias("score"))
     merged = long.groupBy("model", "trade_date", "universe", "portfolio").agg(
         F.min("fold").alias("fold"), F.avg("score").alias("score"))
     present = merged.groupBy("model").agg(F.count("score").alias("n")).where("n > 0").select("model")

@@ -1,5 +1,6 @@
 """Stored tables: the factor table upsert and the CSV statistics report."""
 
+import pytest
 import datetime as dt
 import glob
 import os
@@ -68,3 +69,33 @@ def test_resolve_target_computes_forward_return(spark, odd):
     import pytest
     with pytest.raises(KeyError):
         resolve_target(base, "mystery")
+
+
+def test_one_infinite_value_leaves_later_frames_alone(spark):
+    from alphaframe.operators.windows import forward_compound_excess, trailing_mean, trailing_mean_std
+    values = [1.0, 2.0, float("inf"), 4.0, 5.0, 6.0, 7.0]
+    rows = spark.createDataFrame([("a", i, x, 0.0) for i, x in enumerate(values)], "k string, t int, v double, r double")
+    got = trailing_mean_std(trailing_mean(rows, ["k"], "t", "v", 2, "mean"), ["k"], "t", "v", 2, "mean2", "std")
+    means = [row["mean"] for row in got.orderBy("t").collect()]
+    assert means == [None, 1.5, float("inf"), float("inf"), 4.5, 5.5, 6.5]
+    assert [row["std"] for row in got.orderBy("t").collect()][4:] == pytest.approx([0.5**0.5] * 3)
+    ahead = forward_compound_excess(rows, ["k"], "t", "r", "v", 2, "y").orderBy("t").collect()
+    assert [row["y"] for row in ahead] == [None, None, 0.0, 0.0, 0.0, None, None]
+
+
+def test_loading_the_same_factor_prints_again_changes_nothing(spark, sf0001):
+    from alphaframe.session import scratch_path
+    from alphaframe.sources.clean import upsert_factor_table
+    from alphaframe.sources.tables import read_table
+    prints, table = read_table(spark, sf0001, "factor_daily"), scratch_path(spark, "factor-test")
+    once = upsert_factor_table(prints, table).agg({"n_prints": "sum", "*": "count"}).first()
+    assert upsert_factor_table(prints, table).agg({"n_prints": "sum", "*": "count"}).first() == once
+
+
+def test_a_missing_column_is_named(spark, sf0001):
+    from alphaframe.sources.predictions import long_scores
+    store = spark.read.parquet(f"{sf0001}/pred_store.parquet")
+    with pytest.raises(KeyError, match="fold"):
+        long_scores(store.drop("fold"))
+    with pytest.raises(KeyError, match="pred_"):
+        long_scores(store.select("run_tag", "trade_date", "universe", "portfolio", "fold"))
