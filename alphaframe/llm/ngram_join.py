@@ -99,14 +99,28 @@ def _describe(texts: pa.Array, n: int, percent: int, common: tuple[np.ndarray, n
         ngrams = ordered_set(text.as_py(), n, common)
         first = ngrams[:len(ngrams) - -(-percent * len(ngrams) // 100) + 1] if len(ngrams) else ngrams
         rows.append({"size": len(ngrams), "name": hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest(),
-                     "first": first, "counts": np.bincount(ngrams & PARTS - 1, minlength=PARTS).astype("<u4").tobytes(),
+                     "first": first, "counts": _part_counts(ngrams),
                      "typical": float((ngrams >> HASH_BITS > 0).mean()) if len(ngrams) else 0.0})
     return pa.array(rows, pa.struct({"size": pa.int64(), "name": pa.binary(), "first": pa.list_(pa.int64()),
                                      "counts": pa.binary(), "typical": pa.float64()}))
 
 
+def _part_counts(ngrams: np.ndarray) -> bytes:
+    """How many n-grams have each value of their last bits; the bits grow with the set, to about six a value."""
+    parts = max(PARTS, 1 << (len(ngrams) // 8).bit_length())
+    return np.bincount(ngrams & parts - 1, minlength=parts).astype("<u4").tobytes()
+
+
 def _counts(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, PARTS).astype(np.int64)
+    """The counts of several sets, added up to the coarsest set's parts."""
+    rows = [np.frombuffer(x.as_buffer(), "<u4") for x in column]
+    width = min(map(len, rows), default=PARTS)
+    return np.array([x.reshape(-1, width).sum(0, dtype=np.int64) for x in rows]).reshape(-1, width)
+
+
+def _may_link(a: pa.Scalar, b: pa.Scalar, percent: int) -> bool:
+    both = _counts(pa.array([a.as_py(), b.as_py()], pa.binary()))
+    return bool((100 + percent) * _shared_at_most(*both) >= percent * both.sum())
 
 
 def _shared_at_most(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -212,8 +226,7 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     places = places.join(centres.select("ngram", (-F.col("top.node")).alias("centre"),
                                         F.col("top.size").alias("centre_size")), "ngram").where("node != centre")
     close = F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent
-    may_link = F.arrow_udf(lambda a, b: pa.array((_shared_at_most(_counts(a), _counts(b)) * (100 + percent) >= percent * (
-        _counts(a).sum(1) + _counts(b).sum(1))).tolist(), pa.bool_()), "boolean")
+    may_link = F.arrow_udf(lambda a, b: pa.array([_may_link(x, y, percent) for x, y in zip(a, b)], pa.bool_()), "boolean")
     pairs = materialize(
         places.where(close).select("centre", "node").distinct().join(counts, "node")
         .join(counts.select(F.col("node").alias("centre"), F.col("counts").alias("middle")), "centre")
