@@ -108,10 +108,10 @@ class BenchmarkIndex:
         count = count[at]
         rows = np.repeat(self.first[terms[at]] - (np.cumsum(count) - count), count) + np.arange(count.sum())
         passage, block, value = np.repeat(at // self.longest, count), self.block[rows], self.value[rows]
-        passage, block, value = (np.concatenate(x) for x in ((passage, passage - 1), (block, block), (value, value)))
-        keys, where = np.unique((passage + 1) * self.n_blocks + block, return_inverse=True)
-        bound = np.bincount(where, value, len(keys)) + self.slack[keys % self.n_blocks]
-        return np.unique(np.maximum(keys[bound >= self.threshold - 1e-9] // self.n_blocks - 1, 0))
+        half = np.bincount(passage * self.n_blocks + block, value, (len(terms) // self.longest + 2) * self.n_blocks)
+        half = half.reshape(-1, self.n_blocks)
+        bound = half[:-1] + half[1:] + self.slack
+        return np.flatnonzero((bound >= self.threshold - 1e-9).any(1))
 
     def search(self, terms: Iterable[int]) -> Iterator[tuple[int, float]]:
         """Items that reach the threshold for a set of terms, by block-max WAND."""
