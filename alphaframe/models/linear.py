@@ -1,22 +1,23 @@
 """Fold-batched linear models: scaling statistics, ridge and least squares per walk-forward fold.
 
-The panel is never multiplied by its folds. Moment sums (n, sum x, sum y, sum y^2, sum x*y and
-the upper triangle of sum x x') are aggregated natively per block of trading days, where a block
-is the greatest common divisor of the window lengths and the step, so every window is a whole
-number of blocks. Each fold then adds up its blocks: a (fold, block) join on calendar-sized
-tables. Features are shifted by a global per-feature constant before squaring, which keeps the
-sums from losing precision to the feature levels. The p x p solves run per fold in
-``applyInPandas`` on executors; only validation and test rows are scored, against broadcast
-coefficient rows (one per fold and penalty, bounded by the calendar).
+The panel is never multiplied by its folds. The rows (1, x, y) of each block of trading days are reduced to
+the triangular factor of their QR decomposition, where a block is the greatest common divisor of the window
+lengths and the step, so every window is a whole number of blocks. Stacked factors have the factor of all
+their rows, so each fold adds up its blocks: a (fold, block) join on calendar-sized tables. Factors are as
+precise as the rows themselves, where sums of products would square their condition number. The solves run
+per fold on executors; only validation and test rows are scored, against broadcast coefficient rows (one per
+fold and penalty, bounded by the calendar).
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
@@ -28,6 +29,9 @@ from ..session import ship_package
 from ..operators.features import FEATURES
 
 RIDGE_ALPHAS = [1e-4, 1e-3, 1e-2, 0.1, 1.0]
+MERGED_AT_ONCE = 64
+#: Directions in which the features vary less than this share of their largest variation count as dependent.
+RANK_TOLERANCE = 1e-12
 KEY = ["universe", "trade_date", "portfolio"]
 
 
@@ -42,35 +46,54 @@ def design_rows(panel: DataFrame, target: DataFrame, features: list[str] = FEATU
 
 
 def feature_shift(rows: DataFrame, p: int) -> list[float]:
-    """Per-feature constants (the global means, p numbers) used to centre the moment sums."""
+    """Per-feature constants (the global means, p numbers) that keep feature levels out of the factors."""
     row = rows.agg(*[F.avg(F.col("x")[i]).alias(f"c{i}") for i in range(p)]).first()
     return [float(v) if v is not None else 0.0 for v in row]
 
 
-def moment_layout(p: int) -> tuple[int, int, int, int]:
-    """Offsets in the packed moment vector: [n, sy, syy, sx(p), sxy(p), sxx upper(p(p+1)/2)]."""
-    sx = 3
-    sxy = sx + p
-    sxx = sxy + p
-    return sx, sxy, sxx, sxx + p * (p + 1) // 2
+def triangle(rows: np.ndarray) -> np.ndarray:
+    """At most as many rows as columns, with the same products between columns as ``rows``."""
+    return np.linalg.qr(rows, mode="r") if len(rows) > 1 else rows
 
 
-def block_moments(rows: DataFrame, calendar: DataFrame, shift: list[float], block: int, p: int) -> DataFrame:
-    """Packed moment sums of the rows with a known target, per block of ``block`` trading days.
+def _merge_factors(width: int):
+    """For a group of factors of one block: the factor of them all."""
+    def merge(factors: pa.Table) -> pa.Table:
+        rows = np.concatenate([np.array(x.values) for x in factors["factor"]]).reshape(-1, width)
+        return pa.table({"block": factors["block"][:1], "factor": pa.array([triangle(rows).ravel()], pa.list_(pa.float64()))})
+    return merge
 
-    A native partial aggregation: a date holding a large share of the rows is combined map-side.
+
+def block_factors(rows: DataFrame, calendar: DataFrame, shift: list[float], block: int, p: int) -> DataFrame:
+    """``(block, factor)``: the factor of the rows (1, x - shift, y) with a known target, per block of days.
+
+    Each partition reduces its rows to one factor per block before the shuffle; these merge in two steps, so
+    that no task receives a factor from every partition.
     """
-    fit = (rows.where(finite_or_null("y").isNotNull())
-           .join(calendar, "trade_date")
-           .select((F.col("t") / block).cast("int").alias("block"),
-                   *[(F.col("x")[i] - F.lit(shift[i])).alias(f"x{i}") for i in range(p)],
-                   F.col("y")))
-    xs = [F.col(f"x{i}") for i in range(p)]
-    sums = [F.count(F.lit(1)).cast("double"), F.sum("y"), F.sum(F.col("y") * F.col("y"))]
-    sums += [F.sum(x) for x in xs]
-    sums += [F.sum(x * F.col("y")) for x in xs]
-    sums += [F.sum(xs[i] * xs[j]) for i in range(p) for j in range(i, p)]
-    return fit.groupBy("block").agg(F.array(*sums).alias("m"))
+    width = p + 2
+
+    def factors(batches):
+        waiting: dict[int, list[np.ndarray]] = defaultdict(list)
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, p)
+            data = np.column_stack([np.ones(len(x)), x - np.array(shift), np.array(batch["y"])])
+            of_block = np.array(batch["block"])
+            for b in np.unique(of_block).tolist():
+                waiting[b].append(data[of_block == b])
+                if sum(map(len, waiting[b])) > 4 * width:
+                    waiting[b] = [triangle(np.concatenate(waiting[b]))]
+        for b, parts in waiting.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([b], pa.int32()), pa.array([triangle(np.concatenate(parts)).ravel()], pa.list_(pa.float64()))],
+                ["block", "factor"])
+
+    ship_package(rows.sparkSession)
+    schema = "block int, factor array<double>"
+    fit = rows.where(finite_or_null("y").isNotNull()).join(calendar, "trade_date").select(
+        (F.col("t") / block).cast("int").alias("block"), "x", "y")
+    some = fit.mapInArrow(factors, schema).withColumn("some", F.spark_partition_id() % MERGED_AT_ONCE)
+    return (some.groupBy("block", "some").applyInArrow(_merge_factors(width), schema)
+            .groupBy("block").applyInArrow(_merge_factors(width), schema))
 
 
 def fold_blocks(calendar: DataFrame, spec: SplitSpec, block: int) -> DataFrame:
@@ -92,38 +115,31 @@ def fold_blocks(calendar: DataFrame, spec: SplitSpec, block: int) -> DataFrame:
                              F.col("k") * (spec.step // block) + F.col("r.hi"))).alias("block"))
 
 
-def _unpack(m: np.ndarray, p: int):
-    sx0, sxy0, sxx0, end = moment_layout(p)
-    n, sy, syy = m[0], m[1], m[2]
-    sx = m[sx0:sxy0]
-    sxy = m[sxy0:sxx0]
-    sxx = np.zeros((p, p))
-    iu = np.triu_indices(p)
-    sxx[iu] = m[sxx0:end]
-    sxx = sxx + np.triu(sxx, 1).T
-    return n, sy, syy, sx, sxy, sxx
+def centred_system(factor: np.ndarray):
+    """From the factor of (1, x, y): the row count, the means of x and y, and the factors of centred x and y.
+
+    The first column's factor is the root of the row count, so the first row holds the means.
+    """
+    root, p = factor[0, 0], factor.shape[1] - 2
+    means = factor[0, 1:] / root
+    return int(round(root * root)), means[:p], means[p], factor[1:, 1:-1], factor[1:, -1]
+
 
+def spread(n: int, mx: np.ndarray, r_x: np.ndarray) -> np.ndarray:
+    """Population std of each feature; one that varies by rounding alone is constant and has 0."""
+    std = np.sqrt((r_x * r_x).sum(axis=0) / n)
+    return np.where(std > 1e-13 * np.abs(mx), std, 0.0)
 
-def centred_system(m: np.ndarray, p: int):
-    """Mean of x, mean of y, centred cross-products S = sum (x-mx)(x-mx)', s = sum (x-mx)(y-my)."""
-    n, sy, _syy, sx, sxy, sxx = _unpack(m, p)
-    mx, my = sx / n, sy / n
-    s_xx = sxx - n * np.outer(mx, mx)
-    s_xy = sxy - n * mx * my
-    return n, mx, my, s_xx, s_xy
 
+def ridge_solution(r_x: np.ndarray, r_y: np.ndarray, alpha: float, scale=None) -> np.ndarray:
+    """Slopes minimising SSE + alpha * |beta|^2 on (optionally) scaled features, in x units.
 
-def ridge_solution(s_xx, s_xy, alpha: float, scale=None, min_norm: bool = False):
-    """Slopes minimising SSE + alpha * |beta|^2 on (optionally) scaled features, in x units."""
-    p = len(s_xy)
+    Without a penalty and with dependent features, the slopes of least norm.
+    """
+    p = r_x.shape[1]
     d = np.ones(p) if scale is None else scale
-    a = s_xx / np.outer(d, d) + alpha * np.eye(p)
-    b = s_xy / d
-    if min_norm:
-        beta = np.linalg.pinv(a, rcond=1e-12, hermitian=True) @ b
-    else:
-        beta = np.linalg.solve(a, b)
-    return beta / d
+    a = np.vstack([r_x / d, math.sqrt(alpha) * np.eye(p)])
+    return np.linalg.lstsq(a, np.concatenate([r_y, np.zeros(p)]), rcond=RANK_TOLERANCE)[0] / d
 
 
 COEF_SCHEMA = StructType([
@@ -134,21 +150,22 @@ COEF_SCHEMA = StructType([
 ])
 
 
-def fold_moments(blocks: DataFrame, moments: DataFrame) -> DataFrame:
-    """(fold, role, m) rows ready for the per-fold solve (calendar-sized)."""
-    return blocks.join(moments, "block").select("fold", "role", "m")
+def fold_factors(blocks: DataFrame, factors: DataFrame) -> DataFrame:
+    """(fold, role, factor) rows ready for the per-fold solve (calendar-sized)."""
+    return blocks.join(factors, "block").select("fold", "role", "factor")
+
+
+def _role_factor(pdf: pd.DataFrame, roles: tuple[str, ...], p: int) -> np.ndarray:
+    parts = [np.reshape(x, (-1, p + 2)) for x in pdf[pdf["role"].isin(roles)]["factor"]]
+    return triangle(np.concatenate(parts)) if parts else np.zeros((0, p + 2))
 
 
-def _sum_role(pdf: pd.DataFrame, roles: tuple[str, ...], width: int) -> np.ndarray:
-    sel = pdf[pdf["role"].isin(roles)]["m"]
-    if len(sel) == 0:
-        return np.zeros(width)
-    return np.sum(np.stack(sel.to_numpy()), axis=0)
+def _row_count(factor: np.ndarray) -> int:
+    return int(round(factor[0, 0] ** 2)) if len(factor) else 0
 
 
 def ridge_coefficients(fm: DataFrame, shift: list[float], alphas: list[float], p: int,
-                       standardize: bool, stages: tuple[str, ...] = ("tune", "refit"),
-                       min_norm: bool = False) -> DataFrame:
+                       standardize: bool, stages: tuple[str, ...] = ("tune", "refit")) -> DataFrame:
     """Per fold and penalty, the intercept-and-slope rows ``c0 + x . w`` for each stage.
 
     ``tune`` fits train rows; ``refit`` fits train plus validation rows (train alone when the
@@ -156,7 +173,6 @@ def ridge_coefficients(fm: DataFrame, shift: list[float], alphas: list[float], p
     to z-scored features (train mean and population std, a zero std counting as 1). Folds with
     under 2 fitting rows get no coefficient row.
     """
-    width = moment_layout(p)[3]
     alphas = [float(a) for a in alphas]
     shift_vec = np.asarray(shift, dtype=float)
 
@@ -164,18 +180,15 @@ def ridge_coefficients(fm: DataFrame, shift: list[float], alphas: list[float], p
         fold = int(pdf["fold"].iloc[0])
         out = []
         for stage in stages:
-            if stage == "tune":
-                m = _sum_role(pdf, ("train",), width)
-            else:
-                val = _sum_role(pdf, ("val",), width)
-                m = _sum_role(pdf, ("train",), width) + (val if val[0] >= 2 else 0.0)
-            if m[0] < 2:
+            use_val = stage == "refit" and _row_count(_role_factor(pdf, ("val",), p)) >= 2
+            factor = _role_factor(pdf, ("train", "val") if use_val else ("train",), p)
+            if _row_count(factor) < 2:
                 continue
-            n, mx, my, s_xx, s_xy = centred_system(m, p)
-            std = np.sqrt(np.maximum(np.diag(s_xx) / n, 0.0))
+            n, mx, my, r_x, r_y = centred_system(factor)
+            std = spread(n, mx, r_x)
             scale = np.where(std > 0, std, 1.0) if standardize else None
             for alpha in alphas:
-                w = ridge_solution(s_xx, s_xy, alpha, scale, min_norm)
+                w = ridge_solution(r_x, r_y, alpha, scale)
                 # score = my + (x - shift - mx) . w = c0 + x . w
                 c0 = float(my - (mx + shift_vec) @ w)
                 out.append((fold, alpha, stage, int(n), c0, w.tolist(),
@@ -196,16 +209,15 @@ SCALING_SCHEMA = StructType([
 def scaling_stats(fm: DataFrame, shift: list[float], features: list[str]) -> DataFrame:
     """Train mean and population std of every feature per fold (std 0 scales by 1)."""
     p = len(features)
-    width = moment_layout(p)[3]
     shift_vec = np.asarray(shift, dtype=float)
 
     def stats(pdf: pd.DataFrame) -> pd.DataFrame:
         fold = int(pdf["fold"].iloc[0])
-        m = _sum_role(pdf, ("train",), width)
-        if m[0] < 1:
+        factor = _role_factor(pdf, ("train",), p)
+        if not len(factor):
             return pd.DataFrame([], columns=[f.name for f in SCALING_SCHEMA.fields])
-        n, mx, _my, s_xx, _s = centred_system(m, p)
-        std = np.sqrt(np.maximum(np.diag(s_xx) / n, 0.0))
+        n, mx, _, r_x, _ = centred_system(factor)
+        std = spread(n, mx, r_x)
         return pd.DataFrame({"fold": fold, "feature": features, "mean": mx + shift_vec,
                              "std": std, "scale": np.where(std > 0, std, 1.0)})
 

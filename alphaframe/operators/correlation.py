@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clamp_unit
-from .ranking import average_rank, hot_groups
+from .ranking import average_rank
 
 
 def complete_pairs(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -15,10 +15,13 @@ def complete_pairs(df: DataFrame, x: str, y: str) -> DataFrame:
 
 def pair_ranks(df: DataFrame, group_cols: list[str], x: str, y: str,
                x_rank: str = "x_rank", y_rank: str = "y_rank") -> DataFrame:
-    """Average ranks of ``x`` and ``y`` within each group, over complete pairs only."""
-    pairs = complete_pairs(df, x, y)
-    hot = hot_groups(pairs, group_cols)
-    return average_rank(average_rank(pairs, group_cols, x, x_rank, hot), group_cols, y, y_rank, hot)
+    """Average ranks of ``x`` and ``y`` within each group, over complete pairs only.
+
+    Groups by ``trade_date`` are cross-sections; all others pool dates and are spread over many tasks.
+    """
+    pooled = "trade_date" not in group_cols
+    ranked = average_rank(complete_pairs(df, x, y), group_cols, x, x_rank, pooled)
+    return average_rank(ranked, group_cols, y, y_rank, pooled)
 
 
 def spearman(df: DataFrame, group_cols: list[str], x: str, y: str,

@@ -34,9 +34,8 @@ def leg_members(snapshot: DataFrame, group_cols: list[str], k: Column, score: st
     ``k`` is a column expression that may use ``n`` (the snapshot size). Both legs hold
     min(k, n) names; a name in both legs is short.
     """
-    ranked = row_positions(snapshot, group_cols, [score, *ASSET], "position")
-    sizes = snapshot.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    ranked = (ranked.join(sizes, group_cols)
+    ranked = (row_positions(snapshot, group_cols, [score, *ASSET], "position")
+              .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*group_cols)))
               .withColumn("k", F.least(k, F.col("n")))
               .withColumn("is_short", F.col("position") <= F.col("k"))
               .withColumn("is_long", F.col("position") > F.col("n") - F.col("k")))

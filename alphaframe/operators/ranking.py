@@ -1,13 +1,9 @@
-"""Exact ranks within groups, with hot groups split across tasks.
+"""Exact ranks within groups.
 
-Ranking a group with ``Window.partitionBy(group)`` puts the whole group in one task. That is the
-right plan for ordinary groups (one date's cross-section, one fold), and it is what most rows
-get. A group larger than ``alphaframe.ranking.maxGroupRows`` rows (a date or a model holding a
-large share of all rows) instead goes through a range path: its rows are range-partitioned on
-``(group, order)`` so the group is spread over many partitions, the partitioned rows are
-checkpointed (so partition ids cannot change if a task is re-run), each partition counts its rows
-per group, and a small (partition, group) table of offsets turns local running counts into exact
-global positions.
+A cross-section, such as one date's scores, holds one row per asset. It is ranked in a window: one shuffle by
+group, one sort, no join. A pooled group, such as all dates of a model, grows with the history and may hold
+most rows of a table. Its distinct values are range-partitioned, so that a group spreads over many tasks, and
+a small table of totals per partition turns local counts into global ranks.
 """
 
 from __future__ import annotations
@@ -15,92 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, shuffle_partitions
-
-MAX_GROUP_ROWS_CONF = "alphaframe.ranking.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
-
-
-def _max_group_rows(df: DataFrame, override: int | None) -> int:
-    if override is not None:
-        return override
-    return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def _window_before(df: DataFrame, group_cols, order_cols, out_col) -> DataFrame:
-    w = (Window.partitionBy(*group_cols).orderBy(*order_cols)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return df.withColumn(out_col, F.coalesce(F.sum("_wt").over(w), F.lit(0)))
-
-
-def _range_before(df: DataFrame, group_cols, order_cols, out_col, partitions) -> DataFrame:
-    ranged = cut_lineage(df.repartitionByRange(partitions, *group_cols, *order_cols)
-                         .withColumn("_pid", F.spark_partition_id()))
-    local_w = (Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    ranged = ranged.withColumn("_local", F.coalesce(F.sum("_wt").over(local_w), F.lit(0)))
-    totals = ranged.groupBy("_pid", *group_cols).agg(F.sum("_wt").alias("_tot"))
-    off_w = (Window.partitionBy(*group_cols).orderBy("_pid")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select("_pid", *group_cols,
-                            F.coalesce(F.sum("_tot").over(off_w), F.lit(0)).alias("_off"))
-    return (ranged.join(offsets, on=["_pid", *group_cols], how="inner")
-            .withColumn(out_col, F.col("_off") + F.col("_local"))
-            .drop("_pid", "_local", "_off"))
-
-
-def hot_groups(df: DataFrame, group_cols: list[str], max_group_rows: int | None = None):
-    """Groups with more than the configured number of rows, or None when there are none.
-
-    Costs one aggregation of ``df`` (a single boolean reaches the driver).
-    """
-    limit = _max_group_rows(df, max_group_rows)
-    hot = (df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > limit).select(*group_cols))
-    return None if hot.isEmpty() else hot
-
-
-AUTO = "auto"
-
-
-def rows_before(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                weight_col: str | None = None, out_col: str = "_before",
-                hot=AUTO, partitions: int | None = None) -> DataFrame:
-    """Add ``out_col``: the total weight of rows in the same group that sort strictly before.
-
-    ``order_cols`` must be unique within a group. With ``weight_col`` None every row weighs 1,
-    so ``out_col + 1`` is the row number in ascending order. ``hot`` lists the groups to split
-    (see :func:`hot_groups`); by default it is computed from ``df``.
-    """
-    weight = F.col(weight_col) if weight_col else F.lit(1)
-    df = df.withColumn("_wt", weight.cast("long"))
-    if isinstance(hot, str):
-        hot = hot_groups(df, group_cols)
-    if hot is None:
-        return _window_before(df, group_cols, order_cols, out_col).drop("_wt")
-    n_parts = partitions or shuffle_partitions(df.sparkSession)
-    normal = _window_before(df.join(hot, group_cols, "left_anti"), group_cols, order_cols, out_col)
-    split = _range_before(df.join(hot, group_cols, "left_semi"), group_cols, order_cols, out_col,
-                          n_parts)
-    return normal.unionByName(split).drop("_wt")
+from ..session import materialize, shuffle_partitions
 
 
 def average_rank(df: DataFrame, group_cols: list[str], value_col: str, out_col: str,
-                 hot=AUTO) -> DataFrame:
+                 pooled: bool = False) -> DataFrame:
     """Add the 1-based ascending rank of ``value_col`` within each group; ties share their mean.
 
-    Rows whose value is NULL must be removed first. Ties are collapsed before ranking, so a
-    single value repeated on a third of the rows is one row in the ranking step.
+    Rows whose value is NULL must be removed first. ``pooled`` spreads each group over many tasks.
     """
-    ties = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = rows_before(ties, group_cols, [value_col], weight_col="_c", hot=hot)
-    ranks = ranked.select(*group_cols, value_col,
-                          (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(out_col))
-    return df.join(ranks, on=[*group_cols, value_col], how="inner")
+    if pooled:
+        return _spread_rank(df, group_cols, value_col, out_col)
+    upto = Window.partitionBy(*group_cols).orderBy(value_col)  # the default frame ends with the last tie
+    return df.withColumn(out_col, (F.rank().over(upto) + F.count(F.lit(1)).over(upto)) / 2.0)
+
+
+def _spread_rank(df: DataFrame, group_cols: list[str], value_col: str, out_col: str) -> DataFrame:
+    """Ties are counted first, so a value on a third of the rows is one row in the ranking step. The partitioned
+    values are stored, so that a repeated task finds them in the same partitions."""
+    ties = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_ties"))
+    ranged = materialize(ties.repartitionByRange(shuffle_partitions(df.sparkSession), *group_cols, value_col)
+                         .withColumn("_part", F.spark_partition_id()))
+    earlier_parts = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part", *group_cols).agg(F.sum("_ties").alias("_total"))
+               .select("_part", *group_cols, F.coalesce(F.sum("_total").over(earlier_parts), F.lit(0)).alias("_offset")))
+    upto = Window.partitionBy("_part", *group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    ranks = (ranged.withColumn("_upto", F.sum("_ties").over(upto)).join(offsets, ["_part", *group_cols])
+             .select(*group_cols, value_col,
+                     (F.col("_offset") + F.col("_upto") - (F.col("_ties") - 1) / 2.0).alias(out_col)))
+    return df.join(ranks, [*group_cols, value_col])
 
 
 def row_positions(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                  out_col: str = "position", hot=AUTO) -> DataFrame:
-    """Add the 1-based row number in ascending ``order_cols`` order (unique within a group)."""
-    return rows_before(df, group_cols, order_cols, out_col="_b", hot=hot).withColumn(
-        out_col, F.col("_b") + 1).drop("_b")
+                  out_col: str = "position") -> DataFrame:
+    """Add the 1-based row number of a cross-section in ascending ``order_cols`` order (unique in a group)."""
+    return df.withColumn(out_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols)))

@@ -31,21 +31,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs write their intermediate tables and streaming checkpoints below it, never to a
-    machine-local folder. Raises when the setting is missing, so a misconfigured cluster
-    fails early instead of writing where executors cannot read.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def job_root(spark: SparkSession) -> str:
     """The folder jobs write their own tables below: ``spark.checkpoint.dir`` when the cluster
     names one (also made the RDD checkpoint folder), else the session's warehouse folder."""
@@ -96,12 +81,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{job_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint (to ``spark.checkpoint.dir``) that survives executor loss."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later uses.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from alphaframe.models import network as nn
 from alphaframe.models import trees as tr
 from alphaframe.models.design import FoldDesign, expand_role, fold_bounds, fold_design
+from alphaframe.models.linear import centred_system, ridge_solution, spread, triangle
 from alphaframe.operators.folds import SplitSpec
 from alphaframe.plans import models as pm
 from alphaframe.plans import network as pn
@@ -109,6 +110,32 @@ def test_ridge_matches_closed_form(spark, sf001, sf001_design):
     assert np.allclose(x @ w + got["intercept"], x @ beta + c0, rtol=1e-6, atol=1e-9)
 
 
+def test_least_squares_and_scaling_match_a_direct_solve(spark, sf001, sf001_design):
+    fits, stats = pm.ols_fit(spark, sf001, spec=SMALL).collect(), pm.fold_standardize(spark, sf001, spec=SMALL).collect()
+    for fold in (sf001_design.folds[0], sf001_design.folds[-1]):
+        rows = sf001_design.role_rows(fold, "train").select("x", "y").collect()
+        x, y = np.array([r["x"] for r in rows]), np.array([r["y"] for r in rows])
+        xc, yc = x - x.mean(axis=0), y - y.mean()
+        best = np.linalg.lstsq(xc, yc, rcond=1e-12)[0]
+        got = {r["term"]: r["coef"] for r in fits if r["fold"] == fold.fold}
+        w = np.array([got[f] for f in sf001_design.features])
+        assert np.sum((x @ w + got["intercept"] - y) ** 2) == pytest.approx(np.sum((xc @ best - yc) ** 2), rel=1e-6)
+        assert np.linalg.norm(w) == pytest.approx(np.linalg.norm(best), rel=1e-3)
+        found = {r["feature"]: (r["mean"], r["std"]) for r in stats if r["fold"] == fold.fold}
+        assert np.allclose([found[f] for f in sf001_design.features], np.stack([x.mean(axis=0), x.std(axis=0)], 1),
+                           rtol=1e-9, atol=1e-12)
+
+
+def test_least_squares_with_dependent_features_has_the_least_norm():
+    x = np.random.default_rng(1).normal(size=(50, 3))
+    x = np.column_stack([x, x[:, 0], np.full(50, 7.0)])  # a repeated and a constant feature
+    y = x @ [1.0, 2.0, 3.0, 1.0, 0.0] + 5
+    n, mx, my, r_x, r_y = centred_system(triangle(np.column_stack([np.ones(50), x, y])))
+    assert n == 50 and spread(n, mx, r_x)[4] == 0
+    w = ridge_solution(r_x, r_y, 0.0)
+    assert np.allclose(w, [1, 2, 3, 1, 0]) and my - mx @ w == pytest.approx(5)
+
+
 def test_forest_walk_forward_scores_every_test_row(spark, sf001, sf001_design):
     preds = pt.forest_walk_forward(spark, sf001, spec=SMALL, grid=tr.FOREST_GRID[:2], n_trees=5)
     n_test = expand_role(sf001_design, "test").count()
