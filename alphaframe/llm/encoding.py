@@ -114,7 +114,8 @@ def encode(spark: SparkSession, text: Column, vocabulary_path: str | None = None
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
-    return F.arrow_udf(ids, "array<int>")(text)
+    # Otherwise Spark would encode once more for each decoder or other function that takes the ids.
+    return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
 
 
 def decode(spark: SparkSession, ids: Column, vocabulary_path: str | None = None) -> Column:
