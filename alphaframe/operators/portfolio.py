@@ -42,9 +42,9 @@ def leg_members(snapshot: DataFrame, group_cols: list[str], k: Column, score: st
     return ranked.where(F.col("is_short") | F.col("is_long"))
 
 
-def decile_k(top_frac: float, n: Column) -> Column:
+def decile_k(top_frac: float | Column, n: Column) -> Column:
     """max(1, floor(top_frac * n)) in double arithmetic (0.29 * 100 gives 28)."""
-    return F.greatest(F.lit(1), F.floor(F.lit(float(top_frac)) * n.cast("double")).cast("int"))
+    return F.greatest(F.lit(1), F.floor(F.lit(top_frac) * n.cast("double")).cast("int"))
 
 
 def leg_weights(members: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -167,7 +167,7 @@ def performance_table(backtest: DataFrame, key_cols: list[str] = ["model"],
 
 
 def daily_weights(scores: DataFrame, universe_size: int, rebalances: DataFrame,
-                  top_frac: float = 0.1) -> DataFrame:
+                  top_frac: float | Column = 0.1) -> DataFrame:
     """Rebalance weights of the daily backtest: k from the whole universe, legs of at most k."""
     snap = (scores.where(F.col("score").isNotNull())
             .join(rebalances.select(F.col("rebalance_date").alias("trade_date")), "trade_date",
@@ -178,7 +178,7 @@ def daily_weights(scores: DataFrame, universe_size: int, rebalances: DataFrame,
         "trade_date", "rebalance_date")
 
 
-def holdings_calendar(return_dates: DataFrame, events: DataFrame, models: list[str]) -> DataFrame:
+def holdings_calendar(return_dates: DataFrame, events: DataFrame, models: list[str | Column]) -> DataFrame:
     """(model, trade_date, rebalance_date): the latest event on or before each return date.
 
     Both inputs are calendar-sized; the as-of lookup is a running ``last`` over their union.

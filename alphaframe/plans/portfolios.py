@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import portfolio as pf
+from ..operators.attribution import factor_regressions
 from ..operators.features import momentum
 from ..operators.windows import forward_compound_excess
 from ..session import materialize
-from ..sources.schemas import ASSET_KEY
+from ..sources.schemas import ASSET_KEY, FACTOR_COLUMNS
 from ..sources.predictions import score_models
 from . import inputs
 from .inputs import (CLEAN_FACTORS_SQL, CLEAN_RETURNS_SQL, FORWARD_TARGET_SQL, MODEL_SCORES_SQL,
                      SCORED_SQL)
 
 COSTS_BPS = [5.0, 10.0, 20.0]
+TRADING_DAYS = 252
 
 
 def _forward_backtest(spark: SparkSession, root: str, cost_bps: float = 10.0) -> DataFrame:
@@ -83,17 +87,19 @@ def momentum_backtest(spark: SparkSession, root: str, top_frac: float = 0.1,
     return pf.performance_table(bt).drop("model")
 
 
-def _daily_inputs(spark: SparkSession, root: str, top_frac: float = 0.1):
-    # Scores, returns and weights are each read several times by the holdings calendar, the
-    # turnover and the return join, so each is stored once.
+def _common_assets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
+    """Scores and clean returns of the assets that have both, and the number of these assets."""
+    # Both are read several times by the holdings calendar, the turnover and the return join.
     scores = materialize(inputs.scores(spark, root))
     clean = materialize(inputs.returns(spark, root).select(
         "universe", "trade_date", "portfolio", "ret"))
     assets = ["universe", "portfolio"]
     common = scores.select(*assets).distinct().join(clean.select(*assets).distinct(), assets)
-    n_assets = common.count()
-    scores = scores.join(common, assets, "left_semi")
-    clean = clean.join(common, assets, "left_semi")
+    return scores.join(common, assets, "left_semi"), clean.join(common, assets, "left_semi"), common.count()
+
+
+def _daily_inputs(spark: SparkSession, root: str, top_frac: float = 0.1):
+    scores, clean, n_assets = _common_assets(spark, root)
     rebal = pf.rebalance_dates(scores.select("trade_date").distinct())
     weights = materialize(pf.daily_weights(scores, n_assets, rebal, top_frac))
     events = weights.select("model", "rebalance_date").distinct()
@@ -115,6 +121,52 @@ def daily_backtest(spark: SparkSession, root: str, cost_bps: float = 10.0) -> Da
     return pf.backtest_daily(held, clean, cal, rebal, cost_bps)
 
 
+def _first_rebalance(rebalances: DataFrame):
+    return rebalances.agg(F.min("rebalance_date")).first()[0]
+
+
+def rebalance_study(spark: SparkSession, root: str, periods: tuple[str, ...] = ("W", "M", "Q"),
+                    top_fracs: tuple[float, ...] = (0.05, 0.1, 0.2), cost_bps: float = 10.0,
+                    rf: float = 0.02) -> DataFrame:
+    """Net performance of each model's daily backtest by rebalance period and leg size, from the
+    period's first rebalance on.
+
+    The leg size is part of the backtest's model key, so one backtest per period covers all sizes.
+    """
+    scores, clean, n_assets = _common_assets(spark, root)
+    names, keys = score_models(scores), ["rebalance", "top_frac", "model"]
+    days, score_days = (materialize(x.select("trade_date").distinct()) for x in (clean, scores))
+    runs = []
+    for period in periods:
+        rebal = pf.rebalance_dates(score_days, period)
+        sizes = F.explode(F.array(*map(F.lit, top_fracs))).alias("top_frac")
+        sized = scores.select("*", sizes).withColumn("model", F.struct("top_frac", "model"))
+        weights = materialize(pf.daily_weights(sized, n_assets, rebal, F.col("model.top_frac")))
+        variants = [F.struct(F.lit(size).alias("top_frac"), F.lit(name).alias("model"))
+                    for size in top_fracs for name in names]
+        if not variants:
+            variants = [F.lit(None).cast("struct<top_frac: double, model: string>")]
+        cal = pf.holdings_calendar(days, weights.select("model", "rebalance_date").distinct(), variants)
+        daily = pf.backtest_daily(pf.daily_holdings(weights, cal), clean, cal, rebal, cost_bps)
+        runs.append(daily.where(F.col("trade_date") >= F.lit(_first_rebalance(rebal))).select(
+            F.lit(period).alias("rebalance"), "model.top_frac", "model.model", "trade_date", "net_ret", "turnover"))
+    daily = materialize(reduce(DataFrame.union, runs))
+    traded = daily.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_days"), F.sum("turnover").alias("traded"))
+    report = pf.performance_table(daily, keys, TRADING_DAYS, rf, sides=("net",)).drop("ann_turnover")
+    return report.join(traded, keys).select(
+        *keys, "n_days", "ann_return", "ann_vol", "sharpe", "max_drawdown",
+        (F.col("traded") * TRADING_DAYS / F.col("n_days")).alias("ann_turnover")).orderBy(*keys)
+
+
+def factor_attribution(spark: SparkSession, root: str, top_frac: float = 0.1) -> DataFrame:
+    """Alpha and factor exposures of each model's daily long-short returns before costs, from the
+    first rebalance on."""
+    clean, rebal, weights, cal = _daily_inputs(spark, root, top_frac)
+    daily = pf.backtest_daily(pf.daily_holdings(weights, cal), clean, cal, rebal)
+    held = daily.where(F.col("trade_date") >= F.lit(_first_rebalance(rebal)))
+    return factor_regressions(held.join(inputs.factors(spark, root), "trade_date", "left"), "gross_ret", FACTOR_COLUMNS)
+
+
 # Reference SQL of the portfolio queries (DuckDB). Turnover is written as a full outer join of
 # consecutive rebalances, a different formulation from the library's signed-union aggregation.
 

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import portfolio as pf
 from ..operators import signals as sg
+from ..operators.correlation import spearman
+from ..operators.windows import forward_compound_excess
+from ..session import materialize
+from ..sources.schemas import ASSET_KEY, PANEL_KEY
 from . import inputs
 from .inputs import SCORED_SQL, spearman_sql
 
@@ -82,6 +86,30 @@ def ic_by_universe(spark: SparkSession, root: str) -> DataFrame:
     return sg.ic_by_universe(scored_pairs(spark, root))
 
 
+def ic_by_horizon(spark: SparkSession, root: str, horizons: tuple[int, ...] = (1, 5, 21, 63)) -> DataFrame:
+    """How each model's daily IC depends on how many trading days ahead the return is measured.
+
+    All horizons are windows over the same asset partitions, so the returns are shuffled once. Returns
+    that are equal but for rounding tie in the ranks, as the next day's often do.
+    """
+    scores = materialize(inputs.scores(spark, root))
+    ahead = (inputs.returns(spark, root, since=inputs.earliest_date(scores))
+             .join(inputs.factors(spark, root).select("trade_date", "rf"), "trade_date", "left"))
+    for horizon in horizons:
+        ahead = forward_compound_excess(ahead, ASSET_KEY, "trade_date", "ret", "rf", horizon, f"ahead_{horizon}")
+    targets = F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.rint(F.col(f"ahead_{h}") * 1e12).alias("target"))
+                                  for h in horizons])).alias("t")
+    scored = (scores.where(F.col("score").isNotNull())
+              .join(ahead.select(*PANEL_KEY, *[f"ahead_{h}" for h in horizons]), PANEL_KEY)
+              .select("model", "trade_date", "score", targets).select("model", "trade_date", "score", "t.*"))
+    ic = spearman(scored, ["model", "horizon", "trade_date"], "score", "target").groupBy("model", "horizon").agg(
+        F.avg("ic").alias("mean_ic"), F.stddev_samp("ic").alias("ic_std"),
+        F.avg((F.col("ic") > 0).cast("double")).alias("hit_rate"), F.count("ic").alias("n_days"))
+    every = scores.select("model").distinct().select("model", F.explode(F.array(*map(F.lit, horizons))).alias("horizon"))
+    return every.join(ic, ["model", "horizon"], "left").select(
+        "model", "horizon", "mean_ic", "ic_std", "hit_rate", F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"))
+
+
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """One row per model: mean IC, its Newey-West t-statistic, pooled IC, net performance."""
     scored = scored_pairs(spark, root)

@@ -3,10 +3,13 @@ and write runs partitioned by year."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.columns import nan_to_null
+from .schemas import PANEL_KEY
 from .tables import conform
 
 PRED_KEY = ["run_tag", "trade_date", "universe", "portfolio", "fold"]
@@ -50,13 +53,35 @@ def score_models(scores: DataFrame) -> list[str]:
     return sorted(r["model"] for r in scores.select("model").distinct().collect())
 
 
-def write_prediction_run(scores: DataFrame, path: str, run_tag: str) -> None:
-    """Write a wide prediction run partitioned by year (one column per model, ``pred_<model>``)."""
-    wide = (scores.groupBy("trade_date", "universe", "portfolio", "fold")
-            .pivot("model").agg(F.first("score")))
-    renamed = [F.col(c).alias(f"pred_{c}") for c in wide.columns
-               if c not in ("trade_date", "universe", "portfolio", "fold")]
-    (wide.select(F.lit(run_tag).alias("run_tag"), "trade_date", "universe", "portfolio", "fold",
-                 *renamed)
-     .withColumn("year", F.year("trade_date"))
-     .write.mode("overwrite").partitionBy("year").parquet(path))
+def newest_runs(store: DataFrame) -> DataFrame:
+    """One row per asset-day, from the run with the greatest tag that holds it.
+
+    Where that run repeats the asset-day, each score is the mean of its known copies and the fold the
+    smallest. The window and the aggregation share one shuffle by asset-day.
+    """
+    preds = validate_prediction_store(store)
+    newest = F.max("run_tag").over(Window.partitionBy(*PANEL_KEY))
+    return (store.withColumn("_newest", newest).where("run_tag = _newest").groupBy(*PANEL_KEY, "run_tag")
+            .agg(F.min("fold").alias("fold"), *[F.avg(nan_to_null(F.col(c))).alias(c) for c in preds]))
+
+
+def write_predictions(table: DataFrame, path: str) -> None:
+    """Writes a prediction table partitioned by year to a folder that must not exist yet."""
+    table.withColumn("year", F.year("trade_date")).write.partitionBy("year").parquet(path)
+
+
+def read_predictions(spark: SparkSession, path: str, schema: StructType, key: list[str]) -> DataFrame:
+    """Reads a written prediction table. Raises with the names of missing columns, or when a key repeats."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)  # a table without rows has no files
+    absent = [name for name in schema.names if name not in stored.columns]
+    if absent:
+        raise KeyError(f"the prediction table lacks {', '.join(absent)}")
+    repeated = stored.groupBy(*key).count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"the prediction table repeats {repeated.asDict()}")
+    return stored.select(schema.names)

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from alphaframe.plans import classes, panel, portfolios, signals
+from alphaframe.plans import classes, panel, portfolios, publishing, signals
 from compare import assert_frames_match, duckdb_result
 
 CASES = {
@@ -25,6 +25,7 @@ CASES = {
     "best_rolling_model": (signals.best_rolling_model, signals.BEST_ROLLING_MODEL_SQL),
     "newey_west_tstat": (signals.newey_west_tstat, signals.NEWEY_WEST_SQL),
     "ic_by_universe": (signals.ic_by_universe, signals.IC_BY_UNIVERSE_SQL),
+    "publish_predictions": (publishing.publish_predictions, publishing.PUBLISH_PREDICTIONS_SQL),
     "ingest_factors": (panel.clean_factor_table, panel.INGEST_FACTORS_SQL),
     "model_scores": (panel.model_scores, panel.MODEL_SCORES_QUERY_SQL),
     "forward_excess_return": (panel.forward_excess_return, panel.FORWARD_EXCESS_RETURN_SQL),
