@@ -109,13 +109,32 @@ def encode(spark: SparkSession, text: Column, vocabulary_path: str | None = None
 
     def ids(texts: pa.Array) -> pa.Array:
         encoder = _transducer(vocabulary)
-        rows = [encoder.encode(x.as_py() or "") for x in texts]
-        ends = np.cumsum([0, *(len(x) // 4 for x in rows)])
-        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        return _id_lists([encoder.encode(x.as_py() or "") for x in texts])
 
-    # Otherwise Spark would encode once more for each decoder or other function that takes the ids.
-    return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(ids, "array<int>")(text)
+
+
+def _id_lists(rows: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(x) // 4 for x in rows)])
+    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
+def round_trip(spark: SparkSession, text: Column, vocabulary_path: str | None = None) -> Column:
+    """``struct<ids, text>``: the token ids of a text column and the text that they decode to.
+
+    Equals ``encode`` and ``decode`` in a row, in one pass: Spark would encode a text again for the decoder,
+    or keep a second set of Python workers for it.
+    """
+    vocabulary = broadcast_vocabulary(spark, vocabulary_path)
+
+    def both(texts: pa.Array) -> pa.Array:
+        coder = _transducer(vocabulary)
+        rows = [coder.encode(x.as_py() or "") for x in texts]
+        decoded = pa.array([coder.decode(np.frombuffer(x, np.int32)) for x in rows], pa.string())
+        return pa.StructArray.from_arrays([_id_lists(rows), decoded], ["ids", "text"])
+
+    return F.arrow_udf(both, "struct<ids: array<int>, text: string>")(text)
 
 
 def decode(spark: SparkSession, ids: Column, vocabulary_path: str | None = None) -> Column:

@@ -12,7 +12,7 @@ from ..session import scratch_path
 from ..sources.tables import read_table
 from .benchmark_overlap import find_benchmark_items
 from .embedding_dups import embedding_links
-from .encoding import decode, encode
+from .encoding import round_trip
 from .language_crf import detect_language, fit_languages
 from .license_scan import find_licenses
 from .line_dedup import drop_shared_lines
@@ -96,7 +96,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    ids = read_table(spark, folder, "documents").select("doc_id", encode(spark, F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                      F.sha2(decode(spark, F.col("ids")), 256).alias("decoded_sha256"))
+    coded = read_table(spark, folder, "documents").select("doc_id", round_trip(spark, F.col("text")).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("coded.text", 256).alias("decoded_sha256"))

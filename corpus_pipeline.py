@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaframe.llm.benchmark_overlap import find_benchmark_items
-from alphaframe.llm.encoding import decode, encode
+from alphaframe.llm.encoding import round_trip
 from alphaframe.llm.line_dedup import drop_shared_lines
 from alphaframe.llm.ngram_join import ngram_components
 from alphaframe.llm.queries import TOXIC_FROM, toxic_lexicon
@@ -46,9 +46,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    ids = docs.select("doc_id", "lang", "source", "text", encode(spark, F.col("text")).alias("token_ids"))
-    return ids.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-                      (decode(spark, F.col("token_ids")) == F.coalesce("text", F.lit(""))).alias("exact"))
+    coded = docs.select("doc_id", "lang", "source", "text", round_trip(spark, F.col("text")).alias("coded"))
+    return coded.select("doc_id", "lang", "source", F.col("coded.ids").alias("token_ids"),
+                        F.size("coded.ids").alias("n_tokens"),
+                        (F.col("coded.text") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [
