@@ -12,7 +12,7 @@ from alphaframe.llm.benchmark_overlap import BenchmarkIndex, find_benchmark_item
 from alphaframe.llm.byte_bpe import Vocabulary, vocabulary_file
 from alphaframe.llm.components import connected_components
 from alphaframe.llm.embedding_dups import embedding_links
-from alphaframe.llm.encoding import Transducer, decode, encode
+from alphaframe.llm.encoding import Transducer, decode, encode, round_trip
 from alphaframe.llm.language_crf import detect_language, fit_languages, forward_backward, marginals
 from alphaframe.llm.license_scan import find_licenses
 from alphaframe.llm.line_dedup import drop_shared_lines
@@ -44,10 +44,12 @@ def documents(spark, texts):
 
 def test_encoding_equals_library_and_round_trips(spark, library):
     docs = documents(spark, ODD).withColumn("ids", encode(spark, F.col("text")))
-    rows = docs.select("text", "ids", decode(spark, F.col("ids")).alias("back"), token_count(spark, F.col("text")).alias("n"))
+    rows = docs.select("text", "ids", decode(spark, F.col("ids")).alias("back"), token_count(spark, F.col("text")).alias("n"),
+                       round_trip(spark, F.col("text")).alias("both"))
     for row in rows.collect():
         expected = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert (row["ids"], row["n"], row["back"]) == (expected, len(expected), row["text"] or "")
+        assert tuple(row["both"]) == (row["ids"], row["back"])
 
 
 def test_long_runs_need_no_more_than_the_lookahead(vocabulary, library):
