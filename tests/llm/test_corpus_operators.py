@@ -14,7 +14,7 @@ from alphaframe.llm.components import connected_components
 from alphaframe.llm.embedding_dups import embedding_links
 from alphaframe.llm.encoding import Transducer, decode, encode, round_trip
 from alphaframe.llm.language_crf import detect_language, fit_languages, forward_backward, marginals
-from alphaframe.llm.license_scan import find_licenses
+from alphaframe.llm.license_scan import MIT_TEXT, find_licenses
 from alphaframe.llm.line_dedup import drop_shared_lines
 from alphaframe.llm.ngram_join import PrefixTree, ngram_components, similar
 from alphaframe.llm.token_counts import count_tokens, token_count, whole_tokens
@@ -75,6 +75,15 @@ def test_licence_notices(spark):
         (0, 1, "MIT"), (4, 0, "all-rights-reserved")}
 
 
+def test_licence_notices_beside_other_words_and_over_lines(spark):
+    wrapped = "\n# ".join(["", "Permission is hereby granted, free of charge, to any person obtaining a copy", "of this software and "
+                           "associated documentation files (the \"Software\"), to deal", "in the Software without restriction, including"])
+    docs = documents(spark, ["Copyright (c) 2020 Jane Doe. All rights reserved.", "This is released under the MIT License, see LICENSE.",
+                             wrapped, "a\n\n" + MIT_TEXT[200:], "Released under the MIT License. " * 2, "all mit rights license reserved"])
+    assert sorted((r["doc_id"], r["line_no"], r["license"]) for r in find_licenses(docs).collect()) == [
+        (0, 0, "all-rights-reserved"), (1, 0, "MIT"), (2, 1, "MIT"), (3, 2, "MIT"), (4, 0, "MIT"), (4, 0, "MIT")]
+
+
 def test_lexicon_folds_normalises_and_spares(spark):
     lexicon = Lexicon(((" idiot", 3.0),), (" idiot savant ",), slope=3.0, offset=-2.0)
     texts = ["you Id1ot", "you іdiots", "an idiot savant plays", "kind words", "", None]
