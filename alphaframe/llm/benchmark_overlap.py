@@ -29,7 +29,7 @@ FOUND = "array<struct<item_id: bigint, score: double, question: double, answer:
 
 
 class _Terms(dict):
-    """Term numbers by piece of text; 0 for what no item contains."""
+    """Term numbers by piece of text; 0 for words that no item contains, -1 for marks without a word."""
 
     def __init__(self, numbers: dict[str, int]):
         super().__init__()
@@ -38,7 +38,8 @@ class _Terms(dict):
     def __missing__(self, piece: str) -> int:
         if len(self) >= WORDS_KEPT:
             self.clear()
-        self[piece] = number = self.numbers.get(MARKS.sub("", piece.lower()), 0)
+        word = MARKS.sub("", piece.lower())
+        self[piece] = number = self.numbers.get(word, 0) if word else -1
         return number
 
 
@@ -167,7 +168,8 @@ def _overlaps(text: Column, index: Broadcast) -> Column:
         terms, out = _Terms(index.value.numbers), []
         for text in texts:
             pieces = (text.as_py() or "").split()
-            out.append(index.value.find(np.fromiter(map(terms.__getitem__, pieces), np.int64, len(pieces))))
+            numbers = np.fromiter(map(terms.__getitem__, pieces), np.int64, len(pieces))
+            out.append(index.value.find(numbers[numbers >= 0]))
         return pa.array(out, pa.list_(pa.struct({"item_id": pa.int64(), "score": pa.float64(),
                                                  "question": pa.float64(), "answer": pa.float64()})))
 

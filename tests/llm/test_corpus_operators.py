@@ -198,6 +198,13 @@ def test_benchmark_items_in_documents(spark):
     assert {(row["doc_id"], row["item_id"]) for row in found} == {(3, 7), (5, 9)}
 
 
+def test_benchmark_items_with_standing_marks(spark):
+    items = [(1, "What is 3 + 4 - 2 = ? The sum , less two , is 5 ."), (2, "Quelle est la capitale du pays ? La ville : Lyon !")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, [f"before it {text} after it" for _, text in items])
+    assert {(r["doc_id"], r["item_id"]) for r in find_benchmark_items(docs, benchmark).collect()} == {(0, 1), (1, 2)}
+
+
 def test_wand_finds_what_scoring_everything_finds():
     draw = random.Random(7)
     index = BenchmarkIndex([(i, " ".join(draw.choices("abcdefghijklmnopqrst", k=9))) for i in range(60)], threshold=0.5)
