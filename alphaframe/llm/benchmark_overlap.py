@@ -4,7 +4,7 @@ The benchmark is the index and the corpus asks the queries: each passage of each
 items that it may contain. An item's score is the share of its BM25 weight that the passage holds.
 Block maxima rule out almost all passages in one sweep over a text; for the others a WAND search walks
 the posting lists and skips every item that cannot reach the threshold. What it finds is verified by
-word order, separately for an item's question and its answer.
+word order: the passage holds enough of the item as a whole, or nearly all of its question.
 """
 
 from __future__ import annotations
@@ -53,34 +53,53 @@ def _runs(terms: list[int], n: int) -> set[tuple[int, ...]]:
     return {tuple(terms[i:i + n]) for i in range(len(terms) - n + 1)}
 
 
+def item_words(text: str) -> list[str]:
+    """The words of an item in lower case, without marks."""
+    return [w for w in (MARKS.sub("", x.lower()) for x in text.split()) if w]
+
+
 class BenchmarkIndex:
-    """BM25 posting lists of benchmark items with a maximum for each block of items."""
+    """BM25 posting lists of benchmark items with a maximum for each block of items.
+
+    An item is found if a passage holds the share ``overlap`` of its word runs, or the share ``alone`` of
+    those of its question, if that has ``alone_words`` words at least. Questions that weigh too little to
+    bring their item to the threshold have posting lists of their own.
+    """
 
     def __init__(self, items: list[tuple[int, str]], threshold: float = 0.6, overlap: float = 0.5,
-                 words: int = 5, k1: float = 1.2, b: float = 0.75):
-        self.threshold, self.overlap, self.words = threshold, overlap, words
+                 words: int = 5, k1: float = 1.2, b: float = 0.75, alone: float = 0.8, alone_words: int = 8):
+        self.threshold, self.overlap, self.words, self.alone, self.alone_words = threshold, overlap, words, alone, alone_words
         numbers: dict[str, int] = {"": 0}
-        texts = [[numbers.setdefault(w, len(numbers)) for w in (MARKS.sub("", x.lower()) for x in text.split()) if w]
-                 for _, text in items]
+        texts = [[numbers.setdefault(w, len(numbers)) for w in item_words(text)] for _, text in items]
         self.numbers = {w: i for w, i in numbers.items() if i}
         self.items = [item for item, _ in items]
-        self.parts = [[[self.numbers[w] for w in (MARKS.sub("", x.lower()) for x in part.split()) if w]
-                       for part in question_and_answer(text)] for _, text in items]
+        self.parts = [[[self.numbers[w] for w in item_words(part)] for part in question_and_answer(text)] for _, text in items]
         self.longest = max(map(len, texts), default=1) or 1
-        mean = sum(map(len, texts)) / max(1, len(texts))
+        total, mean = len(texts), sum(map(len, texts)) / max(1, len(texts))
         found_in = Counter(term for text in texts for term in set(text))
-        self.lists: dict[int, list[tuple[int, float]]] = defaultdict(list)
-        for item, text in enumerate(texts):
-            weight = {t: math.log(1 + (len(texts) - found_in[t] + 0.5) / (found_in[t] + 0.5)) * n * (k1 + 1)
+
+        def shares(text: list[int]) -> dict[int, float]:
+            weight = {t: math.log(1 + (total - found_in[t] + 0.5) / (found_in[t] + 0.5)) * n * (k1 + 1)
                       / (n + k1 * (1 - b + b * len(text) / mean)) for t, n in Counter(text).items()}
+            whole = sum(weight.values())
+            return {t: value / whole for t, value in weight.items()}
+
+        entries, self.owner = [shares(text) for text in texts], [*range(len(texts))]
+        for item, (question, _) in enumerate(self.parts):
+            held = sum(entries[item][t] for t in set(question))
+            if len(question) >= alone_words and held * alone < threshold:
+                entries.append(shares(question))
+                self.owner.append(item)
+        self.lists: dict[int, list[tuple[int, float]]] = defaultdict(list)
+        for entry, weight in enumerate(entries):
             for term, value in weight.items():
-                self.lists[term].append((item, value / sum(weight.values())))
+                self.lists[term].append((entry, value))
         self.most = {term: max(v for _, v in rows) for term, rows in self.lists.items()}
         self.blocks = {term: {} for term in self.lists}
         for term, rows in self.lists.items():
             for item, value in rows:
                 self.blocks[term][item // BLOCK] = max(value, self.blocks[term].get(item // BLOCK, 0))
-        self._split_terms(len(texts))
+        self._split_terms(len(entries))
 
     def _split_terms(self, n: int) -> None:
         """Sets the most frequent terms apart: together they give no item half the threshold, so a passage
@@ -142,25 +161,30 @@ class BenchmarkIndex:
                     x[1] += 1
             lists = [x for x in lists if x[1] < len(x[0])]
 
-    def verify(self, passage: list[int], item: int) -> list[float]:
-        """The shares of the question's and the answer's word runs that the passage holds."""
-        shares = []
+    def verify(self, passage: list[int], item: int) -> tuple[float, float, bool]:
+        """The shares of the question's and the answer's word runs that the passage holds, and whether they suffice."""
+        held, total = [], []
         for part in self.parts[item]:
             n = min(self.words, len(part)) or 1
             runs = _runs(part, n)
-            shares.append(len(runs & _runs(passage, n)) / len(runs) if runs else 1.0)
-        return shares
+            held.append(len(runs & _runs(passage, n)))
+            total.append(len(runs))
+        question, answer = (h / t if t else 1.0 for h, t in zip(held, total))
+        alone = len(self.parts[item][0]) >= self.alone_words and question >= self.alone
+        return question, answer, alone or sum(held) >= self.overlap * sum(total)
 
     def find(self, terms: np.ndarray) -> list[dict]:
-        """The items in a text, each with its best passage."""
-        best: dict[int, dict] = {}
+        """The items in a text, each with the passage that holds most of it."""
+        best: dict[int, tuple[tuple, dict]] = {}
         for i in self.candidates(terms):
             passage = terms[i * self.longest:(i + 2) * self.longest].tolist()
-            for item, score in self.search(passage):
-                question, answer = self.verify(passage, item)
-                if min(question, answer) >= self.overlap and score > best.get(item, {"score": 0})["score"]:
-                    best[item] = {"item_id": self.items[item], "score": score, "question": question, "answer": answer}
-        return [best[item] for item in sorted(best)]
+            for entry, score in self.search(passage):
+                item = self.owner[entry]
+                question, answer, enough = self.verify(passage, item)
+                rank = (question + answer, entry == item, score)
+                if enough and (item not in best or rank > best[item][0]):
+                    best[item] = rank, {"item_id": self.items[item], "score": score, "question": question, "answer": answer}
+        return [best[item][1] for item in sorted(best)]
 
 
 def _overlaps(text: Column, index: Broadcast) -> Column:
@@ -181,6 +205,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, items_at_once: i
 
     ``benchmark`` has ``(item_id, text)``. Its index goes to every task, so a benchmark of more than
     ``items_at_once`` items is searched in slices of that size, each with a pass over the documents.
+    ``score`` is the share of the item's weight, or of its
+    question's; ``question`` and ``answer`` are the shares of their word runs.
     Items and texts that are null or without words are found nowhere and find nothing. Of items with
     equal texts each is reported.
     """

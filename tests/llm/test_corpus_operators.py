@@ -198,6 +198,19 @@ def test_benchmark_items_in_documents(spark):
     assert {(row["doc_id"], row["item_id"]) for row in found} == {(3, 7), (5, 9)}
 
 
+def test_benchmark_items_with_a_changed_word_or_without_the_answer(spark):
+    draw = random.Random(8)
+    words = [f"word{i}" for i in range(300)]
+    items = [(i, " ".join(draw.choices(words, k=12 + i)) + ". " + " ".join(draw.choices(words, k=9 + i)) + ".") for i in range(20)]
+    changed = items[3][1].split()
+    changed[-5] = "another"
+    texts = [" ".join(changed), items[6][1].split(". ")[0], items[7][1].split(". ")[1], " ".join(draw.choices(words, k=200))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r for r in find_benchmark_items(documents(spark, texts), benchmark).collect()}
+    assert found.keys() == {(0, 3), (1, 6)}
+    assert found[0, 3]["question"] == found[1, 6]["question"] == 1.0 and found[1, 6]["answer"] == 0.0
+
+
 def test_benchmark_items_with_standing_marks(spark):
     items = [(1, "What is 3 + 4 - 2 = ? The sum , less two , is 5 ."), (2, "Quelle est la capitale du pays ? La ville : Lyon !")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
