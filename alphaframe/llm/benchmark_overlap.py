@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
-from itertools import islice
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,16 +59,26 @@ def item_words(text: str) -> list[str]:
     return [w for w in (MARKS.sub("", x.lower()) for x in text.split()) if w]
 
 
+class Frequencies(NamedTuple):
+    """What BM25 needs to know of a whole benchmark. Words that ``found_in`` lacks are in one item."""
+
+    items: int
+    mean_length: float
+    found_in: Mapping[str, int]
+
+
 class BenchmarkIndex:
     """BM25 posting lists of benchmark items with a maximum for each block of items.
 
     An item is found if a passage holds the share ``overlap`` of its word runs, or the share ``alone`` of
     those of its question, if that has ``alone_words`` words at least. Questions that weigh too little to
-    bring their item to the threshold have posting lists of their own.
+    bring their item to the threshold have posting lists of their own. ``frequencies`` are those of the
+    benchmark that the items are a part of; by default they are all of it.
     """
 
     def __init__(self, items: list[tuple[int, str]], threshold: float = 0.6, overlap: float = 0.5,
-                 words: int = 5, k1: float = 1.2, b: float = 0.75, alone: float = 0.8, alone_words: int = 8):
+                 words: int = 5, k1: float = 1.2, b: float = 0.75, alone: float = 0.8, alone_words: int = 8,
+                 frequencies: Frequencies | None = None):
         self.threshold, self.overlap, self.words, self.alone, self.alone_words = threshold, overlap, words, alone, alone_words
         numbers: dict[str, int] = {"": 0}
         texts = [[numbers.setdefault(w, len(numbers)) for w in item_words(text)] for _, text in items]
@@ -75,8 +86,12 @@ class BenchmarkIndex:
         self.items = [item for item, _ in items]
         self.parts = [[[self.numbers[w] for w in item_words(part)] for part in question_and_answer(text)] for _, text in items]
         self.longest = max(map(len, texts), default=1) or 1
-        total, mean = len(texts), sum(map(len, texts)) / max(1, len(texts))
-        found_in = Counter(term for text in texts for term in set(text))
+        if frequencies is None:
+            total, mean = len(texts), sum(map(len, texts)) / max(1, len(texts))
+            found_in = Counter(term for text in texts for term in set(text))
+        else:
+            total, mean = frequencies.items, frequencies.mean_length
+            found_in = {i: frequencies.found_in.get(w, 1) for w, i in self.numbers.items()}
 
         def shares(text: list[int]) -> dict[int, float]:
             weight = {t: math.log(1 + (total - found_in[t] + 0.5) / (found_in[t] + 0.5)) * n * (k1 + 1)
@@ -200,12 +215,23 @@ def _overlaps(text: Column, index: Broadcast) -> Column:
     return F.arrow_udf(find, FOUND)(text)
 
 
+def benchmark_frequencies(benchmark: DataFrame) -> Frequencies:
+    """Item count, mean length and the words that several items have, over a whole benchmark."""
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([item_words(text.as_py() or "") for text in texts], pa.list_(pa.string()))
+
+    items = benchmark.select(F.arrow_udf(words, "array<string>")("text").alias("words")).where(F.size("words") > 0)
+    count, mean = items.agg(F.count("*"), F.avg(F.size("words"))).first()
+    found_in = items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().where("count > 1")
+    return Frequencies(count, mean or 0.0, {row["word"]: row["count"] for row in found_in.toLocalIterator()})
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, items_at_once: int = 20_000, **settings) -> DataFrame:
     """``(doc_id, item_id, score, question, answer)`` of each benchmark item in each document.
 
     ``benchmark`` has ``(item_id, text)``. Its index goes to every task, so a benchmark of more than
-    ``items_at_once`` items is searched in slices of that size, each with a pass over the documents.
-    ``score`` is the share of the item's weight, or of its
+    ``items_at_once`` items is searched in slices of that size, each with a pass over the documents and
+    with the word frequencies of all items. ``score`` is the share of the item's weight, or of its
     question's; ``question`` and ``answer`` are the shares of their word runs.
     Items and texts that are null or without words are found nowhere and find nothing. Of items with
     equal texts each is reported.
@@ -214,7 +240,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, items_at_once: i
     rows = ((row["item_id"], row["text"]) for row in
             benchmark.select("item_id", "text").where("text is not null").toLocalIterator()
             if MARKS.sub("", row["text"]))
-    found = []
+    found, first = [], list(islice(rows, items_at_once + 1))
+    if len(first) > items_at_once:
+        settings["frequencies"] = benchmark_frequencies(benchmark)
+    rows = chain(first, rows)
     while (items := list(islice(rows, items_at_once))) or not found:
         index = spark.sparkContext.broadcast(BenchmarkIndex(items, **settings))
         found.append(docs.select("doc_id", F.explode(_overlaps(F.col("text"), index)).alias("found"))

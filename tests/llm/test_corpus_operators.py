@@ -218,6 +218,16 @@ def test_benchmark_items_with_standing_marks(spark):
     assert {(r["doc_id"], r["item_id"]) for r in find_benchmark_items(docs, benchmark).collect()} == {(0, 1), (1, 2)}
 
 
+def test_benchmark_scores_do_not_depend_on_slices(spark):
+    draw = random.Random(9)
+    words = [f"word{i}" for i in range(60)]
+    items = [(i, " ".join(draw.choices(words, k=10 + i)) + ".") for i in range(12)]
+    docs = documents(spark, [" ".join(text.split()[2:]) for _, text in items])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, sliced = ({(r["doc_id"], r["item_id"]): r["score"] for r in find_benchmark_items(docs, benchmark, n).collect()} for n in (100, 5))
+    assert len(whole) == 12 and whole == pytest.approx(sliced)
+
+
 def test_wand_finds_what_scoring_everything_finds():
     draw = random.Random(7)
     index = BenchmarkIndex([(i, " ".join(draw.choices("abcdefghijklmnopqrst", k=9))) for i in range(60)], threshold=0.5)
