@@ -1,11 +1,8 @@
 """Feed-forward ReLU regression networks trained as Spark jobs, one model per (fold, architecture).
 
-A unit whose rows fit in one shard of bounded size (the usual case: a fold of a few hundred
-assets) trains from start to finish in one task, every such unit in parallel in a single
-``applyInPandas`` job, with validation after each epoch and early stopping in the task.
-
-Larger units train by data-parallel iterative parameter averaging: a unit's training rows are
-hashed into shards of bounded size; every epoch is one ``applyInPandas`` job in which each (unit, shard)
+Units train by data-parallel iterative parameter averaging: a unit's training rows are hashed
+into a fixed number of shards, whatever their count, so the same settings learn by the same
+method as the panel grows; every epoch is one ``applyInPandas`` job in which each (unit, shard)
 group runs one pass of shuffled mini-batch SGD from the unit's current weights, and the driver
 averages the returned weights by row count. With one shard this is ordinary SGD. Validation rows
 are sharded the same way and, in the same job, score the weights the epoch started from, so the
@@ -35,7 +32,10 @@ from ..session import materialize, ship_package
 
 @dataclass(frozen=True)
 class NetworkParams:
-    """Architecture and training settings (defaults: 64-32 ReLU, dropout 0.1, SGD 1e-3)."""
+    """Architecture and training settings (defaults: 64-32 ReLU, dropout 0.1, SGD 1e-3).
+
+    ``shards`` is the number of parts of a fold that train side by side in each epoch; it is part
+    of the method, so another number learns another model."""
 
     hidden: tuple[int, ...] = (64, 32)
     dropout: float = 0.1
@@ -46,12 +46,15 @@ class NetworkParams:
     patience: int = 10
     min_delta: float = 1e-6
     seed: int = 42
+    shards: int = 8
 
     def __post_init__(self):
         if not 0.0 <= self.dropout < 1.0:
             raise ValueError("dropout must be in [0, 1)")
         if self.batch_size <= 0 or self.max_epochs <= 0 or self.patience <= 0:
             raise ValueError("batch_size, max_epochs and patience must be positive")
+        if self.shards <= 0:
+            raise ValueError("shards must be positive")
 
 
 def layer_sizes(n_inputs: int, hidden: tuple[int, ...]) -> list[int]:
@@ -210,87 +213,11 @@ class TrainResult:
     best_epoch: dict[int, int] = field(default_factory=dict)
 
 
-LOCAL_SCHEMA = StructType([
-    StructField("unit", IntegerType()), StructField("epoch", IntegerType()),
-    StructField("train_loss", DoubleType()), StructField("val_loss", DoubleType()),
-    StructField("best_epoch", IntegerType()), StructField("w", ArrayType(DoubleType())),
-])
-
-
 def train_units(rows: DataFrame, units: list[Unit], n_inputs: int,
                 scaling: dict[int, tuple[np.ndarray, np.ndarray]], params: NetworkParams) -> TrainResult:
     """Train every unit on its rows ``(unit, shard, universe, trade_date, portfolio, x, y)``
-    (validation rows carry negative shards) with early stopping on validation MSE.
-
-    A unit whose training rows fit in one shard (and validation rows in one) trains start to
-    finish in one task of a single job, all such units in parallel; larger units train by
-    per-epoch parameter averaging. Both give the same result for a one-shard unit.
-    """
-    shards = {r["unit"]: (r["n_train"], r["n_val"]) for r in rows.groupBy("unit").agg(
-        F.countDistinct(F.when(F.col("shard") >= 0, F.col("shard"))).alias("n_train"),
-        F.countDistinct(F.when(F.col("shard") < 0, F.col("shard"))).alias("n_val")).collect()}
-    local = [u for u in units if shards.get(u.unit, (0, 0))[0] <= 1 and shards.get(u.unit, (0, 0))[1] <= 1]
-    rest = [u for u in units if u not in local]
-    res = train_units_local(rows, local, n_inputs, scaling, params) if local else TrainResult({})
-    if rest:
-        more = train_units_averaged(rows.where(F.col("unit").isin([u.unit for u in rest])), rest,
-                                    n_inputs, scaling, params)
-        res.weights.update(more.weights)
-        res.history.extend(more.history)
-        res.best_epoch.update(more.best_epoch)
-    return res
-
-
-def train_units_local(rows: DataFrame, units: list[Unit], n_inputs: int,
-                      scaling: dict[int, tuple[np.ndarray, np.ndarray]],
-                      params: NetworkParams) -> TrainResult:
-    """Whole training runs of one-shard units, one task per unit, in one job."""
-    sizes = {u.unit: layer_sizes(n_inputs, u.hidden) for u in units}
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        unit = int(pdf["unit"].iloc[0])
-        pdf = pdf.sort_values(["trade_date", "universe", "portfolio"], kind="mergesort")
-        mean, scale = scaling[unit]
-        is_tr = (pdf["shard"] >= 0).to_numpy()
-        x = _scaled(pdf, mean, scale)
-        y = pdf["y"].to_numpy(dtype=np.float32)
-        xt, yt, xv, yv = x[is_tr], y[is_tr], x[~is_tr], y[~is_tr]
-        w = init_params(sizes[unit], params.seed + unit)
-        best, best_w, best_epoch, wait = math.inf, w, 0, 0
-        out = []
-        for epoch in range(1, params.max_epochs + 1):
-            rng = np.random.default_rng([params.seed, unit, 0, epoch])
-            w, total = sgd_epoch(w, sizes[unit], xt, yt, params, rng)
-            err = predict(w, sizes[unit], xv) - yv
-            vl = float(np.mean(err * err)) if len(yv) else math.nan
-            out.append((unit, epoch, total / max(len(yt), 1), vl))
-            if vl < best - params.min_delta:
-                best, best_w, best_epoch, wait = vl, w, epoch, 0
-            else:
-                wait += 1
-                if wait >= params.patience:
-                    break
-        frame = pd.DataFrame(out, columns=["unit", "epoch", "train_loss", "val_loss"])
-        frame["best_epoch"] = best_epoch
-        frame["w"] = [None] * (len(frame) - 1) + [best_w.tolist()]
-        return frame
-
-    ship_package(rows.sparkSession)
-    got = (rows.where(F.col("unit").isin([u.unit for u in units]))
-           .groupBy("unit").applyInPandas(run, LOCAL_SCHEMA).collect())
-    res = TrainResult({})
-    for r in got:
-        res.history.append((r["unit"], r["epoch"], r["train_loss"], r["val_loss"]))
-        res.best_epoch[r["unit"]] = r["best_epoch"]
-        if r["w"] is not None:
-            res.weights[r["unit"]] = np.asarray(r["w"])
-    return res
-
-
-def train_units_averaged(rows: DataFrame, units: list[Unit], n_inputs: int,
-                         scaling: dict[int, tuple[np.ndarray, np.ndarray]],
-                         params: NetworkParams) -> TrainResult:
-    """Per-epoch parameter averaging over each unit's shards (one job per epoch)."""
+    (validation rows carry negative shards) with early stopping on validation MSE, by per-epoch
+    parameter averaging over each unit's shards (one job per epoch)."""
     sizes = {u.unit: layer_sizes(n_inputs, u.hidden) for u in units}
     current = {u.unit: init_params(sizes[u.unit], params.seed + u.unit) for u in units}
     best = {u.unit: (math.inf, current[u.unit], 0) for u in units}
@@ -386,13 +313,10 @@ def unit_scaling(train: DataFrame, n_inputs: int, scale: bool) -> dict[int, tupl
     return out
 
 
-def prepare(rows: DataFrame, rows_per_shard: int) -> DataFrame:
-    """Give each (unit, role) row a shard: training rows non-negative, validation negative.
-    Shards hold about ``rows_per_shard`` rows, so no task holds a whole large fold."""
-    counts = rows.groupBy("unit", "role").count()
-    n = F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_shard))).cast("int")
-    h = F.pmod(F.xxhash64("universe", "portfolio", "trade_date"), F.col("_shards")).cast("int")
-    out = rows.join(F.broadcast(counts.select("unit", "role", n.alias("_shards"))), ["unit", "role"])
+def prepare(rows: DataFrame, shards: int) -> DataFrame:
+    """Give each row one of its unit's ``shards`` shards by a hash of its key: training rows
+    non-negative, validation negative."""
+    h = F.pmod(F.xxhash64("universe", "portfolio", "trade_date"), F.lit(shards)).cast("int")
     shard = F.when(F.col("role") == "train", h).otherwise(-1 - h)
-    return materialize(out.select("unit", shard.alias("shard"), "universe", "trade_date",
-                                  "portfolio", "x", "y"))
+    return materialize(rows.select("unit", shard.alias("shard"), "universe", "trade_date",
+                                   "portfolio", "x", "y"))

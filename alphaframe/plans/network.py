@@ -16,7 +16,6 @@ from ..operators.correlation import spearman
 
 # Architectures of the capacity sweep: small (32, 16), medium (64, 32), large (128, 64, 32).
 ARCHITECTURES = {"small": (32, 16), "medium": (64, 32), "large": (128, 64, 32)}
-ROWS_PER_SHARD = 50_000
 FOLD_BATCH = 32
 MIN_ROWS = 2
 
@@ -57,12 +56,12 @@ def _eligible(train: DataFrame, val: DataFrame, units: list[nn.Unit]) -> list[nn
 
 
 def train_network_units(design: FoldDesign, units: list[nn.Unit], params: nn.NetworkParams,
-                        scale: bool, rows_per_shard: int = ROWS_PER_SHARD):
+                        scale: bool):
     """Train every eligible unit; returns (units trained, TrainResult, scaling, layer sizes)."""
     p = len(design.features)
     train = _unit_rows(design, units, "train")
     val = _unit_rows(design, units, "val")
-    rows = nn.prepare(train.unionByName(val), rows_per_shard)
+    rows = nn.prepare(train.unionByName(val), params.shards)
     ok = _eligible(rows.where("shard >= 0"), rows.where("shard < 0"), units)
     if not ok:
         return [], nn.TrainResult({}), {}, {}

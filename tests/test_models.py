@@ -73,7 +73,7 @@ def test_network_learns_planted_signal(spark):
             for i in range(n)]
     df = spark.createDataFrame(rows, "unit INT, role STRING, universe STRING, trade_date INT, "
                                      "portfolio STRING, x ARRAY<DOUBLE>, y DOUBLE")
-    prepared = nn.prepare(df, rows_per_shard=1000)
+    prepared = nn.prepare(df, shards=3)
     assert prepared.where("shard >= 0").select("shard").distinct().count() == 3
     params = nn.NetworkParams(hidden=(16, 8), dropout=0.0, learning_rate=0.01, batch_size=64,
                               max_epochs=25, patience=5)
@@ -159,7 +159,7 @@ def test_data_folder_from_environment():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
 
 
-def test_one_shard_training_paths_agree(spark):
+def test_one_shard_trains_by_plain_sgd(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 3))
     y = x[:, 0] * 0.5 + rng.normal(scale=0.1, size=400)
@@ -167,16 +167,32 @@ def test_one_shard_training_paths_agree(spark):
             for i in range(400)]
     df = spark.createDataFrame(rows, "unit INT, role STRING, universe STRING, trade_date INT, "
                                      "portfolio STRING, x ARRAY<DOUBLE>, y DOUBLE")
-    prepared = nn.prepare(df, rows_per_shard=10_000)
+    prepared = nn.prepare(df, shards=1)
     params = nn.NetworkParams(hidden=(4,), dropout=0.1, batch_size=32, max_epochs=6, patience=2)
     scaling = nn.unit_scaling(prepared.where("shard >= 0"), 3, True)
     unit = [nn.Unit(0, 1, "m", (4,))]
-    a = nn.train_units_local(prepared, unit, 3, scaling, params)
-    b = nn.train_units_averaged(prepared, unit, 3, scaling, params)
-    assert [h[:2] for h in a.history] == [h[:2] for h in b.history]
-    assert np.allclose([h[3] for h in a.history], [h[3] for h in b.history])
-    assert a.best_epoch == b.best_epoch
-    assert np.allclose(a.weights[0], b.weights[0])
+    got = nn.train_units(prepared, unit, 3, scaling, params)
+    mean, scale = scaling[0]
+    x, y, sizes = ((x - mean) / scale).astype("f4"), y.astype("f4"), nn.layer_sizes(3, (4,))
+    w, best, losses = nn.init_params(sizes, params.seed), (np.inf, None, 0), []
+    for epoch in range(1, params.max_epochs + 1):
+        w, _ = nn.sgd_epoch(w, sizes, x[:300], y[:300], params, np.random.default_rng([params.seed, 0, 0, epoch]))
+        losses.append(float(np.mean((nn.predict(w, sizes, x[300:]) - y[300:]) ** 2)))
+        if losses[-1] < best[0] - params.min_delta:
+            best = losses[-1], w, epoch
+        elif epoch - best[2] >= params.patience:
+            break
+    assert [h[:2] for h in got.history] == [(0, i + 1) for i in range(len(losses))]
+    assert np.allclose([h[3] for h in got.history], losses)
+    assert got.best_epoch == {0: best[2]}
+    assert np.allclose(got.weights[0], best[1])
+
+
+def test_shard_count_does_not_follow_the_row_count(spark):
+    for n in (200, 60_000):
+        rows = spark.range(n).selectExpr("0 AS unit", "'train' AS role", "'U' AS universe", "id AS trade_date",
+                                         "'P' AS portfolio", "array(1.0D) AS x", "1.0D AS y")
+        assert nn.prepare(rows, nn.NetworkParams().shards).select("shard").distinct().count() == 8
 
 
 def test_network_fold_batches_do_not_change_scores(spark, sf001_design):
