@@ -96,13 +96,14 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, max_per_language: int = 300, rounds: int = 40) -> LanguageModel:
-    """Learns from ``(text, lang)`` rows, at most about ``max_per_language`` texts for each language.
+    """Learns from ``(text, lang)`` rows, at most about ``max_per_language`` different texts for each language.
 
     The sampled texts' lines are strung together in mixed order, so that the sequences switch language
     and the transition weights are learned from switches, too. Rows without text or language are left out.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    sizes = {row["lang"]: row["n"] for row in
+             labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros((0, 0), np.float32))
     share = F.get(F.transform(F.filter(F.array(*(F.struct(F.lit(x).alias("lang"), F.lit(max_per_language / n).alias("share"))
@@ -110,8 +111,8 @@ def fit_languages(labelled: DataFrame, max_per_language: int = 300, rounds: int
                               lambda x: x["share"]), F.lit(0))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     languages = tuple(sorted(sizes))
-    lines = [(line, languages.index(row["lang"])) for row in sample.select("text", "lang").toLocalIterator()
-             for line in row["text"].split("\n")]
+    texts = sorted(map(tuple, sample.select("text", "lang").distinct().toLocalIterator()))
+    lines = [(line, languages.index(lang)) for text, lang in texts for line in text.split("\n")]
     random = np.random.default_rng(0)
     words, labels = [], []
     for at in random.permutation(len(lines)):

@@ -93,14 +93,15 @@ def learn_lexicon(labelled: DataFrame, max_per_class: int = 2_000, exceptions: t
     Without both classes the lexicon is empty and every score is the same.
     """
     labelled = labelled.where("text is not null and toxic is not null")
-    sizes = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    sizes = {row["toxic"]: row["n"] for row in
+             labelled.groupBy("toxic").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if set(sizes) != {0, 1}:
         return Lexicon((), exceptions, offset=50.0 if set(sizes) == {1} else -50.0)
     share = F.when(F.col("toxic") == 1, max_per_class / sizes[1]).otherwise(max_per_class / sizes[0])
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     labels: dict[str, int] = {}
-    for row in sample.select("text", "toxic").toLocalIterator():
-        labels[row["text"]] = max(row["toxic"], labels.get(row["text"], 0))
+    for text, toxic in sorted(map(tuple, sample.select("text", "toxic").distinct().toLocalIterator())):
+        labels[text] = toxic
     toxic, clean = ([text for text, label in labels.items() if label == kind] for kind in (1, 0))
     in_toxic = Counter(start for text in toxic for start in word_starts(text))
     least = max(3, len(toxic) // 100)

@@ -101,6 +101,19 @@ def test_lexicon_is_learned(spark):
     assert learn_lexicon(spark.createDataFrame([], "text string, toxic int")).entries == ()
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    # Made-up training texts: one is repeated so often that few others would be picked by its share of rows.
+    texts = [f"tree{i} river stone" + (f" grumf{i % 5}" if i % 2 else "") for i in range(80)]
+    rows = [(text, i % 2) for i, text in enumerate(texts)] + [("grumf again", 1), ("river again", 0)] * 3_000
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    assert learn_lexicon(labelled, max_per_class=100).score("some grumfung now") > 0.7
+    words = [("the house and the garden", "en"), ("la casa y el jardin", "es")]
+    rows = [(f"{text} {i}", lang) for text, lang in words for i in range(20)] + [("zzz", "en"), ("qqq", "es")] * 3_000
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), max_per_language=30)
+    found = documents(spark, [text for text, _ in words]).orderBy("doc_id").select(detect_language(F.col("text"), model).alias("x"))
+    assert [(row["x"]["lang"], row["x"]["score"] > 0.9) for row in found.collect()] == [("en", True), ("es", True)]
+
+
 def test_forward_backward_equals_enumeration():
     random_ = np.random.default_rng(3)
     scores, step = random_.random((6, 3)) + 0.1, random_.random((3, 3)) + 0.1
