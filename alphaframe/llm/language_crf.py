@@ -25,9 +25,9 @@ WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bare_word(piece: str) -> str:
-    """The longest run of letters in a piece between white space, in lower case; "" without letters."""
-    return piece.lower() if piece.isalpha() else max(WORD.findall(piece), key=len, default="").lower()
+def bare_words(piece: str) -> list[str]:
+    """Every run of letters in a piece between white space, in lower case."""
+    return [piece.lower()] if piece.isalpha() else [word.lower() for word in WORD.findall(piece)]
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,7 +116,7 @@ def fit_languages(labelled: DataFrame, max_per_language: int = 300, rounds: int
     random = np.random.default_rng(0)
     words, labels = [], []
     for at in random.permutation(len(lines)):
-        found = [word for piece in lines[at][0].split() if (word := bare_word(piece))]
+        found = [word for piece in lines[at][0].split() for word in bare_words(piece)]
         words += found
         labels += [lines[at][1]] * len(found)
     return _fit(languages, words, np.array(labels, np.int64), rounds)
@@ -157,7 +157,8 @@ def _fit(languages: tuple[str, ...], words: list[str], labels: np.ndarray, round
 
 
 class WordTable:
-    """The label factors of the words met so far, by piece of text; row 0 is for pieces without letters."""
+    """The label factors of the words met so far, by piece of text; row 0 is for pieces without letters.
+    Pieces of several words are kept in ``several`` and stand for these."""
 
     def __init__(self, model: LanguageModel):
         self.model, self.step = model, np.exp(model.transitions)
@@ -165,10 +166,15 @@ class WordTable:
 
     def clear(self) -> None:
         self.rows: dict[str, int] = {}
+        self.several: dict[str, list[str]] = {}
         self.factors = np.ones((1, len(self.model.languages)), np.float32)
 
     def learn(self, pieces: set[str]) -> None:
-        words = {piece: word for piece in pieces if (word := bare_word(piece))}
+        found = {piece: bare_words(piece) for piece in pieces}
+        several = {piece: words for piece, words in found.items() if len(words) > 1}
+        words = {piece: words[0] for piece, words in found.items() if len(words) == 1}
+        words |= {word: word for inner in several.values() for word in inner if word not in self.rows}
+        self.several |= several
         self.rows |= dict.fromkeys(pieces, 0)
         if words:
             score = word_scores(self.model.weights, word_features([*words.values()]))
@@ -180,6 +186,8 @@ class WordTable:
         if len(self.rows) > WORDS_KEPT:
             self.clear()
         self.learn(set().union(*texts).difference(self.rows))
+        texts = [text if self.several.keys().isdisjoint(text) else
+                 [word for piece in text for word in self.several.get(piece, (piece,))] for text in texts]
         rows = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(texts)), np.int64)
         own = np.repeat(np.arange(len(texts)), [*map(len, texts)])[rows > 0]
         length = np.bincount(own, minlength=len(texts))

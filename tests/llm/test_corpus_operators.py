@@ -137,6 +137,13 @@ def test_language_of_held_out_documents(spark):
     assert [tuple(row["found"]) for row in empty] == [("und", 0.0)] * 3
 
 
+def test_language_counts_every_word_of_a_piece(spark):
+    rows = [("the house and the garden of the king", "en"), ("la casa y el jardinero del rey", "es")] * 2
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    docs = documents(spark, ["the,house,and,the,garden,of,jardinero", "the/house/and/the/garden (of/jardinero)"])
+    assert [row[0] for row in docs.select(detect_language(F.col("text"), model)["lang"]).collect()] == ["en", "en"]
+
+
 def near_texts():
     draw = random.Random(5)
     texts = [None, "", " \t ", "two words", "Two  words", "one"]
