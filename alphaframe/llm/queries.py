@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from ..sources.tables import read_table
 from .benchmark_overlap import find_benchmark_items
+from .centroid_clusters import cluster_vectors
 from .embedding_dups import embedding_links
 from .encoding import round_trip
 from .language_crf import detect_language, fit_languages
@@ -20,6 +21,7 @@ from .ngram_join import ngram_components
 from .token_counts import token_count
 from .toxicity import learn_lexicon, toxicity
 from .training_order import read_training_order, write_training_order
+from .warc_archive import read_warc, write_warc
 
 TOXIC_FROM = 0.7
 TOKEN_LIMIT = 512
@@ -100,3 +102,16 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("coded.text", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as WARC files and lists the records as read back."""
+    target = scratch_path(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), target)
+    return read_warc(spark, target, payloads=False).drop("payload")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with a digest of the cluster's final centroid."""
+    return cluster_vectors(read_table(spark, folder, "embeddings")).withColumn(
+        "centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
