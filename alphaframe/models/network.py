@@ -1,33 +1,37 @@
-"""Feed-forward ReLU regression networks trained as Spark jobs, one model per (fold, architecture).
-
-Units train by data-parallel iterative parameter averaging: a unit's training rows are hashed
-into a fixed number of shards, whatever their count, so the same settings learn by the same
-method as the panel grows; every epoch is one ``applyInPandas`` job in which each (unit, shard)
-group runs one pass of shuffled mini-batch SGD from the unit's current weights, and the driver
-averages the returned weights by row count. With one shard this is ordinary SGD. Validation rows
-are sharded the same way and, in the same job, score the weights the epoch started from, so the
-validation loss of epoch e arrives with epoch e + 1 and each epoch costs a single job. All folds
-and architectures train in the same jobs; a unit leaves the loop once it has gone ``patience``
-epochs without a ``min_delta`` gain, and its best weights are restored.
-
-Only model parameters, scaling statistics and per-epoch losses reach the driver. Shuffles are
-seeded from (seed, unit, shard, epoch) and rows are sorted by key first, so a retried task
-repeats its result exactly.
+"""Feed-forward ReLU regression networks trained as Spark jobs, one model per fold and architecture.
+
+Training is data-parallel: the rows of a fold are dealt to a fixed number of shards. In each epoch every shard
+runs one pass of shuffled mini-batch gradient descent from the current weights, the results are averaged by
+rows, and the averaged step is carried on with block momentum 1 - 1 / shards. That makes up for the shorter
+way that each shard goes, so the epochs needed hardly depend on the number of shards; one shard is plain
+gradient descent. Early stopping restores the weights with the least validation loss.
+
+A fold whose packed rows fit a task is trained in one task, others by one map-only job an epoch over stored
+shards. Both compute the same passes with the same random numbers, so where a fold is trained does not
+change its model. Only model parameters, scaling statistics and losses reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StructField,
-                               StructType)
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..session import materialize, ship_package
+from .design import FoldDesign
+from .packing import Packed, pack
+
+#: Packed rows of a fold that one task trains on its own.
+TASK_BYTES = 1 << 27
+#: Folds beyond that whose stored shards exist at the same time.
+FOLDS_TOGETHER = 32
 
 
 @dataclass(frozen=True)
@@ -96,58 +100,48 @@ def predict(flat: np.ndarray, sizes: list[int], x: np.ndarray) -> np.ndarray:
     return h[:, 0]
 
 
-def batch_gradient(flat: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray,
-                   dropout: float, weight_decay: float, rng) -> tuple[np.ndarray, float]:
-    """Gradient of the batch MSE (plus decay on weights, not biases) and the batch MSE."""
-    layers = unpack(flat, sizes)
-    acts, masks = [x], []
-    h = x
-    for i, (w, b) in enumerate(layers):
-        z = h @ w + b
-        if i < len(layers) - 1:
-            h = np.maximum(z, 0.0)
-            if dropout > 0:
-                m = (rng.random(h.shape, dtype=np.float32) >= dropout) / np.float32(1.0 - dropout)
-                h = h * m
-            else:
-                m = None
-            masks.append(m)
-        else:
-            h = z
-        acts.append(h)
-    err = acts[-1][:, 0] - y
-    loss = float(np.mean(err * err))
-    delta = (2.0 / len(y)) * err[:, None]
-    grads = [None] * len(layers)
+def gradients(layers: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray, y: np.ndarray,
+              masks: list[np.ndarray] | None, weight_decay: float) -> tuple[list, float]:
+    """Gradients of the batch's mean squared error (plus decay on weights, not biases) for each layer, and the
+    error. ``masks`` hold the dropout factors of each hidden layer."""
+    inputs = [x]
+    for i, (w, b) in enumerate(layers[:-1]):
+        h = np.maximum(inputs[-1] @ w + b, 0)
+        inputs.append(h * masks[i] if masks else h)
+    w, b = layers[-1]
+    error = (inputs[-1] @ w + b)[:, 0] - y
+    delta, found = (error * (2 / len(y)))[:, None], []
     for i in range(len(layers) - 1, -1, -1):
-        w, _b = layers[i]
-        gw = acts[i].T @ delta + weight_decay * w
-        gb = delta.sum(axis=0)
-        grads[i] = (gw, gb)
-        if i > 0:
-            delta = delta @ w.T
-            if masks[i - 1] is not None:
-                delta = delta * masks[i - 1]
-            delta = delta * (acts[i] > 0)
-    return np.concatenate([np.concatenate([gw.ravel(), gb]) for gw, gb in grads]), loss
+        w = layers[i][0]
+        slope = inputs[i].T @ delta
+        found.append((slope + weight_decay * w if weight_decay else slope, delta.sum(0)))
+        if i:
+            delta = (delta @ w.T) * (inputs[i] > 0)
+            if masks:
+                delta *= masks[i - 1]
+    return found[::-1], float(error @ error) / len(y)
 
 
 def sgd_epoch(flat: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray,
               params: NetworkParams, rng) -> tuple[np.ndarray, float]:
-    """One shuffled pass of mini-batch SGD in single precision; returns new weights and the
-    summed batch losses weighted by batch size."""
-    w = flat.astype(np.float32)
-    x = x.astype(np.float32, copy=False)
-    y = y.astype(np.float32, copy=False)
-    lr = np.float32(params.learning_rate)
-    order = rng.permutation(len(y))
-    total = 0.0
+    """One shuffled pass of mini-batch gradient descent in single precision; the new weights and the sum of squared
+    errors on the way."""
+    flat = flat.astype(np.float32)
+    layers, order, total = unpack(flat, sizes), rng.permutation(len(y)), 0.0
+    x, y = x[order], y[order]
+    rate, ends = np.float32(params.learning_rate), np.cumsum(sizes[1:-1])[:-1]
     for start in range(0, len(y), params.batch_size):
-        idx = order[start:start + params.batch_size]
-        g, loss = batch_gradient(w, sizes, x[idx], y[idx], params.dropout, params.weight_decay, rng)
-        w -= lr * g
-        total += loss * len(idx)
-    return w, total
+        batch = slice(start, start + params.batch_size)
+        masks = None
+        if params.dropout:
+            kept = rng.random((len(y[batch]), sum(sizes[1:-1])), dtype=np.float32) >= params.dropout
+            masks = np.split(kept * np.float32(1 / (1 - params.dropout)), ends, axis=1)
+        found, loss = gradients(layers, x[batch], y[batch], masks, params.weight_decay)
+        for (w, b), (slope_w, slope_b) in zip(layers, found):  # views of ``flat``
+            w -= rate * slope_w
+            b -= rate * slope_b
+        total += loss * len(y[batch])
+    return flat, total
 
 
 @dataclass
@@ -160,112 +154,203 @@ class Unit:
     hidden: tuple[int, ...]
 
 
-EPOCH_SCHEMA = StructType([
-    StructField("unit", IntegerType()), StructField("shard", IntegerType()),
-    StructField("n", LongType()), StructField("loss_sum", DoubleType()),
-    StructField("w", ArrayType(DoubleType())),
-])
-
-
-def _scaled(pdf: pd.DataFrame, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """Scaled inputs in single precision, the network's working type."""
-    x = np.stack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, len(mean)))
-    return ((x - mean) / scale).astype(np.float32)
+@dataclass
+class Progress:
+    """A unit's weights, how far they moved in the last epoch, and the best weights so far."""
+
+    weights: np.ndarray
+    params: NetworkParams
+    moved: np.ndarray | float = 0.0
+    epoch: int = 0
+    train_loss: float = math.nan
+    best: np.ndarray | None = None
+    best_loss: float = math.inf
+    best_epoch: int = 0
+    history: list[tuple[int, float, float]] = field(default_factory=list)
 
+    def __post_init__(self):
+        self.best = self.weights
 
-def epoch_job(rows: DataFrame, weights: dict[int, np.ndarray], sizes: dict[int, list[int]],
-              scaling: dict[int, tuple[np.ndarray, np.ndarray]], params: NetworkParams,
-              epoch: int) -> list:
-    """One epoch for every unit in ``weights``: SGD on shards >= 0, loss of the incoming weights
-    on validation shards < 0. Returns the collected (unit, shard, n, loss_sum, w) rows."""
-    active = sorted(weights)
-    shared = rows.sparkSession.sparkContext.broadcast({u: weights[u] for u in active})
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        w_in = shared.value
-        unit = int(pdf["unit"].iloc[0])
-        shard = int(pdf["shard"].iloc[0])
-        pdf = pdf.sort_values(["trade_date", "universe", "portfolio"], kind="mergesort")
-        mean, scale = scaling[unit]
-        x = _scaled(pdf, mean, scale)
-        y = pdf["y"].to_numpy(dtype=np.float32)
-        if shard < 0:
-            err = predict(w_in[unit], sizes[unit], x) - y
-            return pd.DataFrame({"unit": [unit], "shard": [shard], "n": [len(y)],
-                                 "loss_sum": [float(np.sum(err * err))], "w": [None]})
-        rng = np.random.default_rng([params.seed, unit, shard, epoch])
-        w, total = sgd_epoch(w_in[unit], sizes[unit], x, y, params, rng)
-        return pd.DataFrame({"unit": [unit], "shard": [shard], "n": [len(y)],
-                             "loss_sum": [total], "w": [w.tolist()]})
+    def advance(self, passes: list[tuple[int, float, np.ndarray]]) -> None:
+        """Takes the epoch's step from ``(rows, summed loss, weights)`` of each shard, in the shards' order."""
+        n = sum(rows for rows, _, _ in passes)
+        mean = sum(rows * weights.astype(np.float64) for rows, _, weights in passes) / n
+        self.moved = (1 - 1 / self.params.shards) * self.moved + (mean - self.weights)
+        self.weights = self.weights + self.moved
+        self.train_loss = sum(loss for _, loss, _ in passes) / n
+        self.epoch += 1
 
-    ship_package(rows.sparkSession)
-    out = (rows.where(F.col("unit").isin(active))
-           .groupBy("unit", "shard").applyInPandas(run, EPOCH_SCHEMA))
-    got = out.collect()
-    shared.destroy()
-    return got
+    def judge(self, val_loss: float) -> bool:
+        """Records the epoch's validation loss; true when training is over."""
+        self.history.append((self.epoch, self.train_loss, val_loss))
+        if val_loss < self.best_loss - self.params.min_delta:
+            self.best, self.best_loss, self.best_epoch = self.weights, val_loss, self.epoch
+        return self.epoch - self.best_epoch >= self.params.patience or self.epoch >= self.params.max_epochs
 
 
 @dataclass
 class TrainResult:
-    weights: dict[int, np.ndarray]
+    weights: dict[int, np.ndarray] = field(default_factory=dict)
+    scaling: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    sizes: dict[int, list[int]] = field(default_factory=dict)
     history: list[tuple] = field(default_factory=list)   # (unit, epoch, train_loss, val_loss)
     best_epoch: dict[int, int] = field(default_factory=dict)
 
 
-def train_units(rows: DataFrame, units: list[Unit], n_inputs: int,
-                scaling: dict[int, tuple[np.ndarray, np.ndarray]], params: NetworkParams) -> TrainResult:
-    """Train every unit on its rows ``(unit, shard, universe, trade_date, portfolio, x, y)``
-    (validation rows carry negative shards) with early stopping on validation MSE, by per-epoch
-    parameter averaging over each unit's shards (one job per epoch)."""
-    sizes = {u.unit: layer_sizes(n_inputs, u.hidden) for u in units}
-    current = {u.unit: init_params(sizes[u.unit], params.seed + u.unit) for u in units}
-    best = {u.unit: (math.inf, current[u.unit], 0) for u in units}
-    wait = {u.unit: 0 for u in units}
-    res = TrainResult({})
-    pending_train: dict[int, float] = {}
-    active = set(current)
-    for epoch in range(1, params.max_epochs + 2):
-        if not active:
-            break
-        training = epoch <= params.max_epochs
-        got = epoch_job(rows, {u: current[u] for u in active}, sizes, scaling, params, epoch)
-        val_n, val_sum, tr_n, tr_sum, w_sum = {}, {}, {}, {}, {}
-        for r in got:
-            u = r["unit"]
-            if r["shard"] < 0:
-                val_n[u] = val_n.get(u, 0) + r["n"]
-                val_sum[u] = val_sum.get(u, 0.0) + r["loss_sum"]
+Shards = dict[tuple[bool, int], tuple[np.ndarray, np.ndarray]]
+
+
+class Trainer:
+    """What a task needs to train units on their packed rows."""
+
+    def __init__(self, packed: Packed, result: TrainResult, params: NetworkParams):
+        self.params, self.sizes = params, result.sizes
+        self.scaling = {unit: ((packed.spread / scale).astype("f4"), ((packed.centre - mean) / scale).astype("f4"))
+                        for unit, (mean, scale) in result.scaling.items()}
+
+    def start(self, unit: int) -> Progress:
+        return Progress(init_params(self.sizes[unit], self.params.seed + unit), self.params)
+
+    def read(self, batches: Iterator[pa.RecordBatch]) -> dict[int, Shards]:
+        """For each unit of a partition its scaled rows by (training, shard), in the order of their keys."""
+        found: dict[int, dict] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                shard = found.setdefault(row["unit"], {}).setdefault((row["train"], row["shard"]), [])
+                shard.append(((row["block"], row["piece"]), np.frombuffer(row["x"], "<f4"), np.frombuffer(row["y"], "<f4")))
+        out = {}
+        for unit, shards in found.items():
+            factor, shift = self.scaling[unit]
+            out[unit] = {}
+            for key in sorted(shards):
+                pieces = sorted(shards.pop(key), key=lambda piece: piece[0])
+                x = np.concatenate([piece[1] for piece in pieces]).reshape(-1, len(factor))
+                out[unit][key] = x * factor + shift, np.concatenate([piece[2] for piece in pieces])
+        return out
+
+    def passes(self, unit: int, shards: Shards, weights: np.ndarray, epoch: int) -> list[tuple[int, float, np.ndarray]]:
+        """One pass over each training shard from ``weights``."""
+        out = []
+        for (train, shard), (x, y) in shards.items():
+            if train:
+                rng = np.random.default_rng([self.params.seed, unit, shard, epoch])
+                moved, loss = sgd_epoch(weights, self.sizes[unit], x, y, self.params, rng)
+                out.append((len(y), loss, moved))
+        return out
+
+    def error(self, unit: int, shards: Shards, weights: np.ndarray) -> tuple[int, float]:
+        """Validation rows and their summed squared error under ``weights``."""
+        n, total, weights = 0, 0.0, weights.astype("f4")
+        for (train, _), (x, y) in shards.items():
+            if not train:
+                away = predict(weights, self.sizes[unit], x) - y
+                n, total = n + len(y), total + float(away @ away)
+        return n, total
+
+
+def _frame(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+
+def _in_tasks(rows: DataFrame, units: list[int], trainer: Trainer) -> dict[int, Progress]:
+    """Trains every unit in a task of its own."""
+    place = {unit: i for i, unit in enumerate(units)}
+    schema = pa.schema([("unit", pa.int32()), ("epochs", pa.list_(pa.list_(pa.float64()))), ("best_epoch", pa.int32()),
+                        ("best", pa.list_(pa.float64()))])
+
+    def run(batches):
+        for unit, shards in trainer.read(batches).items():
+            state, over = trainer.start(unit), False
+            while not over:
+                state.advance(trainer.passes(unit, shards, state.weights, state.epoch + 1))
+                n, total = trainer.error(unit, shards, state.weights)
+                over = state.judge(total / n)
+            yield _frame([(unit, state.history, state.best_epoch, state.best.tolist())], schema)
+
+    found = (rows.repartitionById(len(units), _lookup(place)).mapInArrow(
+        run, "unit int, epochs array<array<double>>, best_epoch int, best array<double>").collect())
+    out = {}
+    for row in found:
+        state = out[row["unit"]] = trainer.start(row["unit"])
+        state.history = [(int(epoch), train, val) for epoch, train, val in row["epochs"]]
+        state.best, state.best_epoch = np.array(row["best"]), row["best_epoch"]
+    return out
+
+
+def _lookup(place: dict[int, int]):
+    """The value of ``place`` for the column ``unit``."""
+    return F.element_at(F.create_map(*[F.lit(x) for pair in place.items() for x in pair]), F.col("unit"))
+
+
+def _by_epochs(rows: DataFrame, units: list[int], trainer: Trainer) -> dict[int, Progress]:
+    """Trains units by a job for each epoch. The shards lie stored where a task reads them, so nothing is shuffled.
+
+    A job also measures the weights that it starts from, so an epoch's validation loss comes with the next job."""
+    shards, place = trainer.params.shards, {unit: i for i, unit in enumerate(units)}
+    rows = materialize(rows.repartitionById(len(units) * shards, _lookup(place) * shards + F.col("shard")))
+    states, active = {unit: trainer.start(unit) for unit in units}, set(units)
+    schema = pa.schema([("unit", pa.int32()), ("shard", pa.int32()), ("n", pa.int64()), ("loss", pa.float64()),
+                        ("weights", pa.list_(pa.float32())), ("n_val", pa.int64()), ("val_loss", pa.float64())])
+    while active:
+        now = rows.sparkSession.sparkContext.broadcast({unit: (states[unit].weights, states[unit].epoch) for unit in active})
+
+        def run(batches, now=now):
+            for unit, found in trainer.read(batches).items():
+                weights, epoch = now.value[unit]
+                passed = trainer.passes(unit, found, weights, epoch + 1) or [(0, 0.0, [])]
+                yield _frame([(unit, next(iter(found))[1], *passed[0], *trainer.error(unit, found, weights))], schema)
+
+        parts = (rows.where(F.col("unit").isin(list(active))).mapInArrow(
+            run, "unit int, shard int, n long, loss double, weights array<float>, n_val long, val_loss double").collect())
+        now.destroy()
+        for unit in sorted(active):
+            mine, state = sorted((r for r in parts if r["unit"] == unit), key=lambda r: r["shard"]), states[unit]
+            if state.epoch and state.judge(sum(r["val_loss"] for r in mine) / sum(r["n_val"] for r in mine)):
+                active.remove(unit)
             else:
-                tr_n[u] = tr_n.get(u, 0) + r["n"]
-                tr_sum[u] = tr_sum.get(u, 0.0) + r["loss_sum"]
-                w = np.asarray(r["w"]) * r["n"]
-                w_sum[u] = w if u not in w_sum else w_sum[u] + w
-        # Validation loss of the weights this epoch started from (the previous epoch's result).
-        for u in sorted(active):
-            if epoch > 1:
-                vl = val_sum[u] / val_n[u] if val_n.get(u) else math.nan
-                res.history.append((u, epoch - 1, pending_train.get(u), vl))
-                if vl < best[u][0] - params.min_delta:
-                    best[u] = (vl, current[u], epoch - 1)
-                    wait[u] = 0
-                else:
-                    wait[u] += 1
-        stopped = {u for u in active if wait[u] >= params.patience or not training}
-        for u in sorted(active - stopped):
-            if tr_n.get(u):
-                current[u] = w_sum[u] / tr_n[u]
-                pending_train[u] = tr_sum[u] / tr_n[u]
-        active -= stopped
-    for u in current:
-        res.weights[u] = best[u][1]
-        res.best_epoch[u] = best[u][2]
-    return res
-
-
-SCORE_SCHEMA = StructType([
-    StructField("unit", IntegerType()), StructField("score", DoubleType()),
-])
+                state.advance([(r["n"], r["loss"], np.array(r["weights"], "f4")) for r in mine if r["n"]])
+    return states
+
+
+def train_units(design: FoldDesign, units: list[Unit], params: NetworkParams, scale: bool = True,
+                task_bytes: int = TASK_BYTES, packed: Packed | None = None) -> TrainResult:
+    """Trains every unit on its fold's training rows, stopping early on the validation rows.
+
+    Inputs are scaled by the training rows' mean and population deviation (a constant counts as 1) unless
+    ``scale`` is off. Units with fewer than two training or validation rows are left out.
+    """
+    packed = packed or pack(design, params.shards)
+    folds, result, spans, whole, split = {f.fold: f for f in design.folds}, TrainResult(), [], [], []
+    for unit in units:
+        windows = {role: packed.window(folds[unit.fold], role) for role in ("train", "val")}
+        n, mean, variance = packed.moments(windows["train"])
+        n_val = packed.moments(windows["val"])[0]
+        if min(n, n_val) < 2:
+            continue
+        result.scaling[unit.unit] = ((mean, np.where(variance > 0, np.sqrt(variance), 1.0)) if scale
+                                     else (np.zeros(len(mean)), np.ones(len(mean))))
+        result.sizes[unit.unit] = layer_sizes(len(mean), unit.hidden)
+        spans += [(unit.unit, role == "train", block) for role, window in windows.items() for block in window]
+        (whole if (n + n_val) * (len(mean) + 1) * 4 <= task_bytes else split).append(unit.unit)
+    if not spans:
+        return result
+    trainer = Trainer(packed, result, params)
+    spans = design.rows.sparkSession.createDataFrame(spans, "unit int, train boolean, block int")
+    rows = packed.pieces.join(F.broadcast(spans), "block")  # a few numbers for each fold, whatever the panel
+    states = _in_tasks(rows.where(F.col("unit").isin(whole)), whole, trainer) if whole else {}
+    for i in range(0, len(split), FOLDS_TOGETHER):
+        some = split[i:i + FOLDS_TOGETHER]
+        states |= _by_epochs(rows.where(F.col("unit").isin(some)), some, trainer)
+    for unit, state in sorted(states.items()):
+        result.weights[unit], result.best_epoch[unit] = state.best, state.best_epoch
+        result.history += [(unit, *epoch) for epoch in state.history]
+    return result
+
+
+def _scaled(pdf: pd.DataFrame, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Scaled inputs in single precision, the network's working type."""
+    x = np.stack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, len(mean)))
+    return ((x - mean) / scale).astype(np.float32)
 
 
 def score_rows(rows: DataFrame, weights: dict[int, np.ndarray], sizes: dict[int, list[int]],
@@ -293,30 +378,3 @@ def score_rows(rows: DataFrame, weights: dict[int, np.ndarray], sizes: dict[int,
 
     ship_package(rows.sparkSession)
     return rows.mapInPandas(run, out_schema)
-
-
-def unit_scaling(train: DataFrame, n_inputs: int, scale: bool) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Per unit mean and population std of each input over its training rows (std 0 counts
-    as 1); identity scaling when ``scale`` is off. A native aggregate; p numbers per unit
-    reach the driver."""
-    units = [r["unit"] for r in train.select("unit").distinct().collect()]
-    if not scale:
-        return {u: (np.zeros(n_inputs), np.ones(n_inputs)) for u in units}
-    aggs = []
-    for i in range(n_inputs):
-        aggs += [F.avg(F.col("x")[i]).alias(f"m{i}"), F.stddev_pop(F.col("x")[i]).alias(f"s{i}")]
-    out = {}
-    for r in train.groupBy("unit").agg(*aggs).collect():
-        mean = np.array([r[f"m{i}"] for i in range(n_inputs)], dtype=float)
-        std = np.array([r[f"s{i}"] for i in range(n_inputs)], dtype=float)
-        out[r["unit"]] = (mean, np.where(np.nan_to_num(std) > 0, std, 1.0))
-    return out
-
-
-def prepare(rows: DataFrame, shards: int) -> DataFrame:
-    """Give each row one of its unit's ``shards`` shards by a hash of its key: training rows
-    non-negative, validation negative."""
-    h = F.pmod(F.xxhash64("universe", "portfolio", "trade_date"), F.lit(shards)).cast("int")
-    shard = F.when(F.col("role") == "train", h).otherwise(-1 - h)
-    return materialize(rows.select("unit", shard.alias("shard"), "universe", "trade_date",
-                                   "portfolio", "x", "y"))

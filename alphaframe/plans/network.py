@@ -16,8 +16,6 @@ from ..operators.correlation import spearman
 
 # Architectures of the capacity sweep: small (32, 16), medium (64, 32), large (128, 64, 32).
 ARCHITECTURES = {"small": (32, 16), "medium": (64, 32), "large": (128, 64, 32)}
-FOLD_BATCH = 32
-MIN_ROWS = 2
 
 HISTORY_SCHEMA = StructType([
     StructField("fold", IntegerType()), StructField("architecture", StringType()),
@@ -48,31 +46,6 @@ def _unit_rows(design: FoldDesign, units: list[nn.Unit], role: str) -> DataFrame
                          "x", "y")
 
 
-def _eligible(train: DataFrame, val: DataFrame, units: list[nn.Unit]) -> list[nn.Unit]:
-    """Units with at least 2 training and 2 validation rows (others get NULL scores)."""
-    n_tr = {r["unit"]: r["count"] for r in train.groupBy("unit").count().collect()}
-    n_va = {r["unit"]: r["count"] for r in val.groupBy("unit").count().collect()}
-    return [u for u in units if n_tr.get(u.unit, 0) >= MIN_ROWS and n_va.get(u.unit, 0) >= MIN_ROWS]
-
-
-def train_network_units(design: FoldDesign, units: list[nn.Unit], params: nn.NetworkParams,
-                        scale: bool):
-    """Train every eligible unit; returns (units trained, TrainResult, scaling, layer sizes)."""
-    p = len(design.features)
-    train = _unit_rows(design, units, "train")
-    val = _unit_rows(design, units, "val")
-    rows = nn.prepare(train.unionByName(val), params.shards)
-    ok = _eligible(rows.where("shard >= 0"), rows.where("shard < 0"), units)
-    if not ok:
-        return [], nn.TrainResult({}), {}, {}
-    ids = [u.unit for u in ok]
-    rows = rows.where(F.col("unit").isin(ids))
-    scaling = nn.unit_scaling(rows.where("shard >= 0"), p, scale)
-    result = nn.train_units(rows, ok, p, scaling, params)
-    sizes = {u.unit: nn.layer_sizes(p, u.hidden) for u in ok}
-    return ok, result, scaling, sizes
-
-
 def _history(spark: SparkSession, units: list[nn.Unit], result: nn.TrainResult, p: int) -> DataFrame:
     by_id = {u.unit: u for u in units}
     rows = []
@@ -96,30 +69,15 @@ def mlp_fit(spark: SparkSession, root: str, fold: int | None = None,
     One row per epoch with its train and validation loss; ``best`` marks the restored epoch."""
     design = fold_design(spark, root, spec)
     units = _units(_one_fold(design, fold), {"medium": params.hidden})
-    ok, result, _scaling, _sizes = train_network_units(design, units, params, scale=True)
-    return _history(spark, ok, result, len(design.features))
+    return _history(spark, units, nn.train_units(design, units, params), len(design.features))
 
 
 def network_scores(design: FoldDesign, units: list[nn.Unit], params: nn.NetworkParams,
-                   scale: bool, fold_batch: int = FOLD_BATCH) -> DataFrame:
-    """Out-of-sample scores of every unit's test rows; untrained units score NULL.
-
-    Folds train in batches of ``fold_batch``: a row lies in the training windows of up to
-    (train + validation) / step folds, so batching bounds how many copies of the panel the
-    stored training rows hold at once.
-    """
-    folds = sorted({u.fold for u in units})
-    weights, scaling, sizes = {}, {}, {}
-    for i in range(0, len(folds), max(1, fold_batch)):
-        batch = set(folds[i:i + fold_batch])
-        _ok, result, sc, sz = train_network_units(design, [u for u in units if u.fold in batch],
-                                                  params, scale)
-        weights.update(result.weights)
-        scaling.update(sc)
-        sizes.update(sz)
-    test = _unit_rows(design, units, "test")
+                   scale: bool) -> DataFrame:
+    """Out-of-sample scores of every unit's test rows; untrained units score NULL."""
+    result = nn.train_units(design, units, params, scale)
     keep = ["unit", "fold", "universe", "trade_date", "portfolio", "y"]
-    scored = nn.score_rows(test, weights, sizes, scaling, keep)
+    scored = nn.score_rows(_unit_rows(design, units, "test"), result.weights, result.sizes, result.scaling, keep)
     return scored.withColumnRenamed("y", "target")
 
 
@@ -141,8 +99,7 @@ def capacity_sweep(spark: SparkSession, root: str, fold: int | None = None,
     one's per-epoch training history."""
     design = fold_design(spark, root, spec)
     units = _units(_one_fold(design, fold), architectures)
-    ok, result, _scaling, _sizes = train_network_units(design, units, params, scale=False)
-    return _history(spark, ok, result, len(design.features))
+    return _history(spark, units, nn.train_units(design, units, params, scale=False), len(design.features))
 
 
 def capacity_report(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),

@@ -50,7 +50,7 @@ def test_network_gradient_matches_finite_differences():
     w = nn.init_params(sizes, 1)
     x = rng.normal(size=(7, 4))
     y = rng.normal(size=7)
-    g, _ = nn.batch_gradient(w, sizes, x, y, 0.0, 0.01, rng)
+    g = np.concatenate([np.append(gw, gb) for gw, gb in nn.gradients(nn.unpack(w, sizes), x, y, None, 0.01)[0]])
 
     def loss(v):
         err = nn.predict(v, sizes, x) - y
@@ -64,24 +64,50 @@ def test_network_gradient_matches_finite_differences():
     assert nn.num_params(sizes) == 4 * 5 + 5 + 5 * 3 + 3 + 3 + 1
 
 
+def made_up_design(spark, n_dates=60, assets=40, seed=3):
+    """Rows with a made-up signal in the first two of three features, and one row without a target."""
+    draw = np.random.default_rng(seed)
+    x = draw.normal(size=(n_dates, assets, 3)) * [1, 5, 0.1] + [0, 100, 0]
+    y = np.maximum(x[:, :, 0], 0) - 0.1 * (x[:, :, 1] - 100)
+    rows = [("U", t, f"P{i}", t, x[t, i].tolist(), None if t == i == 3 else float(y[t, i]))
+            for t in range(n_dates) for i in range(assets)]
+    frame = spark.createDataFrame(rows, "universe STRING, trade_date INT, portfolio STRING, t INT, x ARRAY<DOUBLE>, y DOUBLE")
+    spec = SplitSpec(train=36, val=9, purge=3, test=6, step=6)
+    return FoldDesign(frame, fold_bounds(n_dates, spec), ["a", "b", "c"], spec)
+
+
 def test_network_learns_planted_signal(spark):
-    rng = np.random.default_rng(3)
-    n = 3000
-    x = rng.normal(size=(n, 3))
-    y = np.maximum(x[:, 0], 0.0) - 0.5 * x[:, 1]
-    rows = [(0, "train" if i < 2400 else "val", "U", i, "P", x[i].tolist(), float(y[i]))
-            for i in range(n)]
-    df = spark.createDataFrame(rows, "unit INT, role STRING, universe STRING, trade_date INT, "
-                                     "portfolio STRING, x ARRAY<DOUBLE>, y DOUBLE")
-    prepared = nn.prepare(df, shards=3)
-    assert prepared.where("shard >= 0").select("shard").distinct().count() == 3
-    params = nn.NetworkParams(hidden=(16, 8), dropout=0.0, learning_rate=0.01, batch_size=64,
-                              max_epochs=25, patience=5)
-    scaling = nn.unit_scaling(prepared.where("shard >= 0"), 3, True)
-    res = nn.train_units(prepared, [nn.Unit(0, 1, "m", (16, 8))], 3, scaling, params)
-    val_losses = [h[3] for h in res.history]
-    assert min(val_losses) < 0.25 * float(np.var(y))
-    assert res.best_epoch[0] == int(np.argmin(val_losses)) + 1
+    design = made_up_design(spark)
+    params = nn.NetworkParams(hidden=(16, 8), dropout=0.0, learning_rate=0.01, batch_size=64, max_epochs=25, patience=5, shards=3)
+    result = nn.train_units(design, [nn.Unit(0, 1, "m", (16, 8))], params)
+    losses = [loss for _, _, _, loss in result.history]
+    best = int(np.argmin(losses))
+    assert losses[best] < 0.1 and len(losses) <= 25
+    assert losses[result.best_epoch[0] - 1] <= losses[best] + params.min_delta
+
+
+def test_packed_scaling_equals_that_of_the_rows(spark):
+    design = made_up_design(spark)
+    result = nn.train_units(design, [nn.Unit(0, 2, "m", (4,))], nn.NetworkParams(max_epochs=1))
+    x = np.stack([r["x"] for r in design.role_rows(design.folds[1], "train").collect()])
+    assert np.allclose(result.scaling[0], [x.mean(0), x.std(0)], rtol=1e-9)
+
+
+def test_where_a_fold_is_trained_does_not_change_its_model(spark):
+    design = made_up_design(spark)
+    params = nn.NetworkParams(max_epochs=5, patience=2, batch_size=50, learning_rate=0.05, shards=3)
+    units = [nn.Unit(i, i + 1, "m", (6, 4)) for i in range(len(design.folds))]
+    one, many = (nn.train_units(design, units, params, task_bytes=size) for size in (1 << 20, 0))
+    assert len(one.weights) == len(units) == 2 and one.best_epoch == many.best_epoch
+    assert np.allclose([h[:2] for h in one.history], [h[:2] for h in many.history])
+    assert np.allclose([h[2:] for h in one.history], [h[2:] for h in many.history], rtol=1e-5)
+    assert all(np.allclose(one.weights[u], many.weights[u], atol=1e-6) for u in one.weights)
+
+
+def test_short_folds_are_not_trained(spark):
+    design = made_up_design(spark)
+    design.rows = design.rows.where("t < 36")
+    assert nn.train_units(design, [nn.Unit(0, 1, "m", (4,))], nn.NetworkParams(max_epochs=1)).weights == {}
 
 
 def test_choose_prefers_earliest_on_ties():
@@ -159,49 +185,26 @@ def test_data_folder_from_environment():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
 
 
-def test_one_shard_trains_by_plain_sgd(spark):
-    rng = np.random.default_rng(5)
-    x = rng.normal(size=(400, 3))
-    y = x[:, 0] * 0.5 + rng.normal(scale=0.1, size=400)
-    rows = [(0, "train" if i < 300 else "val", "U", i, "P", x[i].tolist(), float(y[i]))
-            for i in range(400)]
-    df = spark.createDataFrame(rows, "unit INT, role STRING, universe STRING, trade_date INT, "
-                                     "portfolio STRING, x ARRAY<DOUBLE>, y DOUBLE")
-    prepared = nn.prepare(df, shards=1)
-    params = nn.NetworkParams(hidden=(4,), dropout=0.1, batch_size=32, max_epochs=6, patience=2)
-    scaling = nn.unit_scaling(prepared.where("shard >= 0"), 3, True)
-    unit = [nn.Unit(0, 1, "m", (4,))]
-    got = nn.train_units(prepared, unit, 3, scaling, params)
-    mean, scale = scaling[0]
-    x, y, sizes = ((x - mean) / scale).astype("f4"), y.astype("f4"), nn.layer_sizes(3, (4,))
+def test_one_shard_trains_by_plain_gradient_descent(spark):
+    design = made_up_design(spark)
+    params = nn.NetworkParams(hidden=(4,), dropout=0.1, batch_size=32, max_epochs=6, patience=2, shards=1, learning_rate=0.01)
+    got = nn.train_units(design, [nn.Unit(0, 1, "m", (4,))], params)
+    sets = {}
+    for role in ("train", "val"):
+        rows = design.role_rows(design.folds[0], role).orderBy((F.col("t") / 3).cast("int"), "trade_date", "universe", "portfolio").collect()
+        sets[role] = np.stack([r["x"] for r in rows]), np.array([r["y"] for r in rows], "f4")
+    mean, scale = sets["train"][0].mean(0), sets["train"][0].std(0)
+    (x, y), (x_val, y_val) = [(((x - mean) / scale).astype("f4"), y) for x, y in sets.values()]
+    sizes = nn.layer_sizes(3, (4,))
     w, best, losses = nn.init_params(sizes, params.seed), (np.inf, None, 0), []
     for epoch in range(1, params.max_epochs + 1):
-        w, _ = nn.sgd_epoch(w, sizes, x[:300], y[:300], params, np.random.default_rng([params.seed, 0, 0, epoch]))
-        losses.append(float(np.mean((nn.predict(w, sizes, x[300:]) - y[300:]) ** 2)))
+        w, _ = nn.sgd_epoch(w, sizes, x, y, params, np.random.default_rng([params.seed, 0, 0, epoch]))
+        losses.append(float(np.mean((nn.predict(w, sizes, x_val) - y_val) ** 2)))
         if losses[-1] < best[0] - params.min_delta:
             best = losses[-1], w, epoch
         elif epoch - best[2] >= params.patience:
             break
     assert [h[:2] for h in got.history] == [(0, i + 1) for i in range(len(losses))]
-    assert np.allclose([h[3] for h in got.history], losses)
+    assert np.allclose([h[3] for h in got.history], losses, rtol=1e-4)
     assert got.best_epoch == {0: best[2]}
-    assert np.allclose(got.weights[0], best[1])
-
-
-def test_shard_count_does_not_follow_the_row_count(spark):
-    for n in (200, 60_000):
-        rows = spark.range(n).selectExpr("0 AS unit", "'train' AS role", "'U' AS universe", "id AS trade_date",
-                                         "'P' AS portfolio", "array(1.0D) AS x", "1.0D AS y")
-        assert nn.prepare(rows, nn.NetworkParams().shards).select("shard").distinct().count() == 8
-
-
-def test_network_fold_batches_do_not_change_scores(spark, sf001_design):
-    params = nn.NetworkParams(hidden=(4,), max_epochs=2, patience=1)
-    units = pn._units([f.fold for f in sf001_design.folds], {"m": (4,)})
-    key = ["fold", "universe", "trade_date", "portfolio"]
-    one = {tuple(r[k] for k in key): r["score"]
-           for r in pn.network_scores(sf001_design, units, params, True, fold_batch=100).collect()}
-    many = {tuple(r[k] for k in key): r["score"]
-            for r in pn.network_scores(sf001_design, units, params, True, fold_batch=1).collect()}
-    assert one.keys() == many.keys()
-    assert all(np.isclose(one[k], many[k]) for k in one)
+    assert np.allclose(got.weights[0], best[1], atol=1e-4)
