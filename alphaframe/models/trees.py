@@ -1,4 +1,4 @@
-"""Tree-ensemble walk-forward: random forests and gradient-boosted trees tuned per fold.
+"""Random forests tuned per fold, and the tables that a run of tree ensembles returns.
 
 Each fit is a distributed MLlib job over one fold's rows (a range filter on the stored design
 rows), so no fold has to fit on one machine. Folds are independent and are submitted from a
@@ -10,8 +10,8 @@ scores the test rows, which are written to the run folder fold by fold, so a run
 read back from storage instead of being held in the driver.
 
 MLlib's trees differ from exact-split libraries: split points are binned (``maxBins``), an
-unlimited depth is capped at 30, a minimum split size becomes half of it as a minimum child
-size, and boosting has no L2 leaf penalty, so that axis of the boosting grid is dropped.
+unlimited depth is capped at 30, and a minimum split size becomes half of it as a minimum child
+size.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ import itertools
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, StringType,
@@ -47,15 +48,6 @@ FOREST_GRID = [{"max_depth": d, "min_samples_split": s, "max_features": m}
                for d, s, m in itertools.product([5, 10, None], [10, 20], ["sqrt", "log2"])]
 FOREST_TREES = 100
 
-# Boosting grid: depth {2, 3} x rate {0.03, 0.05} x trees {300, 600} x minimum child weight
-# {5, 10}; row and column sampling 0.8, squared loss.
-BOOSTING_GRID = [{"max_depth": d, "learning_rate": r, "n_estimators": n, "min_child_weight": w}
-                 for d, r, n, w in itertools.product([2, 3], [0.03, 0.05], [300, 600], [5, 10])]
-# The boosting study's fallback when no validation IC exists.
-BOOSTING_STUDY_DEFAULT = {"max_depth": 3, "learning_rate": 0.03, "n_estimators": 600,
-                          "min_child_weight": 5}
-SAMPLING = 0.8
-
 
 def forest_estimator(cfg: dict, n_trees: int = FOREST_TREES, seed: int = SEED) -> RandomForestRegressor:
     depth = MAX_DEPTH if cfg["max_depth"] is None else int(cfg["max_depth"])
@@ -66,15 +58,6 @@ def forest_estimator(cfg: dict, n_trees: int = FOREST_TREES, seed: int = SEED) -
         seed=seed, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
 
 
-def boosting_estimator(cfg: dict, seed: int = SEED) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="features", labelCol="y", lossType="squared", maxDepth=int(cfg["max_depth"]),
-        stepSize=float(cfg["learning_rate"]), maxIter=int(cfg["n_estimators"]),
-        minInstancesPerNode=int(cfg["min_child_weight"]), subsamplingRate=SAMPLING,
-        featureSubsetStrategy=str(SAMPLING), seed=seed, maxMemoryInMB=TREE_MEMORY_MB,
-        cacheNodeIds=True)
-
-
 @dataclass
 class TreeFamily:
     """How one tree family is tuned: its grid, fallback, selection rule and minimum rows."""
@@ -83,7 +66,6 @@ class TreeFamily:
     grid: list[dict]
     fallback: dict
     make: callable
-    criterion: str = "pooled"      # "pooled" IC over all validation rows, or "daily" mean IC
     min_train: int = 2
 
     def estimator(self, cfg: dict):
@@ -94,27 +76,13 @@ def forest_family(grid: list[dict] = FOREST_GRID, n_trees: int = FOREST_TREES) -
     return TreeFamily("rf", grid, FOREST_DEFAULT, lambda c: forest_estimator(c, n_trees))
 
 
-def boosting_family(grid: list[dict] = BOOSTING_GRID, study: bool = False) -> TreeFamily:
-    """Boosting chosen by mean daily validation IC. The study variant needs 10 training rows and
-    falls back to its own default; the per-fold variant falls back to the first grid entry."""
-    def make(c):
-        return boosting_estimator(c)
-    fallback = BOOSTING_STUDY_DEFAULT if study else grid[0]
-    return TreeFamily("xgb", grid, fallback, make, criterion="daily",
-                      min_train=10 if study else 2)
-
-
 def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("x"))
 
 
-def validation_ics(preds: DataFrame, criterion: str) -> DataFrame:
-    """(config_id, val_ic): pooled Spearman over all validation rows, or the mean of the
-    daily cross-sectional Spearman (days without a usable cross-section are skipped)."""
-    if criterion == "pooled":
-        return spearman(preds, ["config_id"], "score", "y", "val_ic").select("config_id", "val_ic")
-    daily = spearman(preds, ["config_id", "trade_date"], "score", "y", "ic")
-    return daily.groupBy("config_id").agg(F.avg("ic").alias("val_ic"))
+def validation_ics(preds: DataFrame) -> DataFrame:
+    """(config_id, val_ic): pooled Spearman over all validation rows."""
+    return spearman(preds, ["config_id"], "score", "y", "val_ic").select("config_id", "val_ic")
 
 
 def choose(ics: dict[int, float | None], n_configs: int) -> int | None:
@@ -160,17 +128,11 @@ def run_fold(design: FoldDesign, fold: FoldBounds, family: TreeFamily, out_path:
         train.unpersist()
         return FoldResult(fold.fold, "too_few_rows", None)
     val = _vectors(design.role_rows(fold, "val"))
-    models = [family.estimator(cfg).fit(train) for cfg in family.grid]
+    # each forest scores the validation rows once and is dropped before the next one is fitted
+    preds = [materialize(family.estimator(cfg).fit(train).transform(val).select(
+        F.lit(cid).alias("config_id"), F.col("prediction").alias("score"), "y")) for cid, cfg in enumerate(family.grid)]
     train.unpersist()
-    preds = None
-    for cid, model in enumerate(models):
-        p = model.transform(val).select(F.lit(cid).alias("config_id"), "trade_date",
-                                        F.col("prediction").alias("score"), "y")
-        preds = p if preds is None else preds.unionByName(p)
-    # stored once: every model scores the validation rows once, and the rank correlation reads
-    # the scores several times
-    preds = materialize(preds)
-    ics = {r["config_id"]: r["val_ic"] for r in validation_ics(preds, family.criterion).collect()}
+    ics = {r["config_id"]: r["val_ic"] for r in validation_ics(reduce(DataFrame.unionByName, preds)).collect()}
     best = choose(ics, len(family.grid))
     cfg = family.fallback if best is None else family.grid[best]
     log_rows = [(fold.fold, cid, family.name, ics.get(cid), cid == best, repr(c))

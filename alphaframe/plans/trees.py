@@ -3,6 +3,7 @@ feature importances."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -10,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..models import trees as tr
+from ..models.boosting import GRID, BoostingParams, boosted_walk_forward
 from ..models.design import FoldDesign, fold_design
 from ..operators import folds as fl
 from ..operators import signals as sg
 from ..session import scratch_path
 
 TOP_N = 12
+STUDY_FALLBACK = BoostingParams(max_depth=3, learning_rate=0.03, n_estimators=600, min_child_weight=5, l2=1.0)
+log = logging.getLogger(__name__)
 
 
 def forest_fit(spark: SparkSession, root: str, fold: int | None = None,
@@ -60,13 +64,10 @@ def forest_walk_forward(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.
 
 
 def boosting_tuned(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
-                   grid: list[dict] = tr.BOOSTING_GRID,
-                   parallelism: int = 4) -> DataFrame:
-    """Out-of-sample boosting scores: the grid tuned per fold on mean daily validation IC, the
-    winner refitted on train plus validation (the first grid entry when no IC exists)."""
-    design = fold_design(spark, root, spec)
-    return _run(spark, design, tr.boosting_family(grid), "boosting_tuned",
-                parallelism).predictions
+                   grid: list[BoostingParams] = GRID) -> DataFrame:
+    """Out-of-sample boosting scores: 32 settings tuned per fold on mean daily validation IC, the winner refitted on
+    train plus validation (the first setting when no IC exists)."""
+    return boosted_walk_forward(fold_design(spark, root, spec), grid).predictions
 
 
 @dataclass
@@ -79,15 +80,14 @@ class BoostingStudy:
 
 
 def boosting_study_run(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
-                       grid: list[dict] = tr.BOOSTING_GRID,
-                       window: int = 126, threshold: float = 0.05,
-                       parallelism: int = 4) -> BoostingStudy:
+                       grid: list[BoostingParams] = GRID,
+                       window: int = 126, threshold: float = 0.05) -> BoostingStudy:
     """Boosting-only study: tuning log, test predictions (one per asset-day, checked), daily IC
     (degenerate days NULL), its strict rolling mean, mean IC with a leakage flag, and mean
-    feature importances across folds."""
-    design = fold_design(spark, root, spec)
-    run = _run(spark, design, tr.boosting_family(grid, study=True),
-               "boosting_study", parallelism)
+    feature importances across folds. A fold needs 10 training rows; without a validation IC it takes
+    ``STUDY_FALLBACK``. A model that ``threshold`` flags is also logged as a warning."""
+    fallback = grid.index(STUDY_FALLBACK) if STUDY_FALLBACK in grid else 0
+    run = boosted_walk_forward(fold_design(spark, root, spec), grid, min_train=10, fallback=fallback)
     preds = run.predictions
     dupes = preds.groupBy("trade_date", "universe", "portfolio").count().where("count > 1")
     if dupes.limit(1).count():
@@ -98,20 +98,31 @@ def boosting_study_run(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.S
     daily = sg.rolling_ic(sg.daily_ic(scored), window, strict=True)
     means = (daily.groupBy("model").agg(F.avg("ic").alias("mean_ic"))
              .withColumn("suspicious", F.coalesce(F.abs("mean_ic") > threshold, F.lit(False))))
+    for row in means.where("suspicious").collect():
+        log.warning("The mean daily rank correlation of %s is %.3f: look for features that know the future",
+                    row["model"], row["mean_ic"])
     return BoostingStudy(preds, run.tuning_log, daily, means, tr.mean_importance(run.importances))
 
 
 def boosting_study(spark: SparkSession, root: str, **kw) -> DataFrame:
-    """The study's test predictions with each day's IC, rolling IC, mean IC and leakage flag."""
+    """The study's test predictions with the setting that made them, its validation IC, each day's IC, rolling IC,
+    mean IC and leakage flag."""
     st = boosting_study_run(spark, root, **kw)
     days = st.daily_ic.select("model", "trade_date", "ic", "ic_roll")
+    settings = st.tuning_log.select("fold", "config_id", "val_ic", "params")
     return (st.predictions.withColumn("model", F.lit("xgb"))
             .join(days, ["model", "trade_date"], "left")
             .join(F.broadcast(st.mean_ic), "model", "left")
-            .select("model", "fold", "universe", "trade_date", "portfolio", "config_id", "score", "target",
+            .join(F.broadcast(settings), ["fold", "config_id"], "left")
+            .select("model", "fold", "universe", "trade_date", "portfolio", "config_id", "params", "val_ic", "score", "target",
                     "ic", "ic_roll", "mean_ic", "suspicious"))
 
 
+def boosting_tuning_log(spark: SparkSession, root: str, **kw) -> DataFrame:
+    """The validation IC of every boosting setting in every fold, and the chosen one."""
+    return boosting_study_run(spark, root, **kw).tuning_log.select("fold", "config_id", "params", "val_ic", "chosen")
+
+
 def feature_importance(spark: SparkSession, root: str, **kw) -> DataFrame:
     """Mean boosting feature importance per feature across fitted folds, NaN ignored."""
     return boosting_study_run(spark, root, **kw).importances.select(

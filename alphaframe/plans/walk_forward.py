@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..models import network as nn
 from ..models import trees as tr
+from ..models.boosting import GRID, BoostingParams, boosted_walk_forward
 from ..models.design import fold_design
 from ..operators import folds as fl
 from ..operators.correlation import spearman
@@ -20,7 +21,7 @@ PRED_COLUMNS = ["model", "fold", "universe", "trade_date", "portfolio", "score",
 
 def walk_forward(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
                  include_boosting: bool = False, forest_grid: list[dict] = tr.FOREST_GRID,
-                 n_trees: int = tr.FOREST_TREES, boosting_grid: list[dict] = tr.BOOSTING_GRID,
+                 n_trees: int = tr.FOREST_TREES, boosting_grid: list[BoostingParams] = GRID,
                  params: nn.NetworkParams = nn.NetworkParams(),
                  parallelism: int = 4) -> DataFrame:
     """Long out-of-sample predictions ``(model, fold, universe, trade_date, portfolio, score,
@@ -35,8 +36,7 @@ def walk_forward(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSp
     parts = [ridge.select(PRED_COLUMNS), forest.withColumn("model", F.lit("rf")).select(PRED_COLUMNS),
              network.select(PRED_COLUMNS)]
     if include_boosting:
-        boost = tr.walk_forward(spark, design, tr.boosting_family(boosting_grid),
-                                scratch_path(spark, "walk_forward_xgb"), parallelism).predictions
+        boost = boosted_walk_forward(design, boosting_grid).predictions
         parts.append(boost.withColumn("model", F.lit("xgb")).select(PRED_COLUMNS))
     preds = parts[0]
     for p in parts[1:]:
