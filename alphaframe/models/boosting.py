@@ -21,16 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.correlation import spearman
-from ..session import materialize, scratch_path
+from ..session import materialize
 from .design import FoldDesign, expand_role
 from .packing import Packed, pack
-from .trees import IMPORTANCE_SCHEMA, LOG_SCHEMA, PRED_SCHEMA, TreeRun, choose
+from .store import SCORERS, FoldModel, ModelStore, complete, score_stored
+from .trees import IMPORTANCE_SCHEMA, LOG_SCHEMA, TreeRun, choose
 
 BINS = 64
 #: Rows of a fold whose quantiles give the edges of the bins.
 EDGE_ROWS = 20_000
 TASK_BYTES = 1 << 27
-#: Folds that are tuned at the same time; the driver holds their ensembles.
+#: Folds that are tuned and stored together; the driver holds their ensembles.
 FOLDS_TOGETHER = 16
 SHARDS = 8
 #: Trees after which shards that are too large for one task store what is left to explain.
@@ -388,46 +389,70 @@ def daily_validation_ics(scored: DataFrame) -> dict[tuple[int, int], float]:
             for row in daily.groupBy("fold", "config_id").agg(F.avg("ic").alias("ic")).collect()}
 
 
+def _stored_scores(arrays: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    model = Ensemble(float(arrays["base"]), *(arrays[name] for name in ("features", "thresholds", "values", "gains")))
+    return model.stages(((x - arrays["centre"]) / arrays["spread"]).astype("f4"), [len(model.values)])[:, 0]
+
+
+SCORERS["boosting"] = _stored_scores
+
+
+def tune_folds(design: FoldDesign, packed: Packed, folds: list[int], grid: list[BoostingParams], min_train: int,
+               fallback: int, task_bytes: int) -> list[FoldModel]:
+    """For each fold the winner of the grid, refitted on train plus validation rows, with its tuning log."""
+    fits = settings_by_fit(grid)
+    known = [f.fold for f in design.folds if f.fold in folds and packed.moments(packed.window(f, "train"))[0] >= min_train]
+    units = {fold * len(fits) + i: (fold, params) for fold in known for i, (params, _) in enumerate(fits)}
+    staged: dict[int, list] = {}
+    for unit, model in fit_folds(design, packed, units, "train", task_bytes).items():
+        fold, i = divmod(unit, len(fits))
+        staged.setdefault(fold, []).append((i * len(grid), model, [trees for trees, _ in fits[i][1]]))
+    # stages are numbered by fit and position; ``places`` turns the numbers into settings
+    places = {i * len(grid) + j: place for i, (_, stages) in enumerate(fits) for j, (_, place) in enumerate(stages)}
+    scored = materialize(score_stages(expand_role(design, "val", known).select("fold", "trade_date", "x", "y"), packed,
+                                      staged, ["fold", "trade_date", "y"]))
+    ics = {(fold, places[number]): ic for (fold, number), ic in daily_validation_ics(scored).items()}
+    best = {fold: choose({place: ics.get((fold, place)) for place in range(len(grid))}, len(grid)) for fold in known}
+    chosen = {fold: fallback if place is None else place for fold, place in best.items()}
+    final = fit_folds(design, packed, {fold: (fold, grid[place]) for fold, place in chosen.items()}, "refit", task_bytes)
+    out = []
+    for fold in folds:
+        if fold not in final:
+            out.append(FoldModel(fold, "boosting", notes={"status": "too_few_rows"}))
+            continue
+        model = final[fold]
+        out.append(FoldModel(fold, "boosting", {
+            "base": np.array(model.base), "features": model.features, "thresholds": model.thresholds, "values": model.values,
+            "gains": model.gains, "centre": packed.centre, "spread": packed.spread}, {
+            "status": "fallback" if best[fold] is None else "fitted", "config_id": best[fold],
+            "val_ics": [ics.get((fold, place)) for place in range(len(grid))], "importances": model.importances().tolist()}))
+    return out
+
+
 def boosted_walk_forward(design: FoldDesign, grid: list[BoostingParams], min_train: int = 2, fallback: int = 0,
-                         task_bytes: int = TASK_BYTES) -> TreeRun:
+                         store: str | None = None, task_bytes: int = TASK_BYTES) -> TreeRun:
     """Tunes every fold on its mean daily validation IC, refits the winner on train plus validation rows, and scores
     the test rows.
 
     ``fallback`` is the place in the grid that stands in where no validation IC exists. Folds with fewer than
-    ``min_train`` training rows get NULL scores.
+    ``min_train`` training rows get NULL scores. The models are kept in the folder ``store`` (a new one by default); a
+    run that finds models of the same settings there fits only the folds that are missing.
     """
-    spark, packed, fits = design.rows.sparkSession, pack(design, SHARDS), settings_by_fit(grid)
-    key, log_rows, importances, status, parts = ["universe", "trade_date", "portfolio"], [], [], {}, []
-    for start in range(0, len(design.folds), FOLDS_TOGETHER):
-        folds = [f.fold for f in design.folds[start:start + FOLDS_TOGETHER]]
-        known = [f.fold for f in design.folds if f.fold in folds and packed.moments(packed.window(f, "train"))[0] >= min_train]
-        units = {fold * len(fits) + i: (fold, params) for fold in known for i, (params, _) in enumerate(fits)}
-        tuned = fit_folds(design, packed, units, "train", task_bytes)
-        staged: dict[int, list] = {}
-        for unit, model in tuned.items():
-            stages = fits[unit % len(fits)][1]
-            # each stage is numbered by its fit and position; ``places`` gives back its setting
-            staged.setdefault(unit // len(fits), []).append((unit % len(fits) * len(grid), model, [trees for trees, _ in stages]))
-        places = {i * len(grid) + j: place for i, (_, stages) in enumerate(fits) for j, (_, place) in enumerate(stages)}
-        scored = materialize(score_stages(expand_role(design, "val", known).select("fold", "trade_date", "x", "y"), packed,
-                                          staged, ["fold", "trade_date", "y"]))
-        ics = {(fold, places[number]): ic for (fold, number), ic in daily_validation_ics(scored).items()}
-        best = {fold: choose({place: ics.get((fold, place)) for place in range(len(grid))}, len(grid)) for fold in known}
-        chosen = {fold: fallback if place is None else place for fold, place in best.items()}
-        final = fit_folds(design, packed, {fold: (fold, grid[place]) for fold, place in chosen.items()}, "refit", task_bytes)
-        test = score_stages(expand_role(design, "test", known).select("fold", *key, "x", "y"), packed,
-                            {fold: [(chosen[fold], model, [grid[chosen[fold]].n_estimators])] for fold, model in final.items()},
-                            ["fold", *key, "y"])
-        rest = expand_role(design, "test", [fold for fold in folds if fold not in known]).select(
-            "fold", *key, "y", F.lit(None).cast("int").alias("config_id"), F.lit(None).cast("double").alias("score"))
-        path = scratch_path(spark, "boosted_scores")
-        test.unionByName(rest).withColumnRenamed("y", "target").write.parquet(path)
-        parts.append(path)
-        for fold in folds:
-            status[fold] = "too_few_rows" if fold not in known else "fallback" if best[fold] is None else "fitted"
-        log_rows += [(fold, place, "xgb", ics.get((fold, place)), place == best[fold], repr(params))
-                     for fold in known for place, params in enumerate(grid)]
-        importances += [(fold, "xgb", name, float(share)) for fold, model in final.items()
-                        for name, share in zip(design.features, model.importances())]
-    scores = spark.read.schema(PRED_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], PRED_SCHEMA)
-    return TreeRun(scores, spark.createDataFrame(log_rows, LOG_SCHEMA), spark.createDataFrame(importances, IMPORTANCE_SCHEMA), status)
+    spark, packed, key = design.rows.sparkSession, [], ["universe", "trade_date", "portfolio"]
+
+    def fit(folds: list[int]) -> list[FoldModel]:
+        packed[:] = packed or [pack(design, SHARDS)]
+        return tune_folds(design, packed[0], folds, grid, min_train, fallback, task_bytes)
+
+    settings = ("boosting", design.spec, grid, min_train, fallback, design.features, design.first_date)
+    models = complete(ModelStore(spark, store, settings), [f.fold for f in design.folds], fit, FOLDS_TOGETHER)
+    notes = {fold: model.notes for fold, model in models.items()}
+    fitted = {fold: note for fold, note in notes.items() if "val_ics" in note}
+    config = spark.createDataFrame([(fold, note.get("config_id")) for fold, note in notes.items()], "fold int, config_id int")
+    scores = (score_stored(expand_role(design, "test"), models, ["fold", *key, "y"]).join(F.broadcast(config), "fold", "left")
+              .select("fold", *key, "config_id", "score", F.col("y").alias("target")))
+    log_rows = [(fold, place, "xgb", ic, place == note["config_id"], repr(params))
+                for fold, note in fitted.items() for place, (ic, params) in enumerate(zip(note["val_ics"], grid))]
+    shares = [(fold, "xgb", name, share) for fold, note in fitted.items() for name, share in zip(design.features, note["importances"])]
+    return TreeRun(scores, spark.createDataFrame(log_rows, LOG_SCHEMA), spark.createDataFrame(shares, IMPORTANCE_SCHEMA),
+                   {fold: note["status"] for fold, note in notes.items()})

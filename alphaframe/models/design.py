@@ -10,6 +10,7 @@ the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,12 @@ from ..operators import folds as fl
 from ..operators.features import FEATURES, forward_target
 from ..plans import inputs
 from ..session import materialize
+from ..sources.roles import infer_roles, resolve_target
+from ..sources.tables import read_table
 from .linear import design_rows
 
+DEFAULT_TARGET = "excess_return_t+21"
+
 
 @dataclass(frozen=True)
 class FoldBounds:
@@ -40,6 +45,7 @@ class FoldDesign:
     folds: list[FoldBounds]
     features: list[str]
     spec: fl.SplitSpec = fl.SplitSpec()
+    first_date: date | None = None
 
     def role_rows(self, fold: FoldBounds, role: str, known_target: bool = True) -> DataFrame:
         """The fold's rows of one role (``refit`` is train plus validation); training and
@@ -68,20 +74,33 @@ def fold_bounds(n_dates: int, spec: fl.SplitSpec) -> list[FoldBounds]:
 def design_from_panel(panel: DataFrame, target: DataFrame, spec: fl.SplitSpec,
                       features: list[str] = FEATURES) -> FoldDesign:
     """Design rows of a feature panel and a target table, stored once, with the fold bounds."""
-    rows = design_rows(panel, target, features)
+    return _stored_design(design_rows(panel, target, features), spec, features)
+
+
+def _stored_design(rows: DataFrame, spec: fl.SplitSpec, features: list[str]) -> FoldDesign:
     cal = fl.ordinal_calendar(rows.select("trade_date"))
     rows = materialize(rows.join(cal, "trade_date").select(
         "universe", "trade_date", "portfolio", "t", "x", "y"))
-    n_dates = rows.agg(F.max("t")).first()[0]
-    n_dates = 0 if n_dates is None else int(n_dates) + 1
-    return FoldDesign(rows, fold_bounds(n_dates, spec), list(features), spec)
+    last, first_date = rows.agg(F.max("t"), F.min("trade_date")).first()
+    return FoldDesign(rows, fold_bounds(0 if last is None else int(last) + 1, spec), list(features), spec, first_date)
+
+
+def finished_panel_design(panel: DataFrame, spec: fl.SplitSpec, target: str = DEFAULT_TARGET) -> FoldDesign:
+    """The design of a finished feature panel. Features are all columns but keys, returns and targets; a target that
+    the panel lacks is computed from its own returns."""
+    rows = resolve_target(panel, target)
+    roles = infer_roles(rows, target)
+    x = F.array(*[F.col(f"`{name}`").cast("double") for name in roles.features])
+    return _stored_design(rows.select(*roles.keys, x.alias("x"), F.col(f"`{target}`").cast("double").alias("y")), spec, roles.features)
 
 
-def fold_design(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec()) -> FoldDesign:
-    """The walk-forward design of the data folder ``root``: feature panel and 21-day target."""
-    panel = inputs.panel(spark, root)
+def fold_design(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(), panel: str | None = None) -> FoldDesign:
+    """The walk-forward design of the data folder ``root``: the feature panel built from its raw deliveries and the
+    21-day target, or the finished panel stored there as the table ``panel``."""
+    if panel is not None:
+        return finished_panel_design(read_table(spark, root, panel), spec)
     target = forward_target(inputs.returns(spark, root), inputs.factors(spark, root))
-    return design_from_panel(panel, target, spec)
+    return design_from_panel(inputs.panel(spark, root), target, spec)
 
 
 def expand_role(design: FoldDesign, role: str, folds: list[int] | None = None) -> DataFrame:

@@ -25,8 +25,9 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 
 from ..functions.columns import finite_or_null
 from ..operators.folds import SplitSpec
-from ..session import ship_package
 from ..operators.features import FEATURES
+from ..session import ship_package
+from .store import SCORERS
 
 RIDGE_ALPHAS = [1e-4, 1e-3, 1e-2, 0.1, 1.0]
 MERGED_AT_ONCE = 64
@@ -65,7 +66,12 @@ def _merge_factors(width: int):
 
 
 def block_factors(rows: DataFrame, calendar: DataFrame, shift: list[float], block: int, p: int) -> DataFrame:
-    """``(block, factor)``: the factor of the rows (1, x - shift, y) with a known target, per block of days.
+    """``(block, factor)``: the factor of the rows (1, x - shift, y) with a known target, per block of days."""
+    return group_factors(rows.join(calendar, "trade_date").withColumn("block", (F.col("t") / block).cast("int")), shift, p)
+
+
+def group_factors(rows: DataFrame, shift: list[float], p: int) -> DataFrame:
+    """``(block, factor)``: the factor of the rows (1, x - shift, y) with a known target, for each value of ``block``.
 
     Each partition reduces its rows to one factor per block before the shuffle; these merge in two steps, so
     that no task receives a factor from every partition.
@@ -89,8 +95,7 @@ def block_factors(rows: DataFrame, calendar: DataFrame, shift: list[float], bloc
 
     ship_package(rows.sparkSession)
     schema = "block int, factor array<double>"
-    fit = rows.where(finite_or_null("y").isNotNull()).join(calendar, "trade_date").select(
-        (F.col("t") / block).cast("int").alias("block"), "x", "y")
+    fit = rows.where(finite_or_null("y").isNotNull()).select("block", "x", "y")
     some = fit.mapInArrow(factors, schema).withColumn("some", F.spark_partition_id() % MERGED_AT_ONCE)
     return (some.groupBy("block", "some").applyInArrow(_merge_factors(width), schema)
             .groupBy("block").applyInArrow(_merge_factors(width), schema))
@@ -165,13 +170,13 @@ def _row_count(factor: np.ndarray) -> int:
 
 
 def ridge_coefficients(fm: DataFrame, shift: list[float], alphas: list[float], p: int,
-                       standardize: bool, stages: tuple[str, ...] = ("tune", "refit")) -> DataFrame:
+                       standardize: bool, stages: tuple[str, ...] = ("tune", "refit"), min_rows: int = 2) -> DataFrame:
     """Per fold and penalty, the intercept-and-slope rows ``c0 + x . w`` for each stage.
 
     ``tune`` fits train rows; ``refit`` fits train plus validation rows (train alone when the
     validation window has under 2 rows with a target). With ``standardize`` the penalty applies
     to z-scored features (train mean and population std, a zero std counting as 1). Folds with
-    under 2 fitting rows get no coefficient row.
+    under ``min_rows`` fitting rows get no coefficient row.
     """
     alphas = [float(a) for a in alphas]
     shift_vec = np.asarray(shift, dtype=float)
@@ -182,7 +187,7 @@ def ridge_coefficients(fm: DataFrame, shift: list[float], alphas: list[float], p
         for stage in stages:
             use_val = stage == "refit" and _row_count(_role_factor(pdf, ("val",), p)) >= 2
             factor = _role_factor(pdf, ("train", "val") if use_val else ("train",), p)
-            if _row_count(factor) < 2:
+            if _row_count(factor) < min_rows:
                 continue
             n, mx, my, r_x, r_y = centred_system(factor)
             std = spread(n, mx, r_x)
@@ -229,3 +234,10 @@ def score(rows: DataFrame, coefs: DataFrame) -> DataFrame:
     """c0 + x . w for each row against its fold's coefficient rows."""
     dot = F.aggregate(F.zip_with("x", "w", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     return rows.join(F.broadcast(coefs), "fold").withColumn("score", F.col("c0") + dot)
+
+
+def _stored_scores(arrays: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    return arrays["c0"] + x @ arrays["w"]
+
+
+SCORERS["ridge"] = _stored_scores

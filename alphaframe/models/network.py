@@ -18,15 +18,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ..session import materialize, ship_package
+from ..session import materialize
 from .design import FoldDesign
 from .packing import Packed, pack
+from .store import SCORERS, FoldModel
 
 #: Packed rows of a fold that one task trains on its own.
 TASK_BYTES = 1 << 27
@@ -347,34 +346,20 @@ def train_units(design: FoldDesign, units: list[Unit], params: NetworkParams, sc
     return result
 
 
-def _scaled(pdf: pd.DataFrame, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """Scaled inputs in single precision, the network's working type."""
-    x = np.stack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, len(mean)))
-    return ((x - mean) / scale).astype(np.float32)
+def _stored_scores(arrays: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    return predict(arrays["weights"], arrays["sizes"].tolist(), ((x - arrays["mean"]) / arrays["scale"]).astype("f4"))
 
 
-def score_rows(rows: DataFrame, weights: dict[int, np.ndarray], sizes: dict[int, list[int]],
-               scaling: dict[int, tuple[np.ndarray, np.ndarray]], keep: list[str]) -> DataFrame:
-    """Score rows ``(unit, x, ...)`` with each unit's final weights in Arrow batches (dropout
-    off); rows of units without weights get a NULL score. The weights travel as one broadcast
-    variable, not inside the function."""
-    out_schema = StructType([f for f in rows.schema.fields if f.name in keep]
-                            + [StructField("score", DoubleType())])
+SCORERS["network"] = _stored_scores
 
-    shared = rows.sparkSession.sparkContext.broadcast(dict(weights))
 
-    def run(batches):
-        weights = shared.value
-        for pdf in batches:
-            scores = np.full(len(pdf), np.nan)
-            for u, idx in pdf.groupby("unit").indices.items():
-                if u in weights:
-                    sub = pdf.iloc[idx]
-                    mean, scale = scaling[u]
-                    scores[idx] = predict(weights[u], sizes[u], _scaled(sub, mean, scale))
-            out = pdf[keep].copy()
-            out["score"] = pd.Series(scores).where(~np.isnan(scores), None).astype(object).to_numpy()
-            yield out
-
-    ship_package(rows.sparkSession)
-    return rows.mapInPandas(run, out_schema)
+def stored_models(result: TrainResult, units: list[Unit]) -> dict[int, FoldModel]:
+    """Each unit's model as a table row; without arrays for those that were not trained."""
+    out = {}
+    for unit in units:
+        arrays, notes = {}, {"best_epoch": result.best_epoch.get(unit.unit)}
+        if unit.unit in result.weights:
+            mean, scale = result.scaling[unit.unit]
+            arrays = {"weights": result.weights[unit.unit], "sizes": np.array(result.sizes[unit.unit]), "mean": mean, "scale": scale}
+        out[unit.unit] = FoldModel(unit.fold, "network", arrays, notes)
+    return out

@@ -17,9 +17,9 @@ size.
 from __future__ import annotations
 
 import itertools
-import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -33,8 +33,7 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, S
 from ..operators.correlation import spearman
 from ..session import materialize
 from .design import FoldBounds, FoldDesign
-
-log = logging.getLogger(__name__)
+from .store import FoldModel, ModelStore, complete
 
 SEED = 42
 # Histogram memory per fit: more nodes of a level are split in one pass over the rows.
@@ -67,13 +66,15 @@ class TreeFamily:
     fallback: dict
     make: callable
     min_train: int = 2
+    settings: tuple = ()     # what ``make`` depends on besides the grid
 
     def estimator(self, cfg: dict):
         return self.make(cfg)
 
 
 def forest_family(grid: list[dict] = FOREST_GRID, n_trees: int = FOREST_TREES) -> TreeFamily:
-    return TreeFamily("rf", grid, FOREST_DEFAULT, lambda c: forest_estimator(c, n_trees))
+    return TreeFamily("rf", grid, FOREST_DEFAULT, lambda c: forest_estimator(c, n_trees),
+                      settings=(n_trees, SEED))
 
 
 def _vectors(df: DataFrame) -> DataFrame:
@@ -97,22 +98,8 @@ def choose(ics: dict[int, float | None], n_configs: int) -> int | None:
     return best
 
 
-@dataclass
-class FoldResult:
-    fold: int
-    status: str
-    chosen: dict | None
-    log_rows: list[tuple] = field(default_factory=list)
-    importances: list[tuple] = field(default_factory=list)
-
-
-def fold_path(out_path: str, fold: int) -> str:
-    """Each fold writes its own partition folder, so concurrent folds never share a commit."""
-    return f"{out_path}/fold={fold}"
-
-
-def run_fold(design: FoldDesign, fold: FoldBounds, family: TreeFamily, out_path: str) -> FoldResult:
-    """Tune, refit and score one fold; its test scores are written below ``out_path``."""
+def run_fold(design: FoldDesign, fold: FoldBounds, family: TreeFamily, out_path: str) -> FoldModel:
+    """Tune, refit and score one fold. Its test scores go to the new folder ``out_path``, which the returned notes name."""
     # the fold's training rows feed every fit of the grid: spread them over all cores once and
     # keep them in memory for the fold
     cores = design.rows.sparkSession.sparkContext.defaultParallelism
@@ -120,13 +107,13 @@ def run_fold(design: FoldDesign, fold: FoldBounds, family: TreeFamily, out_path:
              .persist(StorageLevel.MEMORY_AND_DISK))
     n_train = train.count()
     test = _vectors(design.role_rows(fold, "test"))
+    keys = [F.lit(fold.fold).alias("fold"), "universe", "trade_date", "portfolio"]
     if n_train < family.min_train:
-        (test.select("universe", "trade_date", "portfolio",
-                     F.lit(None).cast("int").alias("config_id"), F.lit(None).cast("double").alias("score"),
+        (test.select(*keys, F.lit(None).cast("int").alias("config_id"), F.lit(None).cast("double").alias("score"),
                      F.col("y").alias("target"))
-         .write.mode("overwrite").parquet(fold_path(out_path, fold.fold)))
+         .write.parquet(out_path))
         train.unpersist()
-        return FoldResult(fold.fold, "too_few_rows", None)
+        return FoldModel(fold.fold, family.name, notes={"status": "too_few_rows", "scores": out_path})
     val = _vectors(design.role_rows(fold, "val"))
     # each forest scores the validation rows once and is dropped before the next one is fitted
     preds = [materialize(family.estimator(cfg).fit(train).transform(val).select(
@@ -135,17 +122,14 @@ def run_fold(design: FoldDesign, fold: FoldBounds, family: TreeFamily, out_path:
     ics = {r["config_id"]: r["val_ic"] for r in validation_ics(reduce(DataFrame.unionByName, preds)).collect()}
     best = choose(ics, len(family.grid))
     cfg = family.fallback if best is None else family.grid[best]
-    log_rows = [(fold.fold, cid, family.name, ics.get(cid), cid == best, repr(c))
-                for cid, c in enumerate(family.grid)]
     refit = family.estimator(cfg).fit(_vectors(design.role_rows(fold, "refit")))
-    imp = refit.featureImportances.toArray()
-    importances = [(fold.fold, family.name, name, float(v)) for name, v in zip(design.features, imp)]
     scored = refit.transform(test).select(
-        "universe", "trade_date", "portfolio",
-        F.lit(best).cast("int").alias("config_id"), F.col("prediction").alias("score"),
-        F.col("y").alias("target"))
-    scored.write.mode("overwrite").parquet(fold_path(out_path, fold.fold))
-    return FoldResult(fold.fold, "fitted" if best is not None else "fallback", cfg, log_rows, importances)
+        *keys, F.lit(best).cast("int").alias("config_id"), F.col("prediction").alias("score"), F.col("y").alias("target"))
+    scored.write.parquet(out_path)
+    return FoldModel(fold.fold, family.name, notes={
+        "status": "fitted" if best is not None else "fallback", "scores": out_path, "config_id": best,
+        "val_ics": [ics.get(cid) for cid in range(len(family.grid))],
+        "importances": refit.featureImportances.toArray().tolist()})
 
 
 PRED_SCHEMA = StructType([
@@ -176,18 +160,29 @@ class TreeRun:
 
 def walk_forward(spark: SparkSession, design: FoldDesign, family: TreeFamily, out_path: str,
                  parallelism: int = 4) -> TreeRun:
-    """Run every fold of ``design`` (``parallelism`` folds at a time) and read the run back."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda f: run_fold(design, f, family, out_path), design.folds))
-    if results:
-        preds = spark.read.schema(PRED_SCHEMA).parquet(out_path).select(*PRED_SCHEMA.fieldNames())
-    else:
-        preds = spark.createDataFrame([], PRED_SCHEMA)
-    logs = [r for res in results for r in res.log_rows]
-    imps = [r for res in results for r in res.importances]
+    """Run every fold of ``design`` (``parallelism`` folds at a time) and read the run back.
+
+    Scores and results lie below ``out_path``. A run that finds folds of the same settings there, left by one that
+    stopped, goes on with the others.
+    """
+    store = ModelStore(spark, f"{out_path}/folds", (family.name, family.grid, family.settings, design.spec, design.features,
+                                                    design.first_date))
+
+    def fit(folds: list[int]) -> list[FoldModel]:
+        bounds = [f for f in design.folds if f.fold in folds]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(lambda f: run_fold(design, f, family, f"{out_path}/scores/{uuid.uuid4().hex}"), bounds))
+
+    notes = {fold: model.notes for fold, model in complete(store, [f.fold for f in design.folds], fit, max(1, parallelism)).items()}
+    preds = (spark.read.schema(PRED_SCHEMA).parquet(*[note["scores"] for note in notes.values()]) if notes
+             else spark.createDataFrame([], PRED_SCHEMA))
+    fitted = {fold: note for fold, note in notes.items() if "val_ics" in note}
+    logs = [(fold, cid, family.name, ic, cid == note["config_id"], repr(cfg))
+            for fold, note in fitted.items() for cid, (ic, cfg) in enumerate(zip(note["val_ics"], family.grid))]
+    imps = [(fold, family.name, name, share) for fold, note in fitted.items() for name, share in zip(design.features, note["importances"])]
     return TreeRun(preds, spark.createDataFrame(logs, LOG_SCHEMA),
                    spark.createDataFrame(imps, IMPORTANCE_SCHEMA),
-                   {r.fold: r.status for r in results})
+                   {fold: note["status"] for fold, note in notes.items()})
 
 
 def mean_importance(importances: DataFrame) -> DataFrame:

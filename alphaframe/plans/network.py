@@ -10,12 +10,16 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 
 from ..models import network as nn
 from ..models.design import FoldDesign, expand_role, fold_design
+from ..models.packing import pack
+from ..models.store import FoldModel, ModelStore, complete, score_stored
 from ..operators import folds as fl
 from ..operators import signals as sg
 from ..operators.correlation import spearman
 
 # Architectures of the capacity sweep: small (32, 16), medium (64, 32), large (128, 64, 32).
 ARCHITECTURES = {"small": (32, 16), "medium": (64, 32), "large": (128, 64, 32)}
+#: Folds that are stored together; a run that stops loses at most these.
+FOLDS_TOGETHER = 64
 
 HISTORY_SCHEMA = StructType([
     StructField("fold", IntegerType()), StructField("architecture", StringType()),
@@ -63,11 +67,11 @@ def _one_fold(design: FoldDesign, fold: int | None) -> list[int]:
 
 def mlp_fit(spark: SparkSession, root: str, fold: int | None = None,
             spec: fl.SplitSpec = fl.SplitSpec(),
-            params: nn.NetworkParams = nn.NetworkParams(weight_decay=1e-4)) -> DataFrame:
+            params: nn.NetworkParams = nn.NetworkParams(weight_decay=1e-4), panel: str | None = None) -> DataFrame:
     """Train one 64-32 ReLU network on one fold (the first unless ``fold`` is given) by
     mini-batch SGD with weight decay, inputs scaled on train, stopping early on validation MSE.
     One row per epoch with its train and validation loss; ``best`` marks the restored epoch."""
-    design = fold_design(spark, root, spec)
+    design = fold_design(spark, root, spec, panel)
     units = _units(_one_fold(design, fold), {"medium": params.hidden})
     return _history(spark, units, nn.train_units(design, units, params), len(design.features))
 
@@ -75,39 +79,51 @@ def mlp_fit(spark: SparkSession, root: str, fold: int | None = None,
 def network_scores(design: FoldDesign, units: list[nn.Unit], params: nn.NetworkParams,
                    scale: bool) -> DataFrame:
     """Out-of-sample scores of every unit's test rows; untrained units score NULL."""
-    result = nn.train_units(design, units, params, scale)
-    keep = ["unit", "fold", "universe", "trade_date", "portfolio", "y"]
-    scored = nn.score_rows(_unit_rows(design, units, "test"), result.weights, result.sizes, result.scaling, keep)
-    return scored.withColumnRenamed("y", "target")
+    models = nn.stored_models(nn.train_units(design, units, params, scale), units)
+    rows = _unit_rows(design, units, "test").withColumnsRenamed({"fold": "of_fold", "unit": "fold"})
+    keep = ["fold", "of_fold", "universe", "trade_date", "portfolio", "y"]
+    return score_stored(rows, models, keep).withColumnsRenamed({"fold": "unit", "of_fold": "fold", "y": "target"})
 
 
 def mlp_walk_forward(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
-                     params: nn.NetworkParams = nn.NetworkParams()) -> DataFrame:
+                     params: nn.NetworkParams = nn.NetworkParams(), panel: str | None = None,
+                     store: str | None = None) -> DataFrame:
     """Network walk-forward: per fold, scale on train, train a 64-32 ReLU network with early
-    stopping on validation loss (no refit), and score the fold's test rows."""
-    design = fold_design(spark, root, spec)
-    units = _units([f.fold for f in design.folds], {"medium": params.hidden})
-    return network_scores(design, units, params, scale=True).select(
-        "fold", "universe", "trade_date", "portfolio", "score", "target")
+    stopping on validation loss (no refit), and score the fold's test rows.
+
+    The models are kept in the folder ``store`` (a new one by default). A run that finds models of the same
+    settings there trains only the folds that are missing.
+    """
+    design, packed = fold_design(spark, root, spec, panel), []
+
+    def fit(folds: list[int]) -> list[FoldModel]:
+        packed[:] = packed or [pack(design, params.shards)]
+        units = _units(folds, {"medium": params.hidden})
+        return list(nn.stored_models(nn.train_units(design, units, params, packed=packed[0]), units).values())
+
+    settings = ("network", spec, params, design.features, design.first_date)
+    models = complete(ModelStore(spark, store, settings), [f.fold for f in design.folds], fit, FOLDS_TOGETHER)
+    return score_stored(expand_role(design, "test"), models, ["fold", "universe", "trade_date", "portfolio", "y"]).select(
+        "fold", "universe", "trade_date", "portfolio", "score", F.col("y").alias("target"))
 
 
 def capacity_sweep(spark: SparkSession, root: str, fold: int | None = None,
                    spec: fl.SplitSpec = fl.SplitSpec(),
                    params: nn.NetworkParams = nn.NetworkParams(),
-                   architectures: dict = ARCHITECTURES) -> DataFrame:
+                   architectures: dict = ARCHITECTURES, panel: str | None = None) -> DataFrame:
     """Train the small, medium and large networks on one fold (unscaled inputs) and return each
     one's per-epoch training history."""
-    design = fold_design(spark, root, spec)
+    design = fold_design(spark, root, spec, panel)
     units = _units(_one_fold(design, fold), architectures)
     return _history(spark, units, nn.train_units(design, units, params, scale=False), len(design.features))
 
 
 def capacity_report(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
                     params: nn.NetworkParams = nn.NetworkParams(),
-                    architectures: dict = ARCHITECTURES) -> DataFrame:
+                    architectures: dict = ARCHITECTURES, panel: str | None = None) -> DataFrame:
     """Per architecture across all folds: parameter count, mean of the pooled fold ICs, their
     Newey-West t-statistic (folds in order) and the pooled out-of-sample R-squared."""
-    design = fold_design(spark, root, spec)
+    design = fold_design(spark, root, spec, panel)
     units = _units([f.fold for f in design.folds], architectures)
     scored = network_scores(design, units, params, scale=False)
     names = list(architectures)

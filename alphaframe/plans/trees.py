@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..models import trees as tr
 from ..models.boosting import GRID, BoostingParams, boosted_walk_forward
-from ..models.design import FoldDesign, fold_design
+from ..models.design import fold_design
 from ..operators import folds as fl
 from ..operators import signals as sg
 from ..session import scratch_path
@@ -23,14 +23,15 @@ log = logging.getLogger(__name__)
 
 
 def forest_fit(spark: SparkSession, root: str, fold: int | None = None,
-               spec: fl.SplitSpec = fl.SplitSpec(), n_trees: int = tr.FOREST_TREES) -> DataFrame:
+               spec: fl.SplitSpec = fl.SplitSpec(), n_trees: int = tr.FOREST_TREES,
+               panel: str | None = None) -> DataFrame:
     """Fit the default forest (100 trees, minimum split 20, square-root feature sampling) on one
     fold's training rows (the first fold unless ``fold`` is given).
 
     One row per feature: the fitted forest's importance, with the fold, its training-row count
     and the forest's tree and node counts.
     """
-    design = fold_design(spark, root, spec)
+    design = fold_design(spark, root, spec, panel)
     chosen = [f for f in design.folds if fold is None or f.fold == fold][:1]
     schema = ("fold INT, feature STRING, importance DOUBLE, n_train BIGINT, "
               "num_trees INT, total_nodes BIGINT")
@@ -48,26 +49,21 @@ def forest_fit(spark: SparkSession, root: str, fold: int | None = None,
     return spark.createDataFrame(rows, schema)
 
 
-def _run(spark: SparkSession, design: FoldDesign, family: tr.TreeFamily, name: str,
-         parallelism: int) -> tr.TreeRun:
-    return tr.walk_forward(spark, design, family, scratch_path(spark, name), parallelism)
-
-
 def forest_walk_forward(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
                         grid: list[dict] = tr.FOREST_GRID, n_trees: int = tr.FOREST_TREES,
-                        parallelism: int = 4) -> DataFrame:
+                        parallelism: int = 4, panel: str | None = None, store: str | None = None) -> DataFrame:
     """Out-of-sample forest scores of every fold's test rows: 12 settings tuned on pooled
-    validation IC, the winner refitted on train plus validation."""
-    design = fold_design(spark, root, spec)
-    return _run(spark, design, tr.forest_family(grid, n_trees), "forest_walk_forward",
-                parallelism).predictions
+    validation IC, the winner refitted on train plus validation. A run that stopped goes on in its folder ``store``."""
+    design = fold_design(spark, root, spec, panel)
+    return tr.walk_forward(spark, design, tr.forest_family(grid, n_trees), store or scratch_path(spark, "forest_walk_forward"),
+                           parallelism).predictions
 
 
 def boosting_tuned(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
-                   grid: list[BoostingParams] = GRID) -> DataFrame:
+                   grid: list[BoostingParams] = GRID, panel: str | None = None, store: str | None = None) -> DataFrame:
     """Out-of-sample boosting scores: 32 settings tuned per fold on mean daily validation IC, the winner refitted on
     train plus validation (the first setting when no IC exists)."""
-    return boosted_walk_forward(fold_design(spark, root, spec), grid).predictions
+    return boosted_walk_forward(fold_design(spark, root, spec, panel), grid, store=store).predictions
 
 
 @dataclass
@@ -81,13 +77,14 @@ class BoostingStudy:
 
 def boosting_study_run(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
                        grid: list[BoostingParams] = GRID,
-                       window: int = 126, threshold: float = 0.05) -> BoostingStudy:
+                       window: int = 126, threshold: float = 0.05, panel: str | None = None,
+                       store: str | None = None) -> BoostingStudy:
     """Boosting-only study: tuning log, test predictions (one per asset-day, checked), daily IC
     (degenerate days NULL), its strict rolling mean, mean IC with a leakage flag, and mean
     feature importances across folds. A fold needs 10 training rows; without a validation IC it takes
     ``STUDY_FALLBACK``. A model that ``threshold`` flags is also logged as a warning."""
     fallback = grid.index(STUDY_FALLBACK) if STUDY_FALLBACK in grid else 0
-    run = boosted_walk_forward(fold_design(spark, root, spec), grid, min_train=10, fallback=fallback)
+    run = boosted_walk_forward(fold_design(spark, root, spec, panel), grid, min_train=10, fallback=fallback, store=store)
     preds = run.predictions
     dupes = preds.groupBy("trade_date", "universe", "portfolio").count().where("count > 1")
     if dupes.limit(1).count():

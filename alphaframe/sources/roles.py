@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ..operators.features import forward_target
+from ..operators.windows import forward_compound_excess
+from .schemas import ASSET_KEY
 
 KEY_COLUMNS = ["universe", "trade_date", "portfolio"]
 # Columns never used as features besides keys and targets: the realised return, the delivery
@@ -61,15 +63,18 @@ def infer_roles(df: DataFrame, target: str | None = None) -> Roles:
 
 def resolve_target(panel: DataFrame, name: str, clean: DataFrame | None = None,
                    factors: DataFrame | None = None) -> DataFrame:
-    """The panel with column ``name``: kept when stored, else computed when the name asks for an
-    N-row forward excess return (from the clean returns and factors), else ``KeyError``."""
+    """The panel with column ``name``: kept when stored, else computed when the name asks for an N-row forward
+    excess return, from the clean returns and factors or else the panel's own ``ret`` and ``rf``; ``KeyError`` if
+    neither is there."""
     if name in panel.columns:
         return panel
     m = FORWARD_TARGET.match(name)
     if m is None:
         raise KeyError(f"target {name!r} is neither a column nor excess_return_t+N")
-    if clean is None or factors is None:
-        raise KeyError(f"target {name!r} must be computed: pass the clean returns and factors")
     horizon = int(m.group(1))
+    if clean is None or factors is None:
+        if not {"ret", "rf"} <= set(panel.columns):
+            raise KeyError(f"target {name!r} must be computed: pass the clean returns and factors")
+        return forward_compound_excess(panel, ASSET_KEY, "trade_date", "ret", "rf", horizon, name)
     tgt = forward_target(clean, factors, horizon, out_col=name)
     return panel.join(tgt, KEY_COLUMNS, "left")
