@@ -27,7 +27,7 @@ from ..functions.columns import finite_or_null
 from ..operators.folds import SplitSpec
 from ..operators.features import FEATURES
 from ..session import ship_package
-from .store import SCORERS
+from .store import SCORERS, FoldModel
 
 RIDGE_ALPHAS = [1e-4, 1e-3, 1e-2, 0.1, 1.0]
 MERGED_AT_ONCE = 64
@@ -241,3 +241,10 @@ def _stored_scores(arrays: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
 
 
 SCORERS["ridge"] = _stored_scores
+
+
+def stored_model(fold: int, found) -> FoldModel:
+    """A row of ``ridge_coefficients`` as a stored model; None stands for a fold without fitting rows."""
+    if found is None:
+        return FoldModel(fold, "ridge", notes={"n_fit": 0})
+    return FoldModel(fold, "ridge", {"c0": np.array(found["c0"]), "w": np.array(found["w"])}, {"n_fit": found["n_fit"]})
