@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ranking import row_positions
+from .stats import size_and_value
 
 ASSET = ["universe", "portfolio"]
 PERIOD_UNITS = {"D": "day", "W": "week", "M": "month", "Q": "quarter", "Y": "year"}
@@ -201,15 +202,29 @@ def daily_holdings(weights: DataFrame, calendar: DataFrame) -> DataFrame:
     return held.select("model", "trade_date", *ASSET, "weight", "rebalance_date")
 
 
+def trading_days_later(calendar: DataFrame, delay: int) -> DataFrame:
+    """(trade_date, later): the date ``delay`` trading days after each date that has one (calendar-sized)."""
+    later = F.lead("trade_date", delay).over(Window.orderBy("trade_date")) if delay else F.col("trade_date")
+    return (calendar.select("trade_date").distinct().select("trade_date", later.alias("later"))
+            .where(F.col("later").isNotNull()))
+
+
 def backtest_daily(held: DataFrame, returns: DataFrame, calendar: DataFrame,
-                   rebalances: DataFrame, cost_bps: float = 10.0) -> DataFrame:
+                   rebalances: DataFrame, cost_bps: float = 10.0, delay: int = 0) -> DataFrame:
     """Daily gross and net return of the held weights; turnover on rebalances that trade.
 
     gross_ret = sum(weight * ret) with a missing or NULL return counting 0. Turnover is charged
-    on rebalance dates that are return dates, against the previous such date's holdings.
+    on rebalance dates that are return dates, against the previous such date's holdings. With a
+    ``delay``, every date holds and trades what was due that many trading days before.
     """
+    def due(table: DataFrame) -> DataFrame:
+        if not delay:
+            return table
+        days = F.broadcast(trading_days_later(calendar, delay))
+        return table.join(days, "trade_date").drop("trade_date").withColumnRenamed("later", "trade_date")
+
     rets = returns.select("trade_date", *ASSET, "ret")
-    pnl = (held.join(rets, ["trade_date", *ASSET], "left")
+    pnl = (due(held).join(rets, ["trade_date", *ASSET], "left")
            .groupBy("model", "trade_date")
            .agg(F.sum(F.col("weight") * F.coalesce(F.col("ret"), F.lit(0.0))).alias("gross_ret"),
                 F.count(F.when(F.col("weight") > 0, 1)).alias("weight_count_long"),
@@ -217,7 +232,7 @@ def backtest_daily(held: DataFrame, returns: DataFrame, calendar: DataFrame,
     trade_days = calendar.join(rebalances.select(F.col("rebalance_date").alias("trade_date")),
                                "trade_date", "left_semi").select("model", "trade_date")
     held_on_trade_days = held.join(trade_days, ["model", "trade_date"], "left_semi")
-    turn = turnover(held_on_trade_days, trade_days, ["model"], "trade_date")
+    turn = due(turnover(held_on_trade_days, trade_days, ["model"], "trade_date"))
     out = (calendar.select("model", "trade_date")
            .join(pnl, ["model", "trade_date"], "left")
            .join(turn, ["model", "trade_date"], "left"))
@@ -228,3 +243,20 @@ def backtest_daily(held: DataFrame, returns: DataFrame, calendar: DataFrame,
         (gross - F.lit(cost_bps / 10000.0) * t).alias("net_ret"), t.alias("turnover"),
         F.coalesce("weight_count_long", F.lit(0)).cast("long").alias("weight_count_long"),
         F.coalesce("weight_count_short", F.lit(0)).cast("long").alias("weight_count_short"))
+
+
+def cell_profits(held: DataFrame, returns: DataFrame) -> DataFrame:
+    """What each model's long and short positions earned in every size-by-value cell, before costs.
+
+    A position is one asset held on one date; a missing or NULL return earns 0.
+    """
+    size, value = size_and_value()
+    earned = F.col("weight") * F.coalesce("ret", F.lit(0.0))
+
+    def total(positions: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(positions, earned)), F.lit(0.0)).alias(name)
+
+    rets = returns.select("trade_date", *ASSET, "ret")
+    return held.join(rets, ["trade_date", *ASSET], "left").groupBy("model", size, value).agg(
+        total(F.col("weight") > 0, "long_pnl"), total(F.col("weight") < 0, "short_pnl"),
+        total(F.lit(True), "total_pnl"), F.count(F.lit(1)).alias("n_positions"))

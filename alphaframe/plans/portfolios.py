@@ -113,12 +113,36 @@ def daily_holdings(spark: SparkSession, root: str) -> DataFrame:
     return pf.daily_holdings(weights, cal)
 
 
-def daily_backtest(spark: SparkSession, root: str, cost_bps: float = 10.0) -> DataFrame:
+def daily_backtest(spark: SparkSession, root: str, cost_bps: float = 10.0, delay: int = 0) -> DataFrame:
     """Daily long-short backtest: monthly decile weights held between rebalances, realised daily
-    returns, turnover cost on rebalance days."""
+    returns, turnover cost on rebalance days; all of it ``delay`` trading days after scoring."""
     clean, rebal, weights, cal = _daily_inputs(spark, root)
     held = pf.daily_holdings(weights, cal)
-    return pf.backtest_daily(held, clean, cal, rebal, cost_bps)
+    return pf.backtest_daily(held, clean, cal, rebal, cost_bps, delay)
+
+
+def execution_delay(spark: SparkSession, root: str, delays: tuple[int, ...] = (0, 1, 5, 21), cost_bps: float = 10.0,
+                    rf: float = 0.02) -> DataFrame:
+    """Net performance of each model's daily backtest when it trades some trading days after scoring, from the first
+    trade on. Without a delay, scores earn returns of their own date, which live trading can't."""
+    clean, rebal, weights, cal = _daily_inputs(spark, root)
+    held, cal, keys, runs = pf.daily_holdings(weights, cal), materialize(cal), ["delay", "model"], []
+    first = _first_rebalance(rebal)
+    for delay in delays:
+        traded = pf.trading_days_later(cal, delay).where(F.col("trade_date") >= F.lit(first))
+        daily = pf.backtest_daily(held, clean, cal, rebal, cost_bps, delay)
+        runs.append(daily.join(traded.select(F.col("later").alias("trade_date")), "trade_date", "left_semi").select(
+            F.lit(delay).alias("delay"), "model", "trade_date", "net_ret", "turnover"))
+    daily = materialize(reduce(DataFrame.union, runs))
+    days = daily.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_days"))
+    return pf.performance_table(daily, keys, TRADING_DAYS, rf, sides=("net",)).join(days, keys).select(
+        *keys, "n_days", "ann_return", "ann_vol", "sharpe", "max_drawdown")
+
+
+def size_value_pnl(spark: SparkSession, root: str) -> DataFrame:
+    """Realised long and short profit of each model in every size-by-value cell."""
+    clean, _, weights, cal = _daily_inputs(spark, root)
+    return pf.cell_profits(pf.daily_holdings(weights, cal), clean)
 
 
 def _first_rebalance(rebalances: DataFrame):
@@ -327,3 +351,35 @@ SELECT c.model, c.trade_date, coalesce(p.gross, 0.0) AS gross_ret,
 FROM cal c LEFT JOIN pnl p USING (model, trade_date) LEFT JOIN turn t USING (model, trade_date)"""
 
 DAILY_HOLDINGS_SQL = BACKTEST_DAILY_CTE_SQL + "\nSELECT * FROM held"
+
+SIZE_VALUE_PNL_SQL = BACKTEST_DAILY_CTE_SQL + """
+SELECT h.model, split_part(h.portfolio, ' ', 1) AS size_port,
+       CASE WHEN strpos(h.portfolio, ' ') > 0 THEN split_part(h.portfolio, ' ', 2) END AS value_port,
+       coalesce(sum(h.weight * coalesce(r.ret, 0)) FILTER (WHERE h.weight > 0), 0.0) AS long_pnl,
+       coalesce(sum(h.weight * coalesce(r.ret, 0)) FILTER (WHERE h.weight < 0), 0.0) AS short_pnl,
+       sum(h.weight * coalesce(r.ret, 0)) AS total_pnl, count(*) AS n_positions
+FROM held h LEFT JOIN r USING (trade_date, universe, portfolio) GROUP BY ALL"""
+
+EXECUTION_DELAY_SQL = BACKTEST_DAILY_CTE_SQL + """,
+days AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS i FROM (SELECT DISTINCT trade_date FROM r)),
+late AS (SELECT z.delay, a.trade_date AS due, b.trade_date
+         FROM (SELECT unnest([0, 1, 5, 21]) AS delay) z JOIN days a ON true JOIN days b ON b.i = a.i + z.delay
+         WHERE a.trade_date >= (SELECT min(d) FROM rebal)),
+earned AS (SELECT l.delay, h.model, l.trade_date, sum(h.weight * coalesce(r.ret, 0)) AS gross
+           FROM late l JOIN held h ON h.trade_date = l.due
+           LEFT JOIN r ON r.trade_date = l.trade_date AND r.universe = h.universe AND r.portfolio = h.portfolio GROUP BY ALL),
+net AS (SELECT l.delay, c.model, l.trade_date,
+               coalesce(e.gross, 0.0) - 10 / 10000.0 * coalesce(t.turnover, 0.0) AS net_ret
+        FROM late l JOIN cal c ON c.trade_date = l.due
+        LEFT JOIN earned e ON e.delay = l.delay AND e.model = c.model AND e.trade_date = l.trade_date
+        LEFT JOIN turn t ON t.model = c.model AND t.trade_date = l.due),
+grown AS (SELECT *, product(1 + net_ret) OVER w AS growth FROM net
+          WINDOW w AS (PARTITION BY delay, model ORDER BY trade_date ROWS UNBOUNDED PRECEDING)),
+fallen AS (SELECT *, growth / max(growth) OVER w - 1 AS drawdown FROM grown
+           WINDOW w AS (PARTITION BY delay, model ORDER BY trade_date ROWS UNBOUNDED PRECEDING))
+SELECT delay, model, count(*) AS n_days,
+       CASE WHEN product(1 + net_ret) >= 0 THEN power(product(1 + net_ret), 252.0 / count(*)) - 1 END AS ann_return,
+       stddev_samp(net_ret) * sqrt(252) AS ann_vol,
+       CASE WHEN stddev_samp(net_ret) <> 0 THEN (avg(net_ret) * 252 - 0.02) / (stddev_samp(net_ret) * sqrt(252)) END AS sharpe,
+       min(drawdown) AS max_drawdown
+FROM fallen GROUP BY delay, model"""

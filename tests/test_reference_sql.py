@@ -55,6 +55,8 @@ CASES = {
     "momentum_backtest": (portfolios.momentum_backtest, portfolios.MOMENTUM_BACKTEST_SQL),
     "backtest_daily": (portfolios.daily_backtest, portfolios.BACKTEST_DAILY_SQL),
     "daily_holdings": (portfolios.daily_holdings, portfolios.DAILY_HOLDINGS_SQL),
+    "size_value_pnl": (portfolios.size_value_pnl, portfolios.SIZE_VALUE_PNL_SQL),
+    "execution_delay": (portfolios.execution_delay, portfolios.EXECUTION_DELAY_SQL),
     "score_classes": (classes.score_classes, classes.SCORE_CLASSES_SQL),
     "cross_entropy": (classes.cross_entropy, classes.CROSS_ENTROPY_SQL),
     "accuracy": (classes.accuracy, classes.ACCURACY_SQL),
