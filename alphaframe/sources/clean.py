@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import finite_or_null, nan_to_null
 from .schemas import FACTOR_COLUMNS, PANEL_KEY
 from .tables import conform
+from .versions import VersionedTable
 
 CLEAN_RETURN_COLUMNS = ["universe", "trade_date", "portfolio", "ret", "rec_id", "loaded_at",
                         "n_deliveries"]
@@ -75,23 +76,18 @@ def upsert_factor_table(prints: DataFrame, table: str) -> DataFrame:
     """Merge factor prints into the stored clean factor table at ``table`` and return it.
 
     Per date the stored row is replaced only by a later print (larger ``published_at``). The table
-    remembers when each counted print was published, so loading the same prints again changes nothing. The table is partitioned by year and only the years
-    the new prints touch are rewritten; the rows read from those years are checkpointed before
-    they overwrite their own partitions.
+    remembers when each counted print was published, so loading the same prints again changes nothing. Only the years
+    that the new prints touch are written anew, and they replace the old ones all at once.
     """
     spark = prints.sparkSession
     counted = prints.groupBy("trade_date").agg(F.collect_set("published_at").alias("printed"))
     fresh = clean_factors(prints).join(counted, "trade_date").withColumn("year", F.year("trade_date"))
     years = [r[0] for r in fresh.select("year").distinct().collect()]
-    try:
-        stored = spark.read.parquet(table).where(F.col("year").isin(years))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        stored = None
+    table = VersionedTable(spark, table)
+    stored = table.read(years)
     merged = fresh
     if stored is not None:
-        both = stored.select(*CLEAN_FACTOR_COLUMNS, "printed", "year").unionByName(fresh)
+        both = stored.select(*CLEAN_FACTOR_COLUMNS, "printed").withColumn("year", F.year("trade_date")).unionByName(fresh)
         cols = FACTOR_COLUMNS + ["rf"]
         merged = (both.groupBy("trade_date", "year")
                   .agg(F.max_by(F.struct(*cols, "published_at"), F.col("published_at")).alias("_w"),
@@ -99,7 +95,7 @@ def upsert_factor_table(prints: DataFrame, table: str) -> DataFrame:
                   .select("trade_date", *[F.col(f"_w.{c}").alias(c) for c in cols],
                           F.col("_w.published_at").alias("published_at"),
                           F.size("printed").cast("long").alias("n_prints"), "printed", "year"))
-        merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(table))
-    return spark.read.parquet(table).select(*CLEAN_FACTOR_COLUMNS)
+    if years:
+        table.replace(merged.withColumnRenamed("year", "part"), years)
+    rows = table.read()
+    return (fresh if rows is None else rows).select(*CLEAN_FACTOR_COLUMNS)
