@@ -10,7 +10,9 @@ from ..operators import quality as qa
 from ..operators import stats as st
 from ..operators.features import (PANEL_COLUMNS, asset_features as asset_feature_op,
                                   factor_features as factor_feature_op, forward_target)
+from ..session import job_root, scratch_path
 from ..sources.predictions import long_scores
+from ..sources.reports import report_ends, write_report
 from ..sources.tables import read_table
 from . import inputs
 from .inputs import CLEAN_FACTORS_SQL, CLEAN_RETURNS_SQL, FORWARD_TARGET_SQL, MODEL_SCORES_SQL
@@ -20,7 +22,6 @@ def clean_factor_table(spark: SparkSession, root: str, table: str | None = None)
     """Write the clean daily factor table (latest print of each date, with the number of prints)
     to ``table`` (a fresh folder below the job root by default), replacing a date's row only
     when a later print arrives, and return the stored table."""
-    from ..session import job_root, scratch_path
     from ..sources.clean import upsert_factor_table
     job_root(spark)
     return upsert_factor_table(read_table(spark, root, "factor_daily"),
@@ -128,15 +129,19 @@ def _return_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def return_stats(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Per-asset distribution statistics of daily excess returns, written as a CSV report with a
-    header line to ``out_path`` (a fresh folder below the job root by default) and returned as
-    read back from that report."""
-    from ..session import scratch_path
+    header line, sorted by asset, to the new folder ``out_path`` (below the job root by default) and
+    returned as read back from that report."""
     stats = _return_stats(spark, root)
     path = out_path or scratch_path(spark, "return_stats")
-    stats.write.mode("overwrite").option("header", True).csv(path)
+    write_report(stats, path, ["universe", "portfolio"])
     return spark.read.schema(stats.schema).option("header", True).csv(path)
 
 
+def return_stats_ends(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The first and last ``n`` assets of the return statistics, for a look at the report without its middle."""
+    return report_ends(_return_stats(spark, root), ["universe", "portfolio"], n)
+
+
 def return_stats_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cross-asset min, max, mean and spread of each return statistic."""
     return st.return_stats_summary(_return_stats(spark, root))
@@ -375,7 +380,6 @@ SELECT * FROM joined WHERE COLUMNS(*) IS NOT NULL"""
 
 def ingest_returns(spark: SparkSession, root: str) -> DataFrame:
     """Stream every raw delivery file into a fresh clean-returns table and return that table."""
-    from ..session import scratch_path
     from ..streaming.ingest import IngestPaths, run_ingest_until_caught_up
     paths = IngestPaths.under(scratch_path(spark, "ingest_returns"))
     return run_ingest_until_caught_up(spark, root, paths, file_glob="port_returns.parquet")

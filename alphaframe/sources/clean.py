@@ -23,14 +23,15 @@ def latest_delivery(raw: DataFrame) -> DataFrame:
     """One row per (universe, trade_date, portfolio): the winning delivery and its key stats.
 
     The winner has the latest ``loaded_at``, ties broken by the largest ``rec_id``. Identical
-    copies (same ``rec_id``) count once in ``n_deliveries``. Both aggregates are partial
-    (map-side), so a hot universe only costs its own distinct keys in the shuffle.
+    copies (same ``rec_id``) count once in ``n_deliveries``. Deliveries are shuffled once, by key; copies are
+    then reduced to one row per record, and records to one row per key, where they lie.
     """
     raw = conform(raw, "port_returns", ["rec_id", *PANEL_KEY, "ret", "loaded_at"])
-    order = F.struct("loaded_at", "rec_id")
-    return (raw.groupBy(*PANEL_KEY)
-            .agg(F.max_by(F.struct("ret", "rec_id", "loaded_at"), order).alias("_w"),
-                 F.count_distinct("rec_id").alias("n_deliveries")))
+    records = (raw.select(*PANEL_KEY, "rec_id", "loaded_at", "ret").repartition(*PANEL_KEY)
+               .groupBy(*PANEL_KEY, "rec_id").agg(F.max("loaded_at").alias("loaded_at"), F.max("ret").alias("ret")))
+    return records.groupBy(*PANEL_KEY).agg(
+        F.max_by(F.struct("ret", "rec_id", "loaded_at"), F.struct("loaded_at", "rec_id")).alias("_w"),
+        F.count(F.lit(1)).alias("n_deliveries"))
 
 
 def clean_returns(raw: DataFrame) -> DataFrame:

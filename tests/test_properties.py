@@ -11,6 +11,8 @@ from alphaframe.operators import portfolio as pf
 from alphaframe.operators.correlation import spearman
 from alphaframe.operators.features import asset_features
 from alphaframe.plans import inputs, panel, portfolios, signals
+from alphaframe.sources.clean import clean_returns
+from alphaframe.sources.tables import read_table
 
 KEY = ["universe", "trade_date", "portfolio"]
 
@@ -88,3 +90,8 @@ def test_relational_plans_run_no_python(spark, odd, query, capsys):
     plan = capsys.readouterr().out
     assert "Physical Plan" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_cleaning_shuffles_once(spark, odd):
+    plan = clean_returns(read_table(spark, odd, "port_returns"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1

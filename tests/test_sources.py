@@ -7,7 +7,9 @@ import os
 import tempfile
 
 from alphaframe.plans import panel
+from alphaframe.session import scratch_path
 from alphaframe.sources.clean import upsert_factor_table
+from alphaframe.sources.reports import report_ends, write_report
 
 SCHEMA = ("trade_date DATE, mkt_rf DOUBLE, smb DOUBLE, hml DOUBLE, rmw DOUBLE, cma DOUBLE, "
           "umd DOUBLE, rf DOUBLE, published_at TIMESTAMP")
@@ -99,3 +101,17 @@ def test_a_missing_column_is_named(spark, sf0001):
         long_scores(store.drop("fold"))
     with pytest.raises(KeyError, match="pred_"):
         long_scores(store.select("run_tag", "trade_date", "universe", "portfolio", "fold"))
+
+
+def test_report_files_are_sorted_and_ends_are_found(spark):
+    rows = spark.range(5000).selectExpr("cast(id * 7919 % 5000 as double) AS k", "id % 3 AS g", "'x' AS end").repartition(9)
+    rows = rows.union(spark.sql("SELECT CAST(NULL AS DOUBLE), 0L, 'null'"))
+    path = scratch_path(spark, "report")
+    write_report(rows, path, ["g", "k"])
+    read = [(int(r["g"]), r["k"] or "") for name in sorted({r[0] for r in spark.read.csv(path).select("_metadata.file_name").collect()})
+            for r in spark.read.option("header", True).csv(f"{path}/{name}").collect()]
+    assert [g for g, _ in read] == sorted(g for g, _ in read) and len(read) == 5001
+    assert [float(k) for g, k in read if g == 1] == sorted(float(k) for g, k in read if g == 1)
+    ends = report_ends(rows.withColumnRenamed("end", "note"), ["k"], 3).collect()
+    assert [(r["end"], r["position"], r["k"]) for r in sorted(ends, key=lambda r: (r["end"], r["position"]))] == [
+        ("first", 1, None), ("first", 2, 0.0), ("first", 3, 1.0), ("last", 1, 4999.0), ("last", 2, 4998.0), ("last", 3, 4997.0)]
