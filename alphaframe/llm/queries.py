@@ -57,7 +57,8 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_lexicon(spark: SparkSession, folder: str):
     """The lexicon learned from the labels of two thirds of the documents."""
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return learn_lexicon(read_table(spark, folder, "documents").join(labels, "doc_id").select("text", "toxic"))
+    texts = read_table(spark, folder, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return learn_lexicon(texts.join(labels, "doc_id").select("text", "toxic", "text_hash"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,18 +87,24 @@ def word_starts(text: str) -> set[str]:
 def learn_lexicon(labelled: DataFrame, max_per_class: int = 2_000, exceptions: tuple[str, ...] = ()) -> Lexicon:
     """Learns from ``(text, toxic)`` rows; rows without a label or text are left out.
 
-    At most about ``max_per_class`` different texts of each class take part, picked by a hash. An entry
+    At most about ``max_per_class`` different texts of each class take part, picked by a hash. A column ``text_hash``
+    with the texts' ``xxhash64`` is used to count them: where rows come from a join, it spares moving all texts. An entry
     must occur in a hundredth of the toxic texts, at least three, and be ten times as frequent there as
     in the others. Longer forms of an entry that are more frequent in clean texts become exceptions.
     Without both classes the lexicon is empty and every score is the same.
     """
+    if "text_hash" not in labelled.columns:
+        labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
     labelled = labelled.where("text is not null and toxic is not null")
     sizes = {row["toxic"]: row["n"] for row in
-             labelled.groupBy("toxic").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+             labelled.groupBy("toxic").agg(F.count_distinct("text_hash").alias("n")).collect()}
     if set(sizes) != {0, 1}:
         return Lexicon((), exceptions, offset=50.0 if set(sizes) == {1} else -50.0)
-    share = F.when(F.col("toxic") == 1, max_per_class / sizes[1]).otherwise(max_per_class / sizes[0])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    shares = {kind: max_per_class / n for kind, n in sizes.items()}
+    position = F.xxhash64("text") / F.lit(2.0**64) + 0.5
+    # the first condition holds before any join that made the rows, so that only texts that may be picked travel
+    sample = labelled.where(position < max(shares.values())).where(
+        position < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
     labels: dict[str, int] = {}
     for text, toxic in sorted(map(tuple, sample.select("text", "toxic").distinct().toLocalIterator())):
         labels[text] = toxic
