@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +93,8 @@ class Transducer:
 _transducers: dict[int, Transducer] = {}
 
 
-def _transducer(vocabulary) -> Transducer:
+def transducer(vocabulary: Broadcast) -> Transducer:
+    """The broadcast vocabulary's transducer, made once in each Python worker."""
     read = parsed(vocabulary)
     if id(read) not in _transducers:
         _transducers[id(read)] = Transducer(read)
@@ -108,7 +110,7 @@ def encode(spark: SparkSession, text: Column, vocabulary_path: str | None = None
     vocabulary = broadcast_vocabulary(spark, vocabulary_path)
 
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _transducer(vocabulary)
+        encoder = transducer(vocabulary)
         return _id_lists([encoder.encode(x.as_py() or "") for x in texts])
 
     return F.arrow_udf(ids, "array<int>")(text)
@@ -129,7 +131,7 @@ def round_trip(spark: SparkSession, text: Column, vocabulary_path: str | None =
     vocabulary = broadcast_vocabulary(spark, vocabulary_path)
 
     def both(texts: pa.Array) -> pa.Array:
-        coder = _transducer(vocabulary)
+        coder = transducer(vocabulary)
         rows = [coder.encode(x.as_py() or "") for x in texts]
         decoded = pa.array([coder.decode(np.frombuffer(x, np.int32)) for x in rows], pa.string())
         return pa.StructArray.from_arrays([_id_lists(rows), decoded], ["ids", "text"])
@@ -142,7 +144,7 @@ def decode(spark: SparkSession, ids: Column, vocabulary_path: str | None = None)
     vocabulary = broadcast_vocabulary(spark, vocabulary_path)
 
     def texts(rows: pa.Array) -> pa.Array:
-        decoder = _transducer(vocabulary)
+        decoder = transducer(vocabulary)
         return pa.array([decoder.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else None
                          for x in rows], pa.string())
 

@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .byte_bpe import Vocabulary, vocabulary_file
-from .encoding import encode
+from .byte_bpe import Vocabulary, broadcast_vocabulary
+from .encoding import transducer
 
 ROUNDS = 6
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -56,18 +56,19 @@ class Layout:
 
 def sequences(docs: DataFrame, length: int, vocabulary_path: str | None = None) -> tuple[DataFrame, int]:
     """``(part, at, record)``: numbered sequences of each input partition, and the bytes that a token takes."""
-    with open(vocabulary_file(vocabulary_path), encoding="utf-8") as file:
-        vocabulary = Vocabulary(file.read())
+    shared = broadcast_vocabulary(docs.sparkSession, vocabulary_path)
+    vocabulary = Vocabulary(shared.value)
     kind = np.dtype("<u2" if max(vocabulary.token_bytes) < 1 << 16 else "<u4")
     end = np.array([max(vocabulary.special.values(), default=0)], kind)
 
     def cut(batches):
-        part, at, rest, first = TaskContext.get().partitionId(), 0, np.zeros(0, kind), 0
+        part, at, rest, first, encode_text = TaskContext.get().partitionId(), 0, np.zeros(0, kind), 0, transducer(shared).encode
         for batch in batches:
             records = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 first = first if len(rest) else doc or 0
-                rest = np.concatenate([rest, np.array(ids.values).astype(kind), end])
+                ids = np.frombuffer(encode_text(text.as_py() or ""), np.int32)
+                rest = np.concatenate([rest, ids.astype(kind), end])
                 while len(rest) >= length:
                     records.append(np.int64(first).tobytes() + rest[:length].tobytes())
                     rest, first = rest[length:], doc or 0
@@ -78,8 +79,7 @@ def sequences(docs: DataFrame, length: int, vocabulary_path: str | None = None)
             rest = np.concatenate([rest, np.repeat(end, length - len(rest))])
             yield pa.RecordBatch.from_pydict({"part": [part], "at": [at], "record": [np.int64(first).tobytes() + rest.tobytes()]})
 
-    ids = encode(docs.sparkSession, F.col("text"), vocabulary_path)
-    return docs.select("doc_id", ids.alias("ids")).mapInArrow(cut, "part long, at long, record binary"), kind.itemsize
+    return docs.select("doc_id", "text").mapInArrow(cut, "part long, at long, record binary"), kind.itemsize
 
 
 def write_training_order(docs: DataFrame, folder: str, length: int = 1024, per_shard: int = 8192, key: int = 0,
