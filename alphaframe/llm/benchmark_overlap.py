@@ -20,13 +20,16 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 MARKS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
 BLOCK = 8
 WORDS_KEPT = 500_000
-FOUND = "array<struct<item_id: bigint, score: double, question: double, answer: double>>"
+FOUND = {"item_id": pa.int64(), "score": pa.float64(), "question": pa.float64(), "answer": pa.float64()}
+#: Bounds of passages by blocks of items that are worked out at once.
+CELLS = 2_000_000
 
 
 class _Terms(dict):
@@ -188,10 +191,31 @@ class BenchmarkIndex:
         alone = len(self.parts[item][0]) >= self.alone_words and question >= self.alone
         return question, answer, alone or sum(held) >= self.overlap * sum(total)
 
-    def find(self, terms: np.ndarray) -> list[dict]:
+    def find_all(self, texts: Iterable[np.ndarray]) -> Iterator[list[dict]]:
+        """The items in each text. Short texts are swept together, with an empty passage after each."""
+        together, size, most = [], 0, max(1, CELLS // max(1, self.n_blocks)) * self.longest
+        for terms in texts:
+            together.append(terms)
+            size += len(terms) + 2 * self.longest
+            if size > most:
+                yield from self._find_in(together)
+                together, size = [], 0
+        yield from self._find_in(together)
+
+    def _find_in(self, texts: list[np.ndarray]) -> Iterator[list[dict]]:
+        starts = np.cumsum([0, *(-(-len(terms) // self.longest) + 1 for terms in texts)])
+        joined = np.zeros(starts[-1] * self.longest, np.int64)
+        for start, terms in zip(starts, texts):
+            joined[start * self.longest:start * self.longest + len(terms)] = terms
+        passages = self.candidates(joined)
+        edges = np.searchsorted(passages, starts)
+        for terms, start, first, last in zip(texts, starts, edges, edges[1:]):
+            yield self.find(terms, passages[first:last] - start) if last > first else []
+
+    def find(self, terms: np.ndarray, passages: np.ndarray | None = None) -> list[dict]:
         """The items in a text, each with the passage that holds most of it."""
         best: dict[int, tuple[tuple, dict]] = {}
-        for i in self.candidates(terms):
+        for i in self.candidates(terms) if passages is None else passages:
             passage = terms[i * self.longest:(i + 2) * self.longest].tolist()
             for entry, score in self.search(passage):
                 item = self.owner[entry]
@@ -202,17 +226,28 @@ class BenchmarkIndex:
         return [best[item][1] for item in sorted(best)]
 
 
-def _overlaps(text: Column, index: Broadcast) -> Column:
-    def find(texts: pa.Array) -> pa.Array:
-        terms, out = _Terms(index.value.numbers), []
-        for text in texts:
+def _overlaps(docs: DataFrame, index: Broadcast) -> DataFrame:
+    """The items that ``index`` finds in each document. A task looks every word up once, and forgets them at its end."""
+    def find(batches):
+        terms = _Terms(index.value.numbers)
+
+        def numbers(text: pa.Scalar) -> np.ndarray:
             pieces = (text.as_py() or "").split()
-            numbers = np.fromiter(map(terms.__getitem__, pieces), np.int64, len(pieces))
-            out.append(index.value.find(numbers[numbers >= 0]))
-        return pa.array(out, pa.list_(pa.struct({"item_id": pa.int64(), "score": pa.float64(),
-                                                 "question": pa.float64(), "answer": pa.float64()})))
+            found = np.fromiter(map(terms.__getitem__, pieces), np.int64, len(pieces))
+            return found[found >= 0]
+
+        for batch in batches:
+            places, found = [], []
+            for place, items in enumerate(index.value.find_all(map(numbers, batch["text"]))):
+                places += [place] * len(items)
+                found += items
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(places, pa.int64())),
+                 *(pa.array([item[name] for item in found], kind) for name, kind in FOUND.items())], ["doc_id", *FOUND])
 
-    return F.arrow_udf(find, FOUND)(text)
+    schema = StructType([docs.schema["doc_id"], StructField("item_id", LongType()),
+                         *(StructField(name, DoubleType()) for name in list(FOUND)[1:])])
+    return docs.select("doc_id", "text").mapInArrow(find, schema)
 
 
 def benchmark_frequencies(benchmark: DataFrame) -> Frequencies:
@@ -246,6 +281,5 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, items_at_once: i
     rows = chain(first, rows)
     while (items := list(islice(rows, items_at_once))) or not found:
         index = spark.sparkContext.broadcast(BenchmarkIndex(items, **settings))
-        found.append(docs.select("doc_id", F.explode(_overlaps(F.col("text"), index)).alias("found"))
-                     .select("doc_id", "found.*"))
+        found.append(_overlaps(docs, index))
     return reduce(DataFrame.union, found)
