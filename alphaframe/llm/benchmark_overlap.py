@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 MARKS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
-BLOCK = 8
+BLOCK = 2
 WORDS_KEPT = 500_000
 FOUND = {"item_id": pa.int64(), "score": pa.float64(), "question": pa.float64(), "answer": pa.float64()}
 #: Bounds of passages by blocks of items that are worked out at once.
@@ -140,12 +140,13 @@ class BenchmarkIndex:
 
     def candidates(self, terms: np.ndarray) -> np.ndarray:
         """The passages whose block maxima reach the threshold. Passage i has the terms from
-        i * longest on, twice the longest item's length, so that each item lies whole in one."""
-        count = self.first[terms + 1] - self.first[terms]
-        at = np.flatnonzero(count)
-        count = count[at]
-        rows = np.repeat(self.first[terms[at]] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        passage, block, value = np.repeat(at // self.longest, count), self.block[rows], self.value[rows]
+        i * longest on, twice the longest item's length, so that each item lies whole in one. A term counts
+        once in each half of a passage, however often it stands there."""
+        known = np.flatnonzero(self.first[terms + 1] > self.first[terms])
+        half_of, term = np.divmod(np.unique(known // self.longest * len(self.first) + terms[known]), len(self.first))
+        count = self.first[term + 1] - self.first[term]
+        rows = np.repeat(self.first[term] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        passage, block, value = np.repeat(half_of, count), self.block[rows], self.value[rows]
         half = np.bincount(passage * self.n_blocks + block, value, (len(terms) // self.longest + 2) * self.n_blocks)
         half = half.reshape(-1, self.n_blocks)
         bound = half[:-1] + half[1:] + self.slack
