@@ -2,8 +2,8 @@
 
 Inputs are long score tables ``(model, trade_date, universe, portfolio, fold, score)`` joined to
 the forward target. Every IC is a Spearman correlation computed as a Pearson correlation of
-average ranks over complete pairs, with the distributed ranking of :mod:`.ranking`, so neither a
-model nor a date ever has to fit in one task.
+average ranks over complete pairs. A day's cross-section is ranked in one task; groups that pool
+days are ranked by ranges (:mod:`.ranking`), so no model has to fit in one.
 """
 
 from __future__ import annotations
