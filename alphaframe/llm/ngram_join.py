@@ -4,35 +4,35 @@ A document is the set of its n-gram hashes in one global order: n-grams that man
 last, by frequency class, and the hash decides within a class. Two similar sets must then share one of
 their first few n-grams, and those are rare ones.
 
-Equal sets count as one class. The classes that share such an n-gram choose the most typical of them as
-their centre, and each is compared with its centre. What doesn't link to it is held against all others of
-the same centre in bounded blocks, each with a prefix tree of ordered sets: a walk shares the overlap with
-common beginnings and leaves a subtree when the n-grams that remain can't reach the similarity.
+Equal sets count as one class. Classes of similar size that share such an n-gram form a group, named after the
+smallest of them, and each group is searched with prefix trees of ordered sets: a walk shares the overlap with
+common beginnings, leaves a subtree when the n-grams that remain can't reach the similarity, and passes by sets
+that are known to be connected already. The sets of a large group are dealt into blocks. All blocks are searched
+for the sets of the first one; what that leaves apart from the rest is then searched for in the other blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import ship_package
 from .components import connected_components
+from .storage import stored
 
 #: An n-gram that a batch of documents shows in at least this share of them is common there. One in that
 #: share of all documents has a place in the global order, of which there are at most the mean set size
 #: divided by the share.
 COMMON = 0.001
 HASH_BITS = 58
-BLOCK = 512
-PARTS = 64
-#: So many document ids are sent to every task; a longer list is joined by a shuffle.
-SHORT_LIST = 200_000
-WORDS_KEPT = 500_000
+BLOCK = 256
+WORDS_KEPT = 100_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,90 +92,51 @@ def ordered_set(text: str | None, n: int, common: tuple[np.ndarray, np.ndarray])
 
 
 def _describe(texts: pa.Array, n: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> pa.Array:
-    """Of each text: set size, 128-bit name of the set, first n-grams, n-grams in each part of the hashes, and
-    the share of common n-grams."""
+    """Of each text: set size, 128-bit name of the set, and the first n-grams, one of which any similar set has too."""
     rows = []
     for text in texts:
         ngrams = ordered_set(text.as_py(), n, common)
         first = ngrams[:len(ngrams) - -(-percent * len(ngrams) // 100) + 1] if len(ngrams) else ngrams
-        rows.append({"size": len(ngrams), "name": hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest(),
-                     "first": first, "counts": _part_counts(ngrams),
-                     "typical": float((ngrams >> HASH_BITS > 0).mean()) if len(ngrams) else 0.0})
-    return pa.array(rows, pa.struct({"size": pa.int64(), "name": pa.binary(), "first": pa.list_(pa.int64()),
-                                     "counts": pa.binary(), "typical": pa.float64()}))
-
-
-def _part_counts(ngrams: np.ndarray) -> bytes:
-    """How many n-grams have each value of their last bits; the bits grow with the set, to about six a value."""
-    parts = max(PARTS, 1 << (len(ngrams) // 8).bit_length())
-    return np.bincount(ngrams & parts - 1, minlength=parts).astype("<u4").tobytes()
-
-
-def _counts(column: pa.Array) -> np.ndarray:
-    """The counts of several sets, added up to the coarsest set's parts."""
-    rows = [np.frombuffer(x.as_buffer(), "<u4") for x in column]
-    width = min(map(len, rows), default=PARTS)
-    return np.array([x.reshape(-1, width).sum(0, dtype=np.int64) for x in rows]).reshape(-1, width)
-
-
-def _may_link(a: pa.Scalar, b: pa.Scalar, percent: int) -> bool:
-    both = _counts(pa.array([a.as_py(), b.as_py()], pa.binary()))
-    return bool((100 + percent) * _shared_at_most(*both) >= percent * both.sum())
-
-
-def _shared_at_most(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """An upper bound of the n-grams that two sets share, from their counts by part of the hashes."""
-    return np.minimum(a, b).sum(-1)
-
-
-def _likely(block: pa.Table, percent: int) -> pa.Table:
-    """The nodes of a block whose counts allow a link between a probe and a member."""
-    counts, member = _counts(block["payload"].combine_chunks()), np.array(block["member"])
-    node, size, found = np.array(block["node"]), counts.sum(1), np.zeros(len(block), bool)
-    members = np.flatnonzero(member)
-    for i in np.flatnonzero(~member):
-        can = _shared_at_most(counts[i], counts[members]) * (100 + percent) >= percent * (size[i] + size[members])
-        can &= node[members] != node[i]
-        found[members[can]] = True
-        found[i] = can.any()
-    return block.filter(pa.array(found)).select(["centre", "node", "scale"])
-
-
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * shared >= percent * (len(a) + len(b) - shared)
+        rows.append({"size": len(ngrams), "name": hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest(), "first": first})
+    return pa.array(rows, pa.struct({"size": pa.int64(), "name": pa.binary(), "first": pa.list_(pa.int64())}))
 
 
 class PrefixTree:
-    """Ordered sets that share their beginnings. A node is (n-grams on the way to it, members that end
-    there, smallest and largest size of a set below, children)."""
+    """Ordered sets that share their beginnings. A node is (n-grams on the way to it, where its sets start in
+    ``ids``, where those that go on start, where its sets end, smallest and largest size, children)."""
 
     def __init__(self, sets: list[tuple[int, np.ndarray]]):
-        self.root = self._node(sorted(sets, key=lambda x: x[1].tolist()), 0)
+        sets = sorted(sets, key=lambda x: x[1].astype(">i8").tobytes())
+        self.ids = np.array([i for i, _ in sets], np.int64)
+        self.root = self._node([x for _, x in sets], 0, len(sets), 0)
 
-    def _node(self, sets: list[tuple[int, np.ndarray]], depth: int) -> tuple:
-        low, high = sets[0][1], sets[-1][1]  # in order, so what these two share is shared by all
+    def _node(self, sets: list[np.ndarray], start: int, stop: int, depth: int) -> tuple:
+        low, high = sets[start], sets[stop - 1]  # in order, so what these two share is shared by all
         same = min(len(low), len(high))
         differ = np.flatnonzero(low[depth:same] != high[depth:same])
         end = depth + int(differ[0]) if len(differ) else same
-        sizes, members, children, i = [len(x) for _, x in sets], [], [], 0
-        while i < len(sets):
-            if len(sets[i][1]) == end:
-                members.append(sets[i][0])
-                i += 1
-                continue
+        sizes, children, longer = [len(x) for x in sets[start:stop]], [], start
+        while longer < stop and len(sets[longer]) == end:
+            longer += 1
+        i = longer
+        while i < stop:
             j = i
-            while j < len(sets) and sets[j][1][end] == sets[i][1][end]:
+            while j < stop and sets[j][end] == sets[i][end]:
                 j += 1
-            children.append(self._node(sets[i:j], end))
+            children.append(self._node(sets, i, j, end))
             i = j
-        return low[depth:end], members, min(sizes), max(sizes), children
+        return low[depth:end], start, longer, stop, min(sizes), max(sizes), children
+
+    def linked(self, probe: np.ndarray, percent: int, settled: Callable[[np.ndarray], bool] = lambda ids: False) -> Iterator[int]:
+        """Sets whose Jaccard similarity to ``probe`` is at least ``percent`` hundredths.
 
-    def linked(self, probe: np.ndarray, percent: int) -> list[int]:
-        """Members whose Jaccard similarity to ``probe`` is at least ``percent`` hundredths."""
-        found, waiting = [], [(self.root, 0, 0)]
+        A subtree is left out where ``settled`` says so of the ids of all its sets.
+        """
+        waiting = [(self.root, 0, 0)]
         while waiting:
-            (way, members, least, most, children), depth, shared = waiting.pop()
+            (way, start, longer, stop, least, most, children), depth, shared = waiting.pop()
+            if settled(self.ids[start:stop]):
+                continue
             at = np.searchsorted(probe, way)
             shared += int((probe[np.minimum(at, len(probe) - 1)] == way).sum())
             depth += len(way)
@@ -185,21 +146,24 @@ class PrefixTree:
             if (100 + percent) * can < percent * (max(least, can) + len(probe)):
                 continue
             if (100 + percent) * shared >= percent * (depth + len(probe)):
-                found += members
+                yield from self.ids[start:longer].tolist()
             waiting += [(child, depth, shared) for child in children]
-        return found
 
 
-def _block_links(rows: pa.Table, percent: int) -> pa.Table:
-    """Links between a block's members and its probes; members of one known group count as one."""
-    sets = [np.array(x.values) for x in rows["payload"].combine_chunks()]
-    node, root, member = (rows[c].to_pylist() for c in ("node", "root", "member"))
-    members, probes = ([i for i, m in enumerate(member) if m == kind] for kind in (True, False))
-    links = set()
-    if members and probes:
+def _block_links(rows: pa.Table, n: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    """Links between the ``root`` of a block's members and probes, as few as connect what is similar."""
+    sets = [ordered_set(x.as_py(), n, common) for x in rows["text"]]
+    names, part = np.unique(np.array(rows["root"]), return_inverse=True)
+    root, done = part.copy(), np.zeros(len(sets), bool)
+    members, probes = (np.flatnonzero(np.array(rows[c]) & np.array([len(x) > 0 for x in sets])) for c in ("member", "probe"))
+    if len(members):
         tree = PrefixTree([(i, sets[i]) for i in members])
-        links = {(node[i], root[j]) for i in probes for j in tree.linked(sets[i], percent) if root[i] != root[j]}
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        for i in probes:
+            for j in tree.linked(sets[i], percent, lambda ids: bool((done[ids] | (root[ids] == root[i])).all())):
+                root[root == max(root[i], root[j])] = min(root[i], root[j])
+            done[i] = True
+    moved = root != part
+    return pa.table({"a": names[root[moved]], "b": names[part[moved]]})
 
 
 def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -210,103 +174,77 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     without words and rows without a doc_id link with nothing. doc_id names a text: where rows repeat one
     with different texts, each text may bring its links.
     """
+    ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(common_ngrams(texts, n))
     describe = F.arrow_udf(lambda column: _describe(column, n, percent, common.value),
-                           "struct<size: long, name: binary, first: array<long>, counts: binary, typical: double>")
-    rows = materialize(texts.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*"))
-    classes = materialize(rows.where("size > 0 and doc_id is not null").groupBy("name").agg(
-        F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("first").alias("first"),
-        F.first("counts").alias("counts"), F.first("typical").alias("typical")))
-    counts = classes.select("node", "counts")
-    first = classes.select("node", F.explode("first").alias("ngram"))
-    shared = first.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1").select("ngram")
-    places = materialize(first.join(shared, "ngram").join(classes.select("node", "size", "typical"), "node"))
-    centres = places.groupBy("ngram").agg(F.max(F.struct("typical", (-F.col("node")).alias("node"), "size")).alias("top"))
-    places = places.join(centres.select("ngram", (-F.col("top.node")).alias("centre"),
-                                        F.col("top.size").alias("centre_size")), "ngram").where("node != centre")
-    close = F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent
-    may_link = F.arrow_udf(lambda a, b: pa.array([_may_link(x, y, percent) for x, y in zip(a, b)], pa.bool_()), "boolean")
-    pairs = materialize(
-        places.where(close).select("centre", "node").distinct().join(counts, "node")
-        .join(counts.select(F.col("node").alias("centre"), F.col("counts").alias("middle")), "centre")
-        .where(may_link("counts", "middle")).select("centre", "node"))
-    others = _with_company(places, percent).withColumn("root", F.col("node"))
-    others = materialize(_in_blocks(others, others, counts).applyInArrow(
-        lambda key, block: _likely(block, percent), "centre long, node long, scale long").distinct())
-    sets = _sets_of(pairs.select("centre").union(pairs.select("node")).union(others.select("node")), texts, n, common)
-    compare = F.arrow_udf(lambda a, b: pa.array([similar(np.array(x.values), np.array(y.values), percent)
-                                                 for x, y in zip(a, b)], pa.bool_()), "boolean")
-    linked = materialize(
-        pairs.join(sets, "node").join(sets.select(F.col("node").alias("centre"), F.col("ngrams").alias("middle")), "centre")
-        .select("centre", "node", compare("ngrams", "middle").alias("linked")).where("linked").distinct())
-    others = _links_beside_centres(others, linked, sets, percent)
-    parts = connected_components(linked.select(F.col("centre").alias("a"), F.col("node").alias("b")).union(others))
-    groups = (classes.select("name", "node").join(parts, "node", "left")
-              .select("name", F.coalesce("component", "node").alias("component")))
-    return rows.join(groups, "name", "left").select(
+                           "struct<size: long, name: binary, first: array<long>>")
+    rows = stored(texts.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*"), "ngram_sets")
+    classes = rows.where("size > 0 and doc_id is not null").groupBy("name").agg(
+        F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("first").alias("first"))
+    groups = stored(_in_blocks(_groups(classes, percent)), "ngram_groups")
+
+    def search(blocks: DataFrame) -> DataFrame:
+        found = (texts.join(blocks, F.col("doc_id") == F.col("node")).groupBy("centre", "block", "probes")
+                 .applyInArrow(lambda rows: _block_links(rows, n, percent, common.value), "a long, b long"))
+        return stored(found.distinct(), "ngram_links")
+
+    links = search(_first_block_and_others(groups))
+    parts = connected_components(links)
+    large = groups.where("blocks > 1")
+    if not large.isEmpty():
+        more = search(_apart_and_others(large, parts))
+        parts = parts if more.isEmpty() else connected_components(links.union(more))
+    names = rows.where("size > 0 and doc_id is not null").groupBy("name").agg(F.min("doc_id").alias("node"))
+    names = names.join(parts, "node", "left").select("name", F.coalesce("component", "node").alias("component"))
+    return rows.join(names, "name", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
-def _with_company(places: DataFrame, percent: int) -> DataFrame:
-    """``(centre, node, scale)`` of the nodes that share an n-gram with a third one of similar size.
-
-    ``scale`` is the set size on a logarithmic scale on which similar sets are at most one step apart.
-    """
-    places = places.withColumn("scale", F.floor(F.log("size") / math.log(100 / percent) + 1e-9))
-    near = places.groupBy("ngram", "scale").agg(F.count("*").alias("n"))
-    near = (near.select("ngram", "n", F.explode(F.array(*(F.col("scale") + i for i in (-1, 0, 1)))).alias("scale"))
-            .groupBy("ngram", "scale").agg(F.sum("n").alias("n")).where("n > 1").select("ngram", "scale"))
-    return places.join(near, ["ngram", "scale"]).select("centre", "node", "scale").distinct()
-
-
-def _sets_of(nodes: DataFrame, texts: DataFrame, n: int, common) -> DataFrame:
-    """The ordered sets of some documents. A short list of them goes to the texts, not the other way round."""
-    order = F.arrow_udf(lambda column: pa.array([ordered_set(x.as_py(), n, common.value) for x in column],
-                                                pa.list_(pa.int64())), "array<long>")
-    wanted = materialize(nodes.select(F.col(nodes.columns[0]).alias("doc_id")).distinct())
-    wanted = F.broadcast(wanted) if wanted.count() <= SHORT_LIST else wanted
-    return materialize(texts.join(wanted, "doc_id").select(F.col("doc_id").alias("node"), order("text").alias("ngrams")))
-
-
-def _in_blocks(known: DataFrame, probes: DataFrame, payload: DataFrame) -> GroupedData:
-    """Deals ``probes`` and what they may link to into groups of bounded size, with a payload for each node.
-
-    A probe meets the nodes of its centre that are at most one step of ``scale`` away. Both sides of a large
-    group are split, so that each probe meets each member in exactly one block.
-    """
-    near = known.withColumn("own", F.col("scale")).withColumn(
-        "scale", F.explode(F.array(*(F.col("scale") + i for i in (-1, 0, 1)))))
-    blocks = near.groupBy("centre", "scale").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    sizes = materialize(blocks.join(probes.groupBy("centre", "scale").agg(
-        F.ceil(F.count("*") / BLOCK).alias("probe_blocks")), ["centre", "scale"]))
-
-    def numbers(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-
-    def dealt(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(count))
-
-    columns = ["centre", "node", F.col("own").alias("scale"), "root", F.col("scale").alias("group")]
-    members = near.join(sizes, ["centre", "scale"]).select(
-        *columns, dealt("blocks").alias("block"), numbers("probe_blocks").alias("probes"), F.lit(True).alias("member"))
-    probes = probes.withColumn("own", F.col("scale")).join(sizes, ["centre", "scale"]).select(
-        *columns, numbers("blocks").alias("block"), dealt("probe_blocks").alias("probes"), F.lit(False).alias("member"))
-    payload = payload.toDF("node", "payload")
-    return members.union(probes).join(payload, "node").groupBy("centre", "group", "block", "probes")
-
-
-def _links_beside_centres(others: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between the groups that the centres' links leave apart.
+def _groups(classes: DataFrame, percent: int) -> DataFrame:
+    """``(centre, node)``: sets that share one of their first n-grams and may be similar by size have a centre in common.
 
-    Only nodes outside their centre's group are probes, and only where a centre's nodes belong to several groups.
+    On the logarithmic scale of sizes, similar sets are at most one step apart, so they share one of two bands.
     """
-    parts = connected_components(linked.select(F.col("centre").alias("a"), F.col("node").alias("b")))
-    known = (others.join(parts, "node", "left").withColumn("root", F.coalesce("component", "node")).drop("component")
-             .join(parts.select(F.col("node").alias("centre"), F.col("component").alias("centre_root")), "centre", "left"))
-    apart = known.groupBy("centre").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("centre")
-    known = materialize(known.join(apart, "centre").select(
-        "centre", "node", "scale", "root", (F.col("root") != F.coalesce("centre_root", "centre")).alias("probe")))
-    return _in_blocks(known, known.where("probe"), sets).applyInArrow(
-        lambda key, rows: _block_links(rows, percent), "a long, b long").distinct()
+    scale = F.floor(F.log("size") / math.log(100 / percent) + 1e-9).cast("int")
+    first = classes.select("node", scale.alias("scale"), F.explode("first").alias("ngram"))
+    shared = first.groupBy("ngram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("ngram")
+    first = first.join(shared, "ngram").select(
+        "ngram", "node", F.explode(F.array("scale", F.col("scale") + 1)).alias("band"))
+    centres = first.groupBy("ngram", "band").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
+    return first.join(centres.where("centre < last"), ["ngram", "band"]).select("centre", "node").distinct()
+
+
+def _dealt(count: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), count)
+
+
+def _in_blocks(groups: DataFrame) -> DataFrame:
+    """Adds the number of ``blocks`` of each group and each node's own one."""
+    sizes = groups.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    return groups.join(sizes, "centre").withColumn("own", _dealt(F.col("blocks")))
+
+
+def _first_block_and_others(groups: DataFrame) -> DataFrame:
+    """Blocks in which the nodes of each block meet those of the group's first one."""
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    return groups.select(
+        "centre", "node", F.col("node").alias("root"), (F.col("own") == 0).alias("member"), "own", F.lit(0).alias("probes"),
+        F.explode(F.when(F.col("own") == 0, everywhere).otherwise(F.array("own"))).alias("block"),
+    ).withColumn("probe", F.col("own") == F.col("block")).drop("own")
+
+
+def _apart_and_others(groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """Blocks in which nodes outside their group's largest component meet all nodes but those of the first block."""
+    known = groups.join(parts, "node", "left").withColumn("root", F.coalesce("component", "node")).drop("component")
+    largest = (known.groupBy("centre", "root").agg(F.count("*").alias("n"))
+               .groupBy("centre").agg(F.max_by("root", F.struct("n", "root")).alias("largest")))
+    known = known.where("own > 0").join(largest, "centre")
+    apart = known.where("root != largest")
+    known = known.join(apart.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "centre")
+    zero, columns = F.lit(0).cast("long"), ["centre", "node", "root"]
+    members = known.select(*columns, F.lit(True).alias("member"), F.lit(False).alias("probe"), F.col("own").alias("block"),
+                           F.explode(F.sequence(zero, F.col("parts") - 1)).alias("probes"))
+    return members.union(known.where("root != largest").select(
+        *columns, F.lit(False), F.lit(True), F.explode(F.sequence(zero + 1, F.col("blocks") - 1)), _dealt(F.col("parts"))))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from alphaframe.llm import ngram_join
 from alphaframe.llm.benchmark_overlap import BenchmarkIndex, find_benchmark_items
 from alphaframe.llm.byte_bpe import Vocabulary, vocabulary_file
 from alphaframe.llm.components import connected_components
@@ -16,7 +17,7 @@ from alphaframe.llm.encoding import Transducer, decode, encode, round_trip
 from alphaframe.llm.language_crf import detect_language, fit_languages, forward_backward, marginals
 from alphaframe.llm.license_scan import MIT_TEXT, find_licenses
 from alphaframe.llm.line_dedup import drop_shared_lines
-from alphaframe.llm.ngram_join import PrefixTree, ngram_components, similar
+from alphaframe.llm.ngram_join import PrefixTree, ngram_components
 from alphaframe.llm.token_counts import count_tokens, token_count, whole_tokens
 from alphaframe.llm.toxicity import Lexicon, learn_lexicon, toxicity
 from alphaframe.llm.training_order import permute, read_training_order, write_training_order
@@ -157,7 +158,9 @@ def near_texts():
     return texts
 
 
-def test_ngram_components_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [256, 3])
+def test_ngram_components_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)  # with small blocks, a group's sets meet in several of them
     texts, n, percent = near_texts(), 4, 85
     sets = []
     for text in texts:
@@ -175,6 +178,10 @@ def test_ngram_components_equal_brute_force(spark):
         i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def similar(a, b, percent):
+    return 100 * len({*a} & {*b}) >= percent * len({*a} | {*b})
+
+
 def test_prefix_tree_finds_all_similar_sets():
     draw = np.random.default_rng(2)
     sets = [np.unique(draw.integers(0, 40, draw.integers(1, 40))) for _ in range(60)] * 2
