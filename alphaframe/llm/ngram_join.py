@@ -4,8 +4,9 @@ A document is the set of its n-gram hashes in one global order: n-grams that man
 last, by frequency class, and the hash decides within a class. Two similar sets must then share one of
 their first few n-grams, and those are rare ones.
 
-Equal sets count as one class. Classes of similar size that share such an n-gram form a group, named after the
-smallest of them, and each group is searched with prefix trees of ordered sets: a walk shares the overlap with
+Equal sets count as one class. A class goes on only if it shares a due part of its first n-grams with others, which
+few do by chance. Classes of similar size that share a first n-gram then form a group, named after the smallest of
+them, and each group is searched with prefix trees of ordered sets: a walk shares the overlap with
 common beginnings, leaves a subtree when the n-grams that remain can't reach the similarity, and passes by sets
 that are known to be connected already. The sets of a large group are dealt into blocks. All blocks are searched
 for the sets of the first one; what that leaves apart from the rest is then searched for in the other blocks.
@@ -32,7 +33,12 @@ from .storage import stored
 COMMON = 0.001
 HASH_BITS = 58
 BLOCK = 256
-WORDS_KEPT = 100_000
+WORDS_KEPT = 250_000
+#: Beginnings of sets are longer by so many hundredths of the set than it takes to share one n-gram with every similar
+#: set, so that about as many must be shared.
+EXTRA = 5
+#: Rows of an n-gram that is common are spread over so many keys.
+SALTS = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,12 +98,13 @@ def ordered_set(text: str | None, n: int, common: tuple[np.ndarray, np.ndarray])
 
 
 def _describe(texts: pa.Array, n: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> pa.Array:
-    """Of each text: set size, 128-bit name of the set, and the first n-grams, one of which any similar set has too."""
+    """Of each text: set size, 128-bit name of the set, and the first n-grams (see ``_due``)."""
     rows = []
     for text in texts:
         ngrams = ordered_set(text.as_py(), n, common)
-        first = ngrams[:len(ngrams) - -(-percent * len(ngrams) // 100) + 1] if len(ngrams) else ngrams
-        rows.append({"size": len(ngrams), "name": hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest(), "first": first})
+        size = len(ngrams)
+        first = ngrams[:size - -(-percent * size // 100) + max(1, size * EXTRA // 100)] if size else ngrams
+        rows.append({"size": size, "name": hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest(), "first": first})
     return pa.array(rows, pa.struct({"size": pa.int64(), "name": pa.binary(), "first": pa.list_(pa.int64())}))
 
 
@@ -182,7 +189,8 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     rows = stored(texts.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*"), "ngram_sets")
     classes = rows.where("size > 0 and doc_id is not null").groupBy("name").agg(
         F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("first").alias("first"))
-    groups = stored(_in_blocks(_groups(classes, percent)), "ngram_groups")
+    sharing = stored(_sharing(classes, percent), "ngram_beginnings")
+    groups = stored(_in_blocks(_groups(sharing, percent)), "ngram_groups")
 
     def search(blocks: DataFrame) -> DataFrame:
         found = (texts.join(blocks, F.col("doc_id") == F.col("node")).groupBy("centre", "block", "probes")
@@ -202,15 +210,37 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
-def _groups(classes: DataFrame, percent: int) -> DataFrame:
+def _due(size: Column, percent: int) -> Column:
+    """How many of its first n-grams a set has in common with those of any similar set, at least.
+
+    Of the n-grams that two similar sets share, each beginning leaves out only as many as come after it, and the
+    smaller set has at least ``percent`` hundredths of the larger one's size.
+    """
+    return F.greatest(F.lit(1), F.floor(F.floor(size * percent / 100) * EXTRA / 100))
+
+
+def _sharing(classes: DataFrame, percent: int) -> DataFrame:
+    """``(node, size, ngrams)`` of the sets that share enough of their first n-grams with others.
+
+    Counting an n-gram's sets and finding them again take one shuffle. A common n-gram counts as shared.
+    """
+    common = F.col("ngram") >= 1 << HASH_BITS
+    first = classes.select("node", "size", F.explode("first").alias("ngram")).withColumn(
+        "salt", F.when(common, F.pmod(F.xxhash64("node"), F.lit(SALTS))).otherwise(0)).repartition("ngram", "salt")
+    ends = [end(F.struct("node", "size")).alias(name) for end, name in ((F.min, "low"), (F.max, "high"))]
+    shared = first.groupBy("ngram", "salt").agg(*ends).where((F.col("low") < F.col("high")) | common)
+    return (first.join(shared.select("ngram", "salt"), ["ngram", "salt"])
+            .groupBy("node").agg(F.first("size").alias("size"), F.collect_list("ngram").alias("ngrams"))
+            .where(F.size("ngrams") >= _due(F.col("size"), percent)))
+
+
+def _groups(sharing: DataFrame, percent: int) -> DataFrame:
     """``(centre, node)``: sets that share one of their first n-grams and may be similar by size have a centre in common.
 
     On the logarithmic scale of sizes, similar sets are at most one step apart, so they share one of two bands.
     """
     scale = F.floor(F.log("size") / math.log(100 / percent) + 1e-9).cast("int")
-    first = classes.select("node", scale.alias("scale"), F.explode("first").alias("ngram"))
-    shared = first.groupBy("ngram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("ngram")
-    first = first.join(shared, "ngram").select(
+    first = sharing.select("node", F.explode("ngrams").alias("ngram"), scale.alias("scale")).select(
         "ngram", "node", F.explode(F.array("scale", F.col("scale") + 1)).alias("band"))
     centres = first.groupBy("ngram", "band").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
     return first.join(centres.where("centre < last"), ["ngram", "band"]).select("centre", "node").distinct()
