@@ -39,6 +39,8 @@ WORDS_KEPT = 250_000
 EXTRA = 5
 #: Rows of an n-gram that is common are spread over so many keys.
 SALTS = 64
+#: So many rows that name a text and its block are sent to every task; a longer list is joined by a shuffle of the texts.
+SHORT_LIST = 200_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -193,6 +195,8 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     groups = stored(_in_blocks(_groups(sharing, percent)), "ngram_groups")
 
     def search(blocks: DataFrame) -> DataFrame:
+        blocks = stored(blocks, "ngram_blocks")
+        blocks = F.broadcast(blocks) if blocks.count() <= SHORT_LIST else blocks
         found = (texts.join(blocks, F.col("doc_id") == F.col("node")).groupBy("centre", "block", "probes")
                  .applyInArrow(lambda rows: _block_links(rows, n, percent, common.value), "a long, b long"))
         return stored(found.distinct(), "ngram_links")

@@ -161,6 +161,7 @@ def near_texts():
 @pytest.mark.parametrize("block", [256, 3])
 def test_ngram_components_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "BLOCK", block)  # with small blocks, a group's sets meet in several of them
+    monkeypatch.setattr(ngram_join, "SHORT_LIST", 0 if block == 3 else 200_000)  # one case for each way to join
     texts, n, percent = near_texts(), 4, 85
     sets = []
     for text in texts:
