@@ -1,6 +1,7 @@
 """Gradient-boosted regression trees with an L2 penalty on leaf values, fitted on packed rows.
 
-Every tree is grown level by level from sums of residuals and row counts by node, feature and bin. A split gains
+Every tree is grown level by level from sums of residuals and row counts by node, feature and bin. Features that the
+rows of a day have in common are summed by day first, so a row is counted once for all of them. A split gains
 G_l^2 / (n_l + l2) + G_r^2 / (n_r + l2) - G^2 / (n + l2), and a leaf is worth rate * G / (n + l2), where G is the
 sum of its residuals. Rows are sampled for each tree and shard, features for each tree.
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from ..operators.correlation import spearman
 from ..session import materialize
 from .design import FoldDesign, expand_role
-from .packing import Packed, pack
+from .packing import Layout, Packed, pack
 from .store import SCORERS, FoldModel, ModelStore, complete, score_stored
 from .trees import IMPORTANCE_SCHEMA, LOG_SCHEMA, TreeRun, choose
 
@@ -32,7 +33,9 @@ BINS = 64
 EDGE_ROWS = 20_000
 TASK_BYTES = 1 << 27
 #: Folds that are tuned and stored together; the driver holds their ensembles.
-FOLDS_TOGETHER = 16
+FOLDS_TOGETHER = 32
+#: Settings that one task fits on the same samples.
+SETTINGS_TOGETHER = 4
 SHARDS = 8
 #: Trees after which shards that are too large for one task store what is left to explain.
 TREES_TOGETHER = 20
@@ -67,14 +70,18 @@ class Ensemble:
 
     def stages(self, x: np.ndarray, counts: list[int]) -> np.ndarray:
         """Scores of packed rows with the first k trees, for each k in ``counts`` (ascending), a column each."""
-        total, out, done, every = np.full(len(x), self.base), [], 0, np.arange(len(x))
-        inner = self.features.shape[1]
+        total, out, done = np.full(len(x), self.base), [], 0
+        inner, columns = self.features.shape[1], np.ascontiguousarray(x.T)
+
+        def value(tree: int, node: int):
+            if node >= inner:
+                return self.values[tree, node - inner]
+            above = columns[self.features[tree, node]] > self.thresholds[tree, node]
+            return np.where(above, value(tree, 2 * node + 2), value(tree, 2 * node + 1))
+
         for count in counts:
-            for features, thresholds, values in zip(self.features[done:count], self.thresholds[done:count], self.values[done:count]):
-                node = np.zeros(len(x), np.int64)
-                while len(node) and node[0] < inner:
-                    node = 2 * node + 1 + (x[every, features[node]] > thresholds[node])
-                total = total + values[node - inner]
+            for tree in range(done, min(count, len(self.values))):
+                total = total + value(tree, 0)
             done = max(done, count)
             out.append(total)
         return np.stack(out, 1)
@@ -85,49 +92,100 @@ class Ensemble:
 
 
 @dataclass
-class Shard:
-    """Binned rows of one shard and what is left of their targets."""
-
-    number: int
-    cells: np.ndarray   # feature * BINS + bin
-    left: np.ndarray
-    node: np.ndarray | None = None
-    taken: np.ndarray | None = None   # rows sampled for the tree
-    taken_cells: np.ndarray | None = None
-    taken_left: np.ndarray | None = None
-
-    def sums(self, tree: int, level: int, splits: np.ndarray, params: BoostingParams) -> np.ndarray:
-        """(residuals, rows) by node of the level, feature and bin, over the rows sampled for the tree."""
-        self.descend(splits, level)
-        if self.taken is None:
-            draw = np.random.default_rng([params.seed, tree, self.number]).random(len(self.left))
-            self.taken = np.flatnonzero(draw < params.sampling)
-            self.taken_cells = self.cells[self.taken]
-            self.taken_left = np.repeat(self.left[self.taken], self.cells.shape[1])
-        width = self.cells.shape[1] * BINS
-        cells, size = self.taken_cells, 2**level * width
-        if level:
-            cells = cells + ((self.node[self.taken, None] - (2**level - 1)) * width).astype(np.int32)
-        cells = cells.ravel()
-        return np.stack([np.bincount(cells, self.taken_left, size), np.bincount(cells, minlength=size)]).reshape(2, 2**level, -1, BINS)
-
-    def descend(self, splits: np.ndarray, level: int) -> None:
-        """Moves all rows down to ``level``; ``splits`` holds (feature, bin) of the nodes above."""
-        if self.node is None:
-            self.node = np.zeros(len(self.left), np.int64)
-        while len(self.node) and self.node[0] < 2**level - 1:
-            feature, bin_ = splits[self.node].T
-            here = self.cells[np.arange(len(self.node)), feature] - feature * BINS
-            self.node = 2 * self.node + 1 + (here > bin_)
-
-    def finish(self, splits: np.ndarray, values: np.ndarray, depth: int) -> None:
-        self.descend(splits, depth)
-        self.left = self.left - values[self.node - (2**depth - 1)]
-        self.node = self.taken = None
-
-
-def best_splits(sums: np.ndarray, columns: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node (feature, bin), its gain, and (residuals, rows) of both children.
+class Rows:
+    """Binned rows of one or more shards. Features that a day's rows have in common are binned once a day."""
+
+    shards: list[tuple[int, int]]   # number and length of each, in order
+    day: np.ndarray
+    own: dict[int, np.ndarray]      # bins by row
+    daily: dict[int, np.ndarray]    # bins by day
+
+    def above(self, feature: int, bin_: int) -> np.ndarray:
+        """Which rows lie above the bin."""
+        return self.own[feature] > bin_ if feature in self.own else (self.daily[feature] > bin_).take(self.day, mode="clip")
+
+    def descend(self, node: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """The place of each row in the next level; ``splits`` holds (feature, bin) of each node of this one."""
+        right = np.zeros(len(node), bool)
+        for i, (feature, bin_) in enumerate(splits.tolist()):
+            if bin_ < BINS:
+                right |= (node == i) & self.above(feature, bin_)
+        return 2 * node + right
+
+    def place(self, splits: np.ndarray, level: int) -> np.ndarray:
+        """The place of each row in ``level`` of a tree with ``splits`` in heap order."""
+        node = np.zeros(len(self.day), np.int16)
+        for above in range(level):
+            node = self.descend(node, splits[2**above - 1:2**(above + 1) - 1])
+        return node
+
+
+def drawn_features(p: int, tree: int, params: BoostingParams) -> np.ndarray:
+    """The features that the tree may use, in order."""
+    return np.sort(np.random.default_rng([params.seed, tree]).permutation(p)[:max(1, round(p * params.sampling))])
+
+
+class Sample:
+    """The rows and features drawn for one tree, ready to be counted by bin.
+
+    Two features of rows are counted at once, by pairs of bins; features of days from sums by day."""
+
+    def __init__(self, rows: Rows, tree: int, params: BoostingParams):
+        draws = [np.random.default_rng([params.seed, tree, number]).random(n) for number, n in rows.shards]
+        self.rows = np.flatnonzero(np.concatenate(draws) < params.sampling)
+        self.features = drawn_features(len(rows.own) + len(rows.daily), tree, params)
+        own, daily = ([i for i, f in enumerate(self.features.tolist()) if f in kind] for kind in (rows.own, rows.daily))
+        self.pairs = []
+        for pair in (own[i:i + 2] for i in range(0, len(own), 2)):
+            cells = np.zeros(len(self.rows), np.int64)
+            for i in pair:
+                cells = cells * BINS + rows.own[self.features[i]].take(self.rows, mode="clip")
+            self.pairs.append((pair, cells, np.bincount(cells, minlength=BINS**len(pair))))
+        self.daily = daily
+        if daily:
+            bins = np.stack([rows.daily[self.features[i]] for i in daily], 1)
+            self.bins_of_days = (bins + np.arange(len(daily)) * BINS).ravel()
+            self.days, self.day = len(bins), rows.day.take(self.rows)
+            self.rows_of_days = np.bincount(self.day, minlength=self.days)
+
+    def sums(self, level: int, node: np.ndarray, left: np.ndarray, above: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """(residuals, rows) by node of the level, feature and bin.
+
+        With the sums of the level ``above`` and the numbers of rows on either side of its nodes, only the rows on
+        the smaller sides are counted; the other sides have the rest."""
+        nodes, node, left = 2**level, node.take(self.rows, mode="clip").astype(np.int64), left.take(self.rows, mode="clip")
+        some = None
+        if above is not None:
+            nodes, right = nodes // 2, above[1][1] < above[1][0]
+            some = np.flatnonzero(np.stack([~right, right], 1).ravel().take(node, mode="clip"))
+            node, left = node.take(some, mode="clip") >> 1, left.take(some, mode="clip")
+        out = np.empty((2, nodes, len(self.features), BINS))
+
+        def count(cells: np.ndarray, size: int, rows: np.ndarray) -> np.ndarray:
+            if level:
+                cells = (cells if some is None else cells.take(some, mode="clip")) + node * size
+                rows = np.bincount(cells, minlength=nodes * size)
+            return np.stack([np.bincount(cells, left, nodes * size), rows])
+
+        for pair, cells, rows in self.pairs:
+            found = count(cells, BINS**len(pair), rows).reshape(2, nodes, -1, BINS)
+            out[:, :, pair[-1]] = found.sum(2)
+            if len(pair) == 2:
+                out[:, :, pair[0]] = found.sum(3)
+        if self.daily:
+            width = len(self.daily)
+            found = [np.bincount(self.bins_of_days, np.repeat(days, width), width * BINS)
+                     for days in count(self.day, self.days, self.rows_of_days).reshape(-1, self.days)]
+            out[:, :, self.daily] = np.reshape(found, (2, nodes, width, BINS))
+        if above is None:
+            return out
+        rest, right = above[0] - out, right[:, None, None]
+        return np.stack([np.where(right, rest, out), np.where(right, out, rest)], 2).reshape(2, 2 * nodes, -1, BINS)
+
+
+def best_splits(sums: np.ndarray, features: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node (feature, bin), its gain, and (residuals, rows) of both children. ``sums`` has a row for each of
+    ``features``.
 
     Of equal gains the first feature and bin win. Nodes without a gain send all rows left."""
     total = sums[:, :, :1].sum(3, keepdims=True)
@@ -136,13 +194,13 @@ def best_splits(sums: np.ndarray, columns: np.ndarray, params: BoostingParams) -
     with np.errstate(divide="ignore", invalid="ignore"):
         worth = sides[:, 0] ** 2 / (sides[:, 1] + params.l2)
         gain = worth.sum(0) - total[0] ** 2 / (total[1] + params.l2)
-    allowed = (sides[:, 1] >= max(params.min_child_weight, 1)).all(0) & columns[:, None] & (gain > 1e-12)
+    allowed = (sides[:, 1] >= max(params.min_child_weight, 1)).all(0) & (gain > 1e-12)
     gain = np.where(allowed, gain, 0).reshape(len(gain), -1)
     at = gain.argmax(1)
-    nodes, split = np.arange(len(at)), np.stack([at // BINS, at % BINS], 1)
+    nodes, split = np.arange(len(at)), np.stack([features[at // BINS], at % BINS], 1)
     gains = gain[nodes, at]
+    children = sides[:, :, nodes, at // BINS, at % BINS]
     split[gains == 0] = 0, BINS
-    children = sides[:, :, nodes, split[:, 0], np.minimum(split[:, 1], BINS - 1)]
     children[:, :, gains == 0] = np.stack([total[:, gains == 0, 0, 0], np.zeros((2, (gains == 0).sum()))])
     return split, gains, children
 
@@ -168,16 +226,11 @@ class Growth:
     def done(self) -> bool:
         return self.tree >= self.params.n_estimators
 
-    def columns(self) -> np.ndarray:
-        """The features that the tree may use."""
-        p = len(self.edges)
-        chosen = np.random.default_rng([self.params.seed, self.tree]).permutation(p)[:max(1, round(p * self.params.sampling))]
-        return np.isin(np.arange(p), chosen)
-
-    def grow(self, sums: np.ndarray) -> bool:
-        """Adds the level that ``sums`` describes; true if that completes the tree."""
-        split, gains, children = best_splits(sums, self.columns(), self.params)
+    def grow(self, sums: np.ndarray, features: np.ndarray) -> bool:
+        """Adds the level that ``sums`` of ``features`` describe; true if that completes the tree."""
+        split, gains, children = best_splits(sums, features, self.params)
         np.add.at(self.gains, split[:, 0], gains)
+        self.sides = children[:, 1]  # rows on either side of each node
         self.splits[-1] = np.concatenate([self.splits[-1], split])
         if self.level < self.params.max_depth:
             return False
@@ -200,33 +253,51 @@ def bin_edges(x: np.ndarray) -> np.ndarray:
     return np.quantile(x, at, axis=0, method="lower").T.astype("f4")
 
 
-def binned(number: int, x: np.ndarray, left: np.ndarray, edges: np.ndarray) -> Shard:
-    bins = np.stack([np.searchsorted(e, column) for e, column in zip(edges, x.T)], 1)
-    return Shard(number, (bins + np.arange(len(edges)) * BINS).astype(np.int32), left)
+def binned(edges: np.ndarray, shards: list[tuple[int, int]], day: np.ndarray, own: np.ndarray, layout: Layout) -> Rows:
+    """Bins packed rows: ``own`` features by row, the others by day."""
+    def bins(feature: int, values: np.ndarray) -> np.ndarray:
+        return np.searchsorted(edges[feature], values).astype(np.uint8)
+
+    first, last = (int(day.min()), int(day.max())) if len(day) else (0, 0)
+    return Rows(shards, day.astype(np.int64) - first, {f: bins(f, own[:, i]) for i, f in enumerate(layout.own.tolist())},
+                {f: bins(f, layout.days[first:last + 1, f]) for f in range(len(edges)) if f not in layout.own})
+
+
+def fit_together(rows: Rows, y: np.ndarray, edges: np.ndarray, base: float, settings: list[BoostingParams]) -> list[Ensemble]:
+    """The ensemble of each setting. All have the same seed and sampling, so each sample is drawn once."""
+    growths, left = [Growth(base, edges, params) for params in settings], [y - base for _ in settings]
+    for tree in range(max(params.n_estimators for params in settings)):
+        sample = Sample(rows, tree, settings[0])
+        for i, growth in enumerate(growths):
+            if growth.done:
+                continue
+            node, level, grown, above = np.zeros(len(y), np.int16), 0, False, None
+            while not grown:
+                sums = sample.sums(level, node, left[i], above)
+                grown = growth.grow(sums, sample.features)
+                above = sums, growth.sides
+                node = rows.descend(node, growth.splits[-2 if grown else -1][2**level - 1:])
+                level += 1
+            left[i] -= growth.values[-1].take(node.astype(np.int64), mode="clip")
+    return [growth.ensemble() for growth in growths]
 
 
 def fit_rows(shards: dict[int, tuple[np.ndarray, np.ndarray]], edges: np.ndarray, base: float, params: BoostingParams) -> Ensemble:
     """The ensemble of rows in memory, given as packed features and targets by shard."""
-    growth = Growth(base, edges, params)
-    parts = [binned(number, x, y - base, edges) for number, (x, y) in sorted(shards.items())]
-    while not growth.done:
-        while not growth.grow(sum(part.sums(growth.tree, growth.level, growth.splits[-1], params) for part in parts)):
-            pass
-        for part in parts:
-            part.finish(growth.splits[-2], growth.values[-1], params.max_depth)
-    return growth.ensemble()
+    x, y = (np.concatenate([shards[number][i] for number in sorted(shards)]) for i in (0, 1))
+    layout = Layout(np.arange(len(edges)), np.zeros((1, len(edges)), "f4"))
+    rows = binned(edges, [(number, len(shards[number][1])) for number in sorted(shards)], np.zeros(len(y), int), x, layout)
+    return fit_together(rows, y, edges, base, [params])[0]
 
 
-def _rows(batches: Iterator[pa.RecordBatch], p: int) -> dict[int, dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """Packed features and targets by fold and shard."""
-    found: dict[int, dict[int, list]] = {}
+def _shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Days, own features and targets by shard."""
+    found: dict[int, list] = {}
     for batch in batches:
         for row in batch.to_pylist():
-            found.setdefault(row["fold"], {}).setdefault(row["shard"], []).append(
-                ((row["block"], row["piece"]), np.frombuffer(row["x"], "<f4"), np.frombuffer(row["y"], "<f4")))
-    return {fold: {shard: (np.concatenate([x for _, x, _ in sorted(parts, key=lambda part: part[0])]).reshape(-1, p),
-                           np.concatenate([y for _, _, y in sorted(parts, key=lambda part: part[0])]).astype(float))
-                   for shard, parts in shards.items()} for fold, shards in found.items()}
+            found.setdefault(row["shard"], []).append(((row["block"], row["piece"]), layout.read(row)))
+    return {shard: tuple(map(np.concatenate, zip(*(part for _, part in sorted(found[shard], key=lambda x: x[0])))))
+            for shard in sorted(found)}
 
 
 ENSEMBLE = "unit int, base double, features binary, thresholds binary, values binary, gains binary"
@@ -251,7 +322,7 @@ def fit_folds(design: FoldDesign, packed: Packed, units: dict[int, tuple[int, Bo
     """The ensemble of each unit, a (fold, setting), fitted on the fold's rows of ``role`` (train or refit).
 
     The bins' edges are quantiles of every k-th row of each piece, about ``EDGE_ROWS`` of a fold."""
-    folds, spark, p = {f.fold: f for f in design.folds}, design.rows.sparkSession, len(packed.centre)
+    folds, spark, p, layout = {f.fold: f for f in design.folds}, design.rows.sparkSession, len(packed.centre), packed.layout
     windows = {fold: packed.window(folds[fold], role) for fold, _ in units.values()}
     sizes = {fold: packed.moments(window)[0] for fold, window in windows.items()}
     units = {unit: pair for unit, pair in units.items() if sizes[pair[0]]}
@@ -267,7 +338,8 @@ def fit_folds(design: FoldDesign, packed: Packed, units: dict[int, tuple[int, Bo
         for batch in batches:
             for row in batch.to_pylist():
                 step = -(-sizes[row["fold"]] // EDGE_ROWS)
-                x, y = np.frombuffer(row["x"], "<f4").reshape(-1, p)[::step], np.frombuffer(row["y"], "<f4")
+                day, own, y = layout.read(row)
+                x = layout.features(day[::step], own[::step])
                 yield pa.RecordBatch.from_arrays([pa.array([row["fold"]], pa.int32()), pa.array([x.tobytes()], pa.binary()),
                                                   pa.array([float(y.astype(float).sum())])], ["fold", "x", "total"])
 
@@ -285,67 +357,79 @@ def fit_folds(design: FoldDesign, packed: Packed, units: dict[int, tuple[int, Bo
              rows_of([(fold, fold) for fold in windows]).mapInArrow(sample, "fold int, x binary, total double")
              .repartition(len(windows), "fold").mapInArrow(edges, "fold int, edges binary, base double").collect()}
 
-    whole = [unit for unit, (fold, _) in units.items() if sizes[fold] * (p + 1) * 4 <= task_bytes]
+    whole = [unit for unit, (fold, _) in units.items() if sizes[fold] * (len(layout.own) + 2) * 4 <= task_bytes]
     split = [unit for unit in units if unit not in set(whole)]
     out = {}
     if whole:
+        alike: dict[tuple, list[int]] = {}
+        for unit in whole:
+            fold, params = units[unit]
+            alike.setdefault((-params.max_depth, fold, params.seed, params.sampling), []).append(unit)
+        # deep trees take longest and start first
+        tasks = [same[i:i + SETTINGS_TOGETHER] for _, same in sorted(alike.items()) for i in range(0, len(same), SETTINGS_TOGETHER)]
+
         def fit(batches):
             batches = [batch for batch in batches if batch.num_rows]
             if batches:
-                unit = batches[0]["unit"][0].as_py()
-                fold, params = units[unit]
-                yield _packed_ensemble(unit, fit_rows(_rows(batches, p)[fold], *known[fold], params))
-
-        place = {unit: i for i, unit in enumerate(whole)}
-        number = F.element_at(F.create_map(*[F.lit(x) for pair in place.items() for x in pair]), F.col("unit"))
-        found = rows_of([(unit, units[unit][0]) for unit in whole]).repartitionById(len(whole), number).mapInArrow(fit, ENSEMBLE)
+                task = tasks[batches[0]["unit"][0].as_py()]
+                found = _shards(batches, layout)
+                day, own, y = map(np.concatenate, zip(*found.values()))
+                edges, base = known[units[task[0]][0]]
+                rows = binned(edges, [(number, len(part[2])) for number, part in found.items()], day, own, layout)
+                del batches, found, day, own
+                yield from map(_packed_ensemble, task, fit_together(rows, y, edges, base, [units[unit][1] for unit in task]))
+
+        found = (rows_of([(i, units[task[0]][0]) for i, task in enumerate(tasks)]).repartitionById(len(tasks), F.col("unit"))
+                 .mapInArrow(fit, ENSEMBLE))
         out = {row["unit"]: unpacked_ensemble(row, units[row["unit"]][1].max_depth) for row in found.collect()}
     for unit in split:
-        out[unit] = _fit_by_levels(rows_of([(unit, units[unit][0])]), *known[units[unit][0]], units[unit][1])
+        out[unit] = _fit_by_levels(rows_of([(unit, units[unit][0])]), layout, *known[units[unit][0]], units[unit][1])
     return out
 
 
-def _fit_by_levels(rows: DataFrame, edges: np.ndarray, base: float, params: BoostingParams) -> Ensemble:
+def _fit_by_levels(rows: DataFrame, layout: Layout, edges: np.ndarray, base: float, params: BoostingParams) -> Ensemble:
     """Fits one ensemble by a job for each level over stored shards."""
-    growth, p = Growth(base, edges, params), len(edges)
+    growth = Growth(base, edges, params)
     shards = rows.select("shard").distinct().count()
 
     def store(batches):
-        for found in _rows(batches, p).values():
-            for number, (x, y) in found.items():
-                part = binned(number, x, y - base, edges)
-                yield as_batch(part)
+        for number, (day, own, y) in _shards(batches, layout).items():
+            yield as_batch(number, day, own, y - base)
 
-    def as_batch(part):
-        return pa.RecordBatch.from_arrays([pa.array([part.number], pa.int32()), pa.array([part.cells.tobytes()], pa.binary()),
-                                           pa.array([part.left.tobytes()], pa.binary())], ["shard", "cells", "residuals"])
+    def as_batch(number, day, own, left):
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number], pa.int32()), *(pa.array([part.tobytes()], pa.binary()) for part in (day, own, left.astype(float)))],
+            ["shard", "day", "own", "residuals"])
 
     def load(batches, splits, values):
         for batch in batches:
             for row in batch.to_pylist():
-                part = Shard(row["shard"], np.frombuffer(row["cells"], np.int32).reshape(-1, p), np.frombuffer(row["residuals"]))
+                day, left = np.frombuffer(row["day"], "<i4"), np.frombuffer(row["residuals"])
+                own = np.frombuffer(row["own"], "<f4").reshape(len(day), len(layout.own))
+                part = binned(edges, [(row["shard"], len(day))], day, own, layout)
                 for split, value in zip(splits, values):
-                    part.finish(split, value, params.max_depth)
-                yield part
+                    left = left - value.take(part.place(split, params.max_depth))
+                yield part, day, own, left
 
-    schema = "shard int, cells binary, residuals binary"
+    schema = "shard int, day binary, own binary, residuals binary"
     table, stored = materialize(rows.repartitionById(shards, F.col("shard")).mapInArrow(store, schema)), 0
     while not growth.done:
         splits, values, now, tree, level = growth.splits[stored:-1], growth.values[stored:], growth.splits[-1], growth.tree, growth.level
 
         def add_up(batches, splits=splits, values=values, now=now, tree=tree, level=level):
-            for part in load(batches, splits, values):
-                sums = part.sums(tree, level, now, params).reshape(2, -1)
+            for part, _, _, left in load(batches, splits, values):
+                sums = Sample(part, tree, params).sums(level, part.place(now, level), left).reshape(2, -1)
                 yield pa.RecordBatch.from_pydict({"cell": np.arange(sums.shape[1]), "residuals": sums[0], "n": sums[1]})
 
         found = (table.mapInArrow(add_up, "cell long, residuals double, n double").groupBy("cell")
                  .agg(F.sum("residuals"), F.sum("n")).toArrow())
         sums = np.zeros((2, found.num_rows))
         sums[:, np.asarray(found[0])] = np.asarray(found[1]), np.asarray(found[2])
-        if growth.grow(sums.reshape(2, 2**level, p, BINS)) and growth.tree - stored >= TREES_TOGETHER:
+        features = drawn_features(len(edges), tree, params)
+        if growth.grow(sums.reshape(2, 2**level, len(features), BINS), features) and growth.tree - stored >= TREES_TOGETHER:
             splits, values = growth.splits[stored:-1], growth.values[stored:]
-            table = materialize(table.mapInArrow(
-                lambda batches, splits=splits, values=values: map(as_batch, load(batches, splits, values)), schema))
+            table = materialize(table.mapInArrow(lambda batches, splits=splits, values=values: (
+                as_batch(part.shards[0][0], day, own, left) for part, day, own, left in load(batches, splits, values)), schema))
             stored = growth.tree
     return growth.ensemble()
 

@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .design import FoldDesign
-from .packing import Packed, pack
+from .packing import Packed, ScaledRows, pack
 from .store import SCORERS, FoldModel
 
 #: Packed rows of a fold that one task trains on its own.
 TASK_BYTES = 1 << 27
+#: Validation rows that go through a network together.
+ROWS_AT_ONCE = 1 << 14
 #: Folds beyond that whose stored shards exist at the same time.
 FOLDS_TOGETHER = 32
 
@@ -121,25 +123,24 @@ def gradients(layers: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray, y: np.
     return found[::-1], float(error @ error) / len(y)
 
 
-def sgd_epoch(flat: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray,
+def sgd_epoch(flat: np.ndarray, sizes: list[int], x: np.ndarray | ScaledRows, y: np.ndarray,
               params: NetworkParams, rng) -> tuple[np.ndarray, float]:
     """One shuffled pass of mini-batch gradient descent in single precision; the new weights and the sum of squared
     errors on the way."""
     flat = flat.astype(np.float32)
     layers, order, total = unpack(flat, sizes), rng.permutation(len(y)), 0.0
-    x, y = x[order], y[order]
     rate, ends = np.float32(params.learning_rate), np.cumsum(sizes[1:-1])[:-1]
     for start in range(0, len(y), params.batch_size):
-        batch = slice(start, start + params.batch_size)
+        batch = order[start:start + params.batch_size]
         masks = None
         if params.dropout:
-            kept = rng.random((len(y[batch]), sum(sizes[1:-1])), dtype=np.float32) >= params.dropout
+            kept = rng.random((len(batch), sum(sizes[1:-1])), dtype=np.float32) >= params.dropout
             masks = np.split(kept * np.float32(1 / (1 - params.dropout)), ends, axis=1)
         found, loss = gradients(layers, x[batch], y[batch], masks, params.weight_decay)
         for (w, b), (slope_w, slope_b) in zip(layers, found):  # views of ``flat``
             w -= rate * slope_w
             b -= rate * slope_b
-        total += loss * len(y[batch])
+        total += loss * len(batch)
     return flat, total
 
 
@@ -196,14 +197,14 @@ class TrainResult:
     best_epoch: dict[int, int] = field(default_factory=dict)
 
 
-Shards = dict[tuple[bool, int], tuple[np.ndarray, np.ndarray]]
+Shards = dict[tuple[bool, int], tuple[ScaledRows, np.ndarray]]
 
 
 class Trainer:
     """What a task needs to train units on their packed rows."""
 
     def __init__(self, packed: Packed, result: TrainResult, params: NetworkParams):
-        self.params, self.sizes = params, result.sizes
+        self.params, self.sizes, self.layout = params, result.sizes, packed.layout
         self.scaling = {unit: ((packed.spread / scale).astype("f4"), ((packed.centre - mean) / scale).astype("f4"))
                         for unit, (mean, scale) in result.scaling.items()}
 
@@ -216,15 +217,13 @@ class Trainer:
         for batch in batches:
             for row in batch.to_pylist():
                 shard = found.setdefault(row["unit"], {}).setdefault((row["train"], row["shard"]), [])
-                shard.append(((row["block"], row["piece"]), np.frombuffer(row["x"], "<f4"), np.frombuffer(row["y"], "<f4")))
+                shard.append(((row["block"], row["piece"]), self.layout.read(row)))
         out = {}
         for unit, shards in found.items():
-            factor, shift = self.scaling[unit]
             out[unit] = {}
             for key in sorted(shards):
-                pieces = sorted(shards.pop(key), key=lambda piece: piece[0])
-                x = np.concatenate([piece[1] for piece in pieces]).reshape(-1, len(factor))
-                out[unit][key] = x * factor + shift, np.concatenate([piece[2] for piece in pieces])
+                day, own, y = map(np.concatenate, zip(*(part for _, part in sorted(shards.pop(key), key=lambda piece: piece[0]))))
+                out[unit][key] = ScaledRows(self.layout, day, own, *self.scaling[unit]), y
         return out
 
     def passes(self, unit: int, shards: Shards, weights: np.ndarray, epoch: int) -> list[tuple[int, float, np.ndarray]]:
@@ -242,8 +241,10 @@ class Trainer:
         n, total, weights = 0, 0.0, weights.astype("f4")
         for (train, _), (x, y) in shards.items():
             if not train:
-                away = predict(weights, self.sizes[unit], x) - y
-                n, total = n + len(y), total + float(away @ away)
+                for start in range(0, len(y), ROWS_AT_ONCE):
+                    some = slice(start, start + ROWS_AT_ONCE)
+                    away = predict(weights, self.sizes[unit], x[some]) - y[some]
+                    n, total = n + len(away), total + float(away @ away)
         return n, total
 
 

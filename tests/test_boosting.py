@@ -4,10 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from alphaframe.models.boosting import (GRID, BoostingParams, bin_edges, boosted_walk_forward, fit_folds, fit_rows,
-                                        settings_by_fit)
-from alphaframe.models.packing import pack
+from alphaframe.models.boosting import (GRID, BoostingParams, bin_edges, binned, boosted_walk_forward, fit_folds, fit_rows,
+                                        fit_together, settings_by_fit)
+from alphaframe.models.packing import Layout, pack
 from test_models import made_up_design
 
 PLAIN = BoostingParams(max_depth=1, learning_rate=0.5, n_estimators=1, min_child_weight=1, l2=1.0, sampling=1.0)
@@ -52,6 +53,21 @@ def test_trees_equal_an_exhaustive_search():
     assert np.allclose(found, score)
 
 
+def test_features_of_days_and_settings_fitted_together_change_no_tree():
+    draw = np.random.default_rng(5)
+    layout, day = Layout(np.array([1, 3, 4]), draw.normal(size=(20, 6)).astype("f4")), np.sort(draw.integers(0, 20, 900))
+    own = draw.normal(size=(900, 3)).astype("f4")
+    x = layout.features(day, own)
+    assert (x[:, [1, 3, 4]] == own).all() and (x[:, [0, 2, 5]] == layout.days[day][:, [0, 2, 5]]).all()
+    y, edges = x[:, 0] * x[:, 3] + x[:, 4] + draw.normal(size=900), bin_edges(x)
+    settings = [BoostingParams(max_depth=depth, n_estimators=n, learning_rate=0.2) for depth, n in ((3, 9), (1, 12), (3, 5))]
+    together = fit_together(binned(edges, [(0, 400), (1, 500)], day, own, layout), y, edges, 0.5, settings)
+    for params, found in zip(settings, together):
+        alone = fit_rows({0: (x[:400], y[:400]), 1: (x[400:], y[400:])}, edges, 0.5, params)
+        assert (found.features == alone.features).all() and (found.thresholds == alone.thresholds).all()
+        assert np.allclose(found.values, alone.values)
+
+
 def test_first_trees_equal_a_shorter_fit():
     draw = np.random.default_rng(4)
     x, y = draw.normal(size=(300, 4)).astype("f4"), draw.normal(size=300)
@@ -74,6 +90,16 @@ def test_where_a_fold_is_fitted_does_not_change_its_trees(spark):
     assert np.allclose(one.values, many.values) and one.base == pytest.approx(many.base)
 
 
+def test_rows_keep_only_what_differs_within_a_day(spark):
+    design = made_up_design(spark)
+    design.rows = design.rows.withColumn("x", F.concat(F.array(F.sin("t")), "x"))
+    design.features = ["season", *design.features]
+    packed, params = pack(design, 3), BoostingParams(max_depth=2, n_estimators=21, learning_rate=0.2, min_child_weight=3)
+    assert packed.layout.own.tolist() == [1, 2, 3]
+    one, many = (fit_folds(design, packed, {7: (1, params)}, "train", size)[7] for size in (1 << 20, 0))
+    assert (one.features == many.features).all() and np.allclose(one.values, many.values)
+
+
 def test_walk_forward_finds_the_signal_and_its_features(spark):
     design = made_up_design(spark)
     grid = [BoostingParams(max_depth=2, learning_rate=0.2, n_estimators=n, min_child_weight=w) for n in (1, 40) for w in (3, 1000)]
