@@ -1,5 +1,7 @@
 """Walk-forward folds, the rows they use, and the full study, each against a direct computation."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ from alphaframe.models.boosting import BoostingParams
 from alphaframe.models.network import NetworkParams
 from alphaframe.operators import folds as fl
 from alphaframe.operators.folds import SplitSpec
-from alphaframe.plans import models, network, panel, walk_forward
+from alphaframe.plans import inputs, models, network, panel, walk_forward
 
 SHORT = SplitSpec(train=252, val=63, purge=21, test=21, step=462)
 
@@ -71,3 +73,12 @@ def test_capacity_report_sums_up_the_folds(spark, sf0001):
     history = network.capacity_sweep(spark, sf0001, 2, SHORT, params, sizes, panel="model_panel").toPandas()
     assert history.groupby("architecture")["epoch"].apply(list).to_dict() == {"one": [1, 2], "two": [1, 2]}
     assert set(history["fold"]) == {2}
+
+
+def test_panel_brings_its_target_without_a_join_by_asset_and_day(spark, sf001):
+    key = ["universe", "trade_date", "portfolio"]
+    found = inputs.panel_with_target(spark, sf001)
+    joined = panel.feature_panel(spark, sf001).join(panel.forward_excess_return(spark, sf001).select(*key, "target"), key, "left")
+    assert found.count() == joined.count() > 0 and found.select(joined.columns).exceptAll(joined).isEmpty()
+    by_asset = [bool(re.search(r"portfolio#\d+ = portfolio#\d+", x._jdf.queryExecution().optimizedPlan().toString())) for x in (found, joined)]
+    assert by_asset == [False, True]
