@@ -4,6 +4,7 @@ network gradients, and the tree and network jobs on small inputs built here."""
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from alphaframe.models import network as nn
 from alphaframe.models import trees as tr
 from alphaframe.models.design import FoldDesign, expand_role, fold_bounds, fold_design
 from alphaframe.models.linear import centred_system, ridge_solution, spread, triangle
+from alphaframe.models.packing import Layout, Packed
 from alphaframe.operators.folds import SplitSpec
 from alphaframe.plans import models as pm
 from alphaframe.plans import network as pn
@@ -208,3 +210,17 @@ def test_one_shard_trains_by_plain_gradient_descent(spark):
     assert np.allclose([h[3] for h in got.history], losses, rtol=1e-4)
     assert got.best_epoch == {0: best[2]}
     assert np.allclose(got.weights[0], best[1], atol=1e-4)
+
+
+def test_network_rows_keep_features_of_days_once():
+    draw, p = np.random.default_rng(8), 6
+    layout, day = Layout(np.array([2, 5]), draw.normal(size=(30, p)).astype("f4")), draw.integers(0, 30, 5000).astype("i4")
+    own, y = draw.normal(size=(5000, 2)).astype("f4"), draw.normal(size=5000).astype("f4")
+    result = nn.TrainResult(scaling={1: (draw.normal(size=p), draw.uniform(1, 2, p))}, sizes={1: [p, 4, 1]})
+    trainer = nn.Trainer(Packed(None, 21, np.zeros(p), np.ones(p), {}, layout), result, nn.NetworkParams())
+    piece = {"unit": 1, "train": True, "shard": 0, "block": 0, "piece": 0, "n": 5000,
+             "day": day.tobytes(), "x": own.tobytes(), "y": y.tobytes()}
+    rows, _ = trainer.read([pa.RecordBatch.from_pylist([piece])])[1][True, 0]
+    mean, scale = result.scaling[1]
+    assert np.allclose(rows[np.arange(5000)], (layout.features(day, own) - mean) / scale, atol=1e-5)
+    assert rows.day.nbytes + rows.own.nbytes + rows.layout.days.nbytes < 5000 * p * 4 * 0.6
