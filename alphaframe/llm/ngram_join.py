@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -239,15 +239,23 @@ def _sharing(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _groups(sharing: DataFrame, percent: int) -> DataFrame:
-    """``(centre, node)``: sets that share one of their first n-grams and may be similar by size have a centre in common.
+    """``(centre, node)``: sets that share due many of their first n-grams and may be similar by size have a centre in
+    common.
 
-    On the logarithmic scale of sizes, similar sets are at most one step apart, so they share one of two bands.
+    On the logarithmic scale of sizes, similar sets are at most one step apart, so they share one of two bands. A long
+    set meets many centres by a single n-gram. It leaves those that it shares fewest n-grams with, as long as they make
+    less than half of the due ones: of what two similar sets share, one n-gram at least then keeps its centre in both.
     """
     scale = F.floor(F.log("size") / math.log(100 / percent) + 1e-9).cast("int")
-    first = sharing.select("node", F.explode("ngrams").alias("ngram"), scale.alias("scale")).select(
-        "ngram", "node", F.explode(F.array("scale", F.col("scale") + 1)).alias("band"))
+    spare = F.floor((_due(F.col("size"), percent) - 1) / 2)
+    first = sharing.select("node", F.explode("ngrams").alias("ngram"), scale.alias("scale"), spare.alias("spare")).select(
+        "ngram", "node", "spare", F.explode(F.array("scale", F.col("scale") + 1)).alias("band"))
     centres = first.groupBy("ngram", "band").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    return first.join(centres.where("centre < last"), ["ngram", "band"]).select("centre", "node").distinct()
+    met = (first.join(centres.where("centre < last"), ["ngram", "band"])
+           .groupBy("node", "band", "centre").agg(F.count("*").alias("shared"), F.first("spare").alias("spare")))
+    fewest = Window.partitionBy("node", "band").orderBy("shared", "centre")
+    return (met.withColumn("upto", F.sum("shared").over(fewest)).where("upto > spare")
+            .select("centre", "node").distinct())
 
 
 def _dealt(count: Column) -> Column:
@@ -255,8 +263,9 @@ def _dealt(count: Column) -> Column:
 
 
 def _in_blocks(groups: DataFrame) -> DataFrame:
-    """Adds the number of ``blocks`` of each group and each node's own one."""
-    sizes = groups.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    """Adds the number of ``blocks`` of each group and each node's own one. A node alone is no group."""
+    sizes = (groups.groupBy("centre").agg(F.count("*").alias("nodes")).where("nodes > 1")
+             .select("centre", F.ceil(F.col("nodes") / BLOCK).alias("blocks")))
     return groups.join(sizes, "centre").withColumn("own", _dealt(F.col("blocks")))
 
 

@@ -179,6 +179,22 @@ def test_ngram_components_equal_brute_force(spark, monkeypatch, block):
         i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_long_sets_meet_copies_but_not_every_chance_partner(spark):
+    draw, percent, sets = np.random.default_rng(3), 85, []
+    for i in range(12):
+        base = draw.integers(1000, 1 << 50, 300)
+        base[:10] = range(10) if i == 0 else draw.integers(0, 10, 1)  # all sets share a number with the first two
+        sets += [np.unique(np.where(draw.random(300) < change, draw.integers(1000, 1 << 50, 300), base)) for change in (0, 0.05)]
+    rows = [(i, len(x), x[:len(x) - -(-percent * len(x) // 100) + len(x) * ngram_join.EXTRA // 100].tolist()) for i, x in enumerate(sets)]
+    classes = spark.createDataFrame(rows, "node long, size long, first array<long>")
+    centres = {i: set() for i in range(len(sets))}
+    for row in ngram_join._groups(ngram_join._sharing(classes, percent), percent).collect():
+        centres[row["node"]].add(row["centre"])
+    pairs = [(i, j) for i, j in itertools.combinations(centres, 2) if similar(sets[i], sets[j], percent)]
+    assert len(pairs) > 6 and all(centres[i] & centres[j] for i, j in pairs)
+    assert {i for i in centres if 0 in centres[i]} == {0, 1}
+
+
 def similar(a, b, percent):
     return 100 * len({*a} & {*b}) >= percent * len({*a} | {*b})
 
