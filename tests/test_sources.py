@@ -6,6 +6,8 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from alphaframe.plans import panel
 from alphaframe.session import scratch_path
 from alphaframe.sources.clean import upsert_factor_table
@@ -115,3 +117,21 @@ def test_report_files_are_sorted_and_ends_are_found(spark):
     ends = report_ends(rows.withColumnRenamed("end", "note"), ["k"], 3).collect()
     assert [(r["end"], r["position"], r["k"]) for r in sorted(ends, key=lambda r: (r["end"], r["position"]))] == [
         ("first", 1, None), ("first", 2, 0.0), ("first", 3, 1.0), ("last", 1, 4999.0), ("last", 2, 4998.0), ("last", 3, 4997.0)]
+
+
+def test_scores_of_one_model_stay_in_many_tasks(spark):
+    from alphaframe.sources.predictions import long_scores
+    store = spark.range(400).selectExpr(
+        "'run_a' run_tag", "date_add(date'2020-01-01', cast(id as int)) trade_date", "'u' universe", "'SMALL LoBM' portfolio",
+        "1 fold", "cast(id as double) pred_ridge", "cast(null as double) pred_nn")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        tasks = long_scores(store).groupBy("model", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {row["model"] for row in tasks} == {"ridge"} and sum(row["count"] for row in tasks) == 400
+    assert len(tasks) > 1
