@@ -290,7 +290,7 @@ def fit_rows(shards: dict[int, tuple[np.ndarray, np.ndarray]], edges: np.ndarray
     return fit_together(rows, y, edges, base, [params])[0]
 
 
-def _shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def read_shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Days, own features and targets by shard."""
     found: dict[int, list] = {}
     for batch in batches:
@@ -317,22 +317,17 @@ def unpacked_ensemble(row, depth: int) -> Ensemble:
                     np.frombuffer(row["values"], "<f8").reshape(-1, inner + 1), np.frombuffer(row["gains"], "<f8"))
 
 
-def fit_folds(design: FoldDesign, packed: Packed, units: dict[int, tuple[int, BoostingParams]], role: str,
-              task_bytes: int = TASK_BYTES) -> dict[int, Ensemble]:
-    """The ensemble of each unit, a (fold, setting), fitted on the fold's rows of ``role`` (train or refit).
+def unit_pieces(packed: Packed, units: list[tuple[int, int]], windows: dict[int, range]) -> DataFrame:
+    """The packed pieces of each unit's fold, with the numbers of the unit and the fold. ``units`` lists both."""
+    spans = packed.pieces.sparkSession.createDataFrame(
+        [(unit, fold, block) for unit, fold in units for block in windows[fold]], "unit int, fold int, block int")
+    return packed.pieces.join(F.broadcast(spans), "block")  # a few numbers for each fold, whatever the panel
 
-    The bins' edges are quantiles of every k-th row of each piece, about ``EDGE_ROWS`` of a fold."""
-    folds, spark, p, layout = {f.fold: f for f in design.folds}, design.rows.sparkSession, len(packed.centre), packed.layout
-    windows = {fold: packed.window(folds[fold], role) for fold, _ in units.values()}
-    sizes = {fold: packed.moments(window)[0] for fold, window in windows.items()}
-    units = {unit: pair for unit, pair in units.items() if sizes[pair[0]]}
-    if not units:
-        return {}
 
-    def rows_of(pairs: list[tuple]) -> DataFrame:
-        """Pieces of each pair's fold, with the pair's number."""
-        spans = spark.createDataFrame([(i, fold, block) for i, fold in pairs for block in windows[fold]], "unit int, fold int, block int")
-        return packed.pieces.join(F.broadcast(spans), "block")  # a few numbers for each fold, whatever the panel
+def quantile_edges(packed: Packed, windows: dict[int, range]) -> dict[int, tuple[np.ndarray, float]]:
+    """The edges of the bins of each fold's features and its mean target."""
+    layout, p = packed.layout, len(packed.centre)
+    sizes = {fold: packed.moments(window)[0] for fold, window in windows.items()}
 
     def sample(batches):
         for batch in batches:
@@ -353,10 +348,27 @@ def fit_folds(design: FoldDesign, packed: Packed, units: dict[int, tuple[int, Bo
             yield pa.RecordBatch.from_arrays([pa.array([fold], pa.int32()), pa.array([found.tobytes()], pa.binary()),
                                               pa.array([sum(sorted(total for _, total in parts)) / sizes[fold]])], ["fold", "edges", "base"])
 
-    known = {row["fold"]: (np.frombuffer(row["edges"], "<f4").reshape(p, -1), row["base"]) for row in
-             rows_of([(fold, fold) for fold in windows]).mapInArrow(sample, "fold int, x binary, total double")
-             .repartition(len(windows), "fold").mapInArrow(edges, "fold int, edges binary, base double").collect()}
+    return {row["fold"]: (np.frombuffer(row["edges"], "<f4").reshape(p, -1), row["base"]) for row in
+            unit_pieces(packed, [(fold, fold) for fold in windows], windows).mapInArrow(sample, "fold int, x binary, total double")
+            .repartition(len(windows), "fold").mapInArrow(edges, "fold int, edges binary, base double").collect()}
+
+
+def fit_folds(design: FoldDesign, packed: Packed, units: dict[int, tuple[int, BoostingParams]], role: str,
+              task_bytes: int = TASK_BYTES) -> dict[int, Ensemble]:
+    """The ensemble of each unit, a (fold, setting), fitted on the fold's rows of ``role`` (train or refit).
+
+    The bins' edges are quantiles of every k-th row of each piece, about ``EDGE_ROWS`` of a fold."""
+    folds, layout = {f.fold: f for f in design.folds}, packed.layout
+    windows = {fold: packed.window(folds[fold], role) for fold, _ in units.values()}
+    sizes = {fold: packed.moments(window)[0] for fold, window in windows.items()}
+    units = {unit: pair for unit, pair in units.items() if sizes[pair[0]]}
+    if not units:
+        return {}
+
+    def rows_of(pairs: list[tuple]) -> DataFrame:
+        return unit_pieces(packed, pairs, windows)
 
+    known = quantile_edges(packed, windows)
     whole = [unit for unit, (fold, _) in units.items() if sizes[fold] * (len(layout.own) + 2) * 4 <= task_bytes]
     split = [unit for unit in units if unit not in set(whole)]
     out = {}
@@ -372,7 +384,7 @@ def fit_folds(design: FoldDesign, packed: Packed, units: dict[int, tuple[int, Bo
             batches = [batch for batch in batches if batch.num_rows]
             if batches:
                 task = tasks[batches[0]["unit"][0].as_py()]
-                found = _shards(batches, layout)
+                found = read_shards(batches, layout)
                 day, own, y = map(np.concatenate, zip(*found.values()))
                 edges, base = known[units[task[0]][0]]
                 rows = binned(edges, [(number, len(part[2])) for number, part in found.items()], day, own, layout)
@@ -393,7 +405,7 @@ def _fit_by_levels(rows: DataFrame, layout: Layout, edges: np.ndarray, base: flo
     shards = rows.select("shard").distinct().count()
 
     def store(batches):
-        for number, (day, own, y) in _shards(batches, layout).items():
+        for number, (day, own, y) in read_shards(batches, layout).items():
             yield as_batch(number, day, own, y - base)
 
     def as_batch(number, day, own, left):

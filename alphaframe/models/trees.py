@@ -1,44 +1,16 @@
-"""Random forests tuned per fold, and the tables that a run of tree ensembles returns.
-
-Each fit is a distributed MLlib job over one fold's rows (a range filter on the stored design
-rows), so no fold has to fit on one machine. Folds are independent and are submitted from a
-small thread pool, so several fits share the cluster at once. Per fold the grid is fitted on
-the training rows, every configuration scores the validation rows, and one distributed rank
-correlation per configuration picks the winner; only those few numbers, the chosen settings and
-the feature importances reach the driver. The winner is refitted on train plus validation and
-scores the test rows, which are written to the run folder fold by fold, so a run's output is
-read back from storage instead of being held in the driver.
-
-MLlib's trees differ from exact-split libraries: split points are binned (``maxBins``), an
-unlimited depth is capped at 30, and a minimum split size becomes half of it as a minimum child
-size.
-"""
+"""Settings of the tree ensembles, the choice among them, and the tables that their runs return."""
 
 from __future__ import annotations
 
 import itertools
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, StringType,
                                StructField, StructType)
 
-from ..operators.correlation import spearman
-from ..session import materialize
-from .design import FoldBounds, FoldDesign
-from .store import FoldModel, ModelStore, complete
-
 SEED = 42
-# Histogram memory per fit: more nodes of a level are split in one pass over the rows.
-TREE_MEMORY_MB = 1024
-MAX_DEPTH = 30  # MLlib's largest depth, standing in for "unlimited"
 
 # Forest defaults: 100 trees, unlimited depth, minimum split 20, square-root feature sampling.
 FOREST_DEFAULT = {"max_depth": None, "min_samples_split": 20, "max_features": "sqrt"}
@@ -48,44 +20,6 @@ FOREST_GRID = [{"max_depth": d, "min_samples_split": s, "max_features": m}
 FOREST_TREES = 100
 
 
-def forest_estimator(cfg: dict, n_trees: int = FOREST_TREES, seed: int = SEED) -> RandomForestRegressor:
-    depth = MAX_DEPTH if cfg["max_depth"] is None else int(cfg["max_depth"])
-    return RandomForestRegressor(
-        featuresCol="features", labelCol="y", numTrees=n_trees, maxDepth=depth,
-        minInstancesPerNode=max(1, int(cfg["min_samples_split"]) // 2),
-        featureSubsetStrategy=cfg["max_features"], subsamplingRate=1.0, bootstrap=True,
-        seed=seed, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
-
-
-@dataclass
-class TreeFamily:
-    """How one tree family is tuned: its grid, fallback, selection rule and minimum rows."""
-
-    name: str
-    grid: list[dict]
-    fallback: dict
-    make: callable
-    min_train: int = 2
-    settings: tuple = ()     # what ``make`` depends on besides the grid
-
-    def estimator(self, cfg: dict):
-        return self.make(cfg)
-
-
-def forest_family(grid: list[dict] = FOREST_GRID, n_trees: int = FOREST_TREES) -> TreeFamily:
-    return TreeFamily("rf", grid, FOREST_DEFAULT, lambda c: forest_estimator(c, n_trees),
-                      settings=(n_trees, SEED))
-
-
-def _vectors(df: DataFrame) -> DataFrame:
-    return df.withColumn("features", array_to_vector("x"))
-
-
-def validation_ics(preds: DataFrame) -> DataFrame:
-    """(config_id, val_ic): pooled Spearman over all validation rows."""
-    return spearman(preds, ["config_id"], "score", "y", "val_ic").select("config_id", "val_ic")
-
-
 def choose(ics: dict[int, float | None], n_configs: int) -> int | None:
     """Highest validation IC, ties to the earliest configuration; None if no IC exists."""
     best = None
@@ -98,40 +32,6 @@ def choose(ics: dict[int, float | None], n_configs: int) -> int | None:
     return best
 
 
-def run_fold(design: FoldDesign, fold: FoldBounds, family: TreeFamily, out_path: str) -> FoldModel:
-    """Tune, refit and score one fold. Its test scores go to the new folder ``out_path``, which the returned notes name."""
-    # the fold's training rows feed every fit of the grid: spread them over all cores once and
-    # keep them in memory for the fold
-    cores = design.rows.sparkSession.sparkContext.defaultParallelism
-    train = (_vectors(design.role_rows(fold, "train")).repartition(cores)
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    n_train = train.count()
-    test = _vectors(design.role_rows(fold, "test"))
-    keys = [F.lit(fold.fold).alias("fold"), "universe", "trade_date", "portfolio"]
-    if n_train < family.min_train:
-        (test.select(*keys, F.lit(None).cast("int").alias("config_id"), F.lit(None).cast("double").alias("score"),
-                     F.col("y").alias("target"))
-         .write.parquet(out_path))
-        train.unpersist()
-        return FoldModel(fold.fold, family.name, notes={"status": "too_few_rows", "scores": out_path})
-    val = _vectors(design.role_rows(fold, "val"))
-    # each forest scores the validation rows once and is dropped before the next one is fitted
-    preds = [materialize(family.estimator(cfg).fit(train).transform(val).select(
-        F.lit(cid).alias("config_id"), F.col("prediction").alias("score"), "y")) for cid, cfg in enumerate(family.grid)]
-    train.unpersist()
-    ics = {r["config_id"]: r["val_ic"] for r in validation_ics(reduce(DataFrame.unionByName, preds)).collect()}
-    best = choose(ics, len(family.grid))
-    cfg = family.fallback if best is None else family.grid[best]
-    refit = family.estimator(cfg).fit(_vectors(design.role_rows(fold, "refit")))
-    scored = refit.transform(test).select(
-        *keys, F.lit(best).cast("int").alias("config_id"), F.col("prediction").alias("score"), F.col("y").alias("target"))
-    scored.write.parquet(out_path)
-    return FoldModel(fold.fold, family.name, notes={
-        "status": "fitted" if best is not None else "fallback", "scores": out_path, "config_id": best,
-        "val_ics": [ics.get(cid) for cid in range(len(family.grid))],
-        "importances": refit.featureImportances.toArray().tolist()})
-
-
 PRED_SCHEMA = StructType([
     StructField("fold", IntegerType()), StructField("universe", StringType()),
     StructField("trade_date", DateType()),
@@ -158,33 +58,6 @@ class TreeRun:
     status: dict[int, str]
 
 
-def walk_forward(spark: SparkSession, design: FoldDesign, family: TreeFamily, out_path: str,
-                 parallelism: int = 4) -> TreeRun:
-    """Run every fold of ``design`` (``parallelism`` folds at a time) and read the run back.
-
-    Scores and results lie below ``out_path``. A run that finds folds of the same settings there, left by one that
-    stopped, goes on with the others.
-    """
-    store = ModelStore(spark, f"{out_path}/folds", (family.name, family.grid, family.settings, design.spec, design.features,
-                                                    design.first_date))
-
-    def fit(folds: list[int]) -> list[FoldModel]:
-        bounds = [f for f in design.folds if f.fold in folds]
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(lambda f: run_fold(design, f, family, f"{out_path}/scores/{uuid.uuid4().hex}"), bounds))
-
-    notes = {fold: model.notes for fold, model in complete(store, [f.fold for f in design.folds], fit, max(1, parallelism)).items()}
-    preds = (spark.read.schema(PRED_SCHEMA).parquet(*[note["scores"] for note in notes.values()]) if notes
-             else spark.createDataFrame([], PRED_SCHEMA))
-    fitted = {fold: note for fold, note in notes.items() if "val_ics" in note}
-    logs = [(fold, cid, family.name, ic, cid == note["config_id"], repr(cfg))
-            for fold, note in fitted.items() for cid, (ic, cfg) in enumerate(zip(note["val_ics"], family.grid))]
-    imps = [(fold, family.name, name, share) for fold, note in fitted.items() for name, share in zip(design.features, note["importances"])]
-    return TreeRun(preds, spark.createDataFrame(logs, LOG_SCHEMA),
-                   spark.createDataFrame(imps, IMPORTANCE_SCHEMA),
-                   {fold: note["status"] for fold, note in notes.items()})
-
-
 def mean_importance(importances: DataFrame) -> DataFrame:
     """Mean importance per feature across fitted folds; NULL and NaN values are ignored."""
     v = F.when(~F.isnan("importance"), F.col("importance"))

@@ -6,13 +6,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..models import forest as rf
 from ..models import trees as tr
-from ..models.boosting import GRID, BoostingParams, boosted_walk_forward
+from ..models.boosting import GRID, SHARDS, BoostingParams, boosted_walk_forward, quantile_edges
 from ..models.design import fold_design
+from ..models.packing import pack
 from ..operators import folds as fl
 from ..operators import signals as sg
 from ..session import scratch_path
@@ -38,25 +39,26 @@ def forest_fit(spark: SparkSession, root: str, fold: int | None = None,
     if not chosen:
         return spark.createDataFrame([], schema)
     f = chosen[0]
-    train = design.role_rows(f, "train").withColumn("features", array_to_vector("x"))
-    n_train = train.count()
+    packed = pack(design, SHARDS)
+    window = packed.window(f, "train")
+    n_train = packed.moments(window)[0]
     if n_train < 2:
         return spark.createDataFrame([], schema)
-    model = tr.forest_estimator(tr.FOREST_DEFAULT, n_trees).fit(train)
-    imp = model.featureImportances.toArray()
-    rows = [(f.fold, name, float(v), n_train, model.getNumTrees, int(model.totalNumNodes))
-            for name, v in zip(design.features, imp)]
+    forest, windows = rf.as_forests(f.fold, [tr.FOREST_DEFAULT], [0])[0][0], {f.fold: window}
+    grown = rf.grow_forests(packed, [forest], windows, quantile_edges(packed, windows), n_trees)
+    shares, nodes = rf.feature_shares(grown)[0]
+    rows = [(f.fold, name, share, n_train, n_trees, nodes) for name, share in zip(design.features, shares.tolist())]
     return spark.createDataFrame(rows, schema)
 
 
 def forest_walk_forward(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
                         grid: list[dict] = tr.FOREST_GRID, n_trees: int = tr.FOREST_TREES,
-                        parallelism: int = 4, panel: str | None = None, store: str | None = None) -> DataFrame:
+                        parallelism: int = 16, panel: str | None = None, store: str | None = None) -> DataFrame:
     """Out-of-sample forest scores of every fold's test rows: 12 settings tuned on pooled
     validation IC, the winner refitted on train plus validation. A run that stopped goes on in its folder ``store``."""
     design = fold_design(spark, root, spec, panel)
-    return tr.walk_forward(spark, design, tr.forest_family(grid, n_trees), store or scratch_path(spark, "forest_walk_forward"),
-                           parallelism).predictions
+    return rf.forest_walk_forward(spark, design, grid, n_trees, store or scratch_path(spark, "forest_walk_forward"),
+                                  parallelism).predictions
 
 
 def boosting_tuned(spark: SparkSession, root: str, spec: fl.SplitSpec = fl.SplitSpec(),
