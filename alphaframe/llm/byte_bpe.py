@@ -11,6 +11,7 @@ import heapq
 import json
 import os
 
+import numpy as np
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -25,6 +26,7 @@ PRE_TOKEN = regex.compile(
 #: From this many bytes on, merges are picked from a heap instead of a list.
 HEAP_FROM = 200
 NEVER = 1 << 60
+NO_RULE = np.iinfo(np.int32).max
 
 
 def byte_characters() -> dict[int, str]:
@@ -60,6 +62,7 @@ class Vocabulary:
         merges = (m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"])
         self.rules = [(ids[a], ids[b], ids[a + b]) for a, b in merges]
         self.rank = {(a, b): r for r, (a, b, _) in reversed([*enumerate(self.rules)])}
+        self._rules = None
         self.special = {t["content"]: t["id"] for t in file.get("added_tokens", [])}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
         self.special_pattern = self.special and regex.compile(
@@ -100,6 +103,48 @@ class Vocabulary:
                     heapq.heappush(heap, (s, k))
         return [i for i in ids if i is not None]
 
+    def _arrays(self) -> tuple[np.ndarray, ...]:
+        """Ids of bytes, ranks of pairs of bytes, merged ids by rank, and all pairs in order with their ranks."""
+        if self._rules is None:
+            pairs = np.array([a << 32 | b for a, b in self.rank], np.int64)
+            order = np.argsort(pairs)
+            ranks = np.array([*self.rank.values()], np.int32)[order]
+            of_bytes = np.array([self.rank.get((a, b), NO_RULE) for a in self.byte_ids for b in self.byte_ids], np.int32)
+            self._rules = (np.array(self.byte_ids, np.int32), of_bytes, np.array([merged for _, _, merged in self.rules], np.int32),
+                           pairs[order], ranks)
+        return self._rules
+
+    def merge_all(self, joined: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``merge`` for many pre-tokens side by side, given in a row with the length of each: all their ids in a row,
+        and the number of each one's ids."""
+        byte_ids, of_bytes, merged, pairs, ranks_of_pairs = self._arrays()
+        data, word = np.frombuffer(joined, np.uint8), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        ids, rank, done = byte_ids[data], np.full(len(data), NO_RULE, np.int32), []
+        rank[:-1] = np.where(word[1:] == word[:-1], of_bytes[data[:-1].astype(np.int32) << 8 | data[1:]], NO_RULE)
+        while len(ids):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            size = np.diff(first, append=len(ids))
+            least = np.minimum.reduceat(rank, first)
+            on = np.repeat(least < NO_RULE, size)
+            done.append((word[~on], ids[~on]))
+            at = np.flatnonzero((rank == np.repeat(least, size))[on])
+            word, ids, rank = word[on], ids[on], rank[on]
+            at = at[np.diff(word[at], prepend=-1) != 0]  # the leftmost of equals
+            ids[at] = merged[rank[at]]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            word, ids, rank = word[kept], ids[kept], rank[kept]
+            at -= np.arange(len(at))
+            left = np.concatenate([at, at[at > 0] - 1])
+            rank[left] = NO_RULE
+            left = left[left + 1 < len(ids)]
+            left = left[word[left] == word[left + 1]]
+            wanted = ids[left].astype(np.int64) << 32 | ids[left + 1]
+            found = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+            rank[left] = np.where(pairs[found] == wanted, ranks_of_pairs[found], NO_RULE)
+        word, ids = map(np.concatenate, zip(*done)) if done else (word, ids)
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(sizes))
+
     def segments(self, text: str) -> list[tuple[str, int | None]]:
         """The parts of a text: plain text with id None, or a special token with its id."""
         if not any(token in text for token in self.special):
@@ -107,6 +152,11 @@ class Vocabulary:
         return [(part, self.special.get(part)) for part in self.special_pattern.split(text) if part]
 
 
+def split_pieces(text: str) -> list[str]:
+    """What stands before the first space or line break, and the pieces behind each, without their space."""
+    return text.replace("\n", " \n").split(" ")
+
+
 class PieceCache(dict):
     """What a function makes of a text's pieces, kept for as many pieces as fit.
 
@@ -128,17 +178,20 @@ class PieceCache(dict):
         else:
             value = self.function(piece if piece[0] == "\n" else " " + piece)
         if len(piece) <= self.longest:
-            if len(self) >= self.keep:
-                self.older = self.copy()
-                self.clear()
-            self[piece] = value
+            self.add({piece: value})
         return value
 
+    def add(self, values: dict) -> None:
+        if len(self) >= self.keep:
+            self.older = self.copy()
+            self.clear()
+        self.update(values)
+
     def of_text(self, text: str) -> list:
         """The function's values for the text's pieces, in order."""
         if not text:
             return []
-        first, *rest = text.replace("\n", " \n").split(" ")
+        first, *rest = split_pieces(text)
         values = [*map(self.__getitem__, rest)]
         if None in values or not first or first[-1].isspace():
             return [self.function(text)]

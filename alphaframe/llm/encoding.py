@@ -20,9 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from .byte_bpe import PRE_TOKEN, PieceCache, Vocabulary, broadcast_vocabulary, parsed
+from .byte_bpe import PRE_TOKEN, PieceCache, Vocabulary, broadcast_vocabulary, parsed, split_pieces
 
 DECODE_STEP = 65_536
+#: Characters of texts whose pieces are looked up together.
+TEXTS_TOGETHER = 1 << 18
 
 
 def sufficient_lookahead(vocabulary: Vocabulary) -> int:
@@ -82,6 +84,47 @@ class Transducer:
         """Token ids of a text as consecutive 32-bit integers."""
         return b"".join(self.pieces.of_text(text))
 
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """``encode`` for each text. Some texts at a time look up each of their pieces once and merge new ones side by side."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size >= TEXTS_TOGETHER:
+                yield from self._encode_some(some)
+                some, size = [], 0
+        yield from self._encode_some(some)
+
+    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
+        parts = [split_pieces(text) for text in texts]
+        firsts = [part.pop(0) for part in parts]
+        found = set().union(*parts)
+        self._learn([piece for piece in found if piece not in self.pieces])
+        known = {piece: self.pieces[piece] for piece in found}
+        for text, first, rest in zip(texts, firsts, parts):
+            if first and not first[-1].isspace():
+                try:
+                    yield b"".join([self._encode_piece(first), *map(known.__getitem__, rest)])
+                    continue
+                except TypeError:  # a piece without ids of its own, so the text is encoded as a whole
+                    pass
+            yield self.encode(text)
+
+    def _learn(self, new: list[str]) -> None:
+        """Keeps the ids of all new pieces that are worth it and hold no special token."""
+        special, older, longest = self.vocabulary.special, self.pieces.older, self.pieces.longest
+        new = [piece for piece in new if piece not in older and piece and len(piece) <= longest and not piece[-1].isspace()]
+        texts = [piece if piece[0] == "\n" else " " + piece for piece in new]
+        joined = "".join(texts)  # falls into the same pre-tokens as each text alone
+        if any(token in joined for token in special):
+            return
+        if texts:
+            sizes = np.array([len(word if joined.isascii() else word.encode()) for word in PRE_TOKEN.findall(joined)])
+            ids, n_ids = self.vocabulary.merge_all(joined.encode(), sizes)
+            last = np.searchsorted(np.cumsum(sizes), np.cumsum([len(text.encode()) for text in texts]))
+            data, ends = ids.tobytes(), [0, *(np.cumsum(n_ids)[last] * 4).tolist()]
+            self.pieces.add(dict(zip(new, map(data.__getitem__, map(slice, ends, ends[1:])))))
+
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
         decoder, token = codecs.getincrementaldecoder("utf-8")("replace"), self.vocabulary.token_bytes
@@ -111,7 +154,7 @@ def encode(spark: SparkSession, text: Column, vocabulary_path: str | None = None
 
     def ids(texts: pa.Array) -> pa.Array:
         encoder = transducer(vocabulary)
-        return _id_lists([encoder.encode(x.as_py() or "") for x in texts])
+        return _id_lists([*encoder.encode_all(x.as_py() or "" for x in texts)])
 
     return F.arrow_udf(ids, "array<int>")(text)
 
@@ -132,7 +175,7 @@ def round_trip(spark: SparkSession, text: Column, vocabulary_path: str | None =
 
     def both(texts: pa.Array) -> pa.Array:
         coder = transducer(vocabulary)
-        rows = [coder.encode(x.as_py() or "") for x in texts]
+        rows = [*coder.encode_all(x.as_py() or "" for x in texts)]
         decoded = pa.array([coder.decode(np.frombuffer(x, np.int32)) for x in rows], pa.string())
         return pa.StructArray.from_arrays([_id_lists(rows), decoded], ["ids", "text"])
 

@@ -62,12 +62,13 @@ def sequences(docs: DataFrame, length: int, vocabulary_path: str | None = None)
     end = np.array([max(vocabulary.special.values(), default=0)], kind)
 
     def cut(batches):
-        part, at, rest, first, encode_text = TaskContext.get().partitionId(), 0, np.zeros(0, kind), 0, transducer(shared).encode
+        part, at, rest, first, coder = TaskContext.get().partitionId(), 0, np.zeros(0, kind), 0, transducer(shared)
         for batch in batches:
             records = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            encoded = coder.encode_all(text.as_py() or "" for text in batch["text"])
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 first = first if len(rest) else doc or 0
-                ids = np.frombuffer(encode_text(text.as_py() or ""), np.int32)
+                ids = np.frombuffer(ids, np.int32)
                 rest = np.concatenate([rest, ids.astype(kind), end])
                 while len(rest) >= length:
                     records.append(np.int64(first).tobytes() + rest[:length].tobytes())

@@ -53,6 +53,16 @@ def test_encoding_equals_library_and_round_trips(spark, library):
         assert tuple(row["both"]) == (row["ids"], row["back"])
 
 
+def test_new_words_of_many_texts_are_merged_side_by_side(vocabulary, library):
+    draw, coder = random.Random(4), Transducer(vocabulary)
+    words = ["".join(draw.choices("theinrsé7'", k=draw.randint(1, 12))) for _ in range(3000)]  # made up for this test
+    texts = [*(text or "" for text in ODD), *(" ".join(draw.choices(words, k=50)) for _ in range(200))]
+    one_by_one, coder._encode_piece = [], lambda text, encode=coder._encode_piece: one_by_one.append(text) or encode(text)
+    found = [np.frombuffer(ids, "i4").tolist() for ids in coder.encode_all(texts)]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(one_by_one) <= len(texts)  # the first word of each
+
+
 def test_long_runs_need_no_more_than_the_lookahead(vocabulary, library):
     transducer, draw, whole = Transducer(vocabulary), random.Random(1), whole_tokens(vocabulary)
     for letters in ("a", "theinr", "abcdefghijklmnopqrstuvwxyz", "=-_"):
