@@ -231,7 +231,7 @@ def grow_forests(packed: Packed, forests: list[Forest], windows: dict[int, range
         x = bin_matrix(edges[:, 1::2], shards, layout)
         y = np.concatenate([part[2] for part in shards.values()]).astype(float) - base
         lengths = [(shard, len(part[2])) for shard, part in shards.items()]
-        del pieces, shards
+        del pieces, shards, batch
         sizes = sorted({size for _, size in forest.settings})
         depths = [depth for depth, _ in forest.settings]
         settings = [(depth, sizes.index(size)) for depth, size in forest.settings]
