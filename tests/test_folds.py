@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alphaframe.models.boosting import BoostingParams
+from alphaframe.models.design import finished_panel_design
 from alphaframe.models.network import NetworkParams
 from alphaframe.operators import folds as fl
 from alphaframe.operators.folds import SplitSpec
@@ -82,3 +83,18 @@ def test_panel_brings_its_target_without_a_join_by_asset_and_day(spark, sf001):
     assert found.count() == joined.count() > 0 and found.select(joined.columns).exceptAll(joined).isEmpty()
     by_asset = [bool(re.search(r"portfolio#\d+ = portfolio#\d+", x._jdf.queryExecution().optimizedPlan().toString())) for x in (found, joined)]
     assert by_asset == [False, True]
+
+
+def test_design_computes_its_panel_once(spark):
+    dates, seen = pd.bdate_range("2021-03-01", periods=12).date.tolist(), spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        seen.add(1)
+        return value
+
+    rows = [("u", d, name, float(i)) for i, d in enumerate(dates) for name in ("a", "b")]
+    table = spark.createDataFrame(rows, "universe string, trade_date date, portfolio string, size double")
+    table = table.withColumn("trade_date", F.udf(counted, "date").asNondeterministic()("trade_date")).withColumn("target", F.col("size"))
+    found = finished_panel_design(table, SplitSpec(5, 3, 2, 2, 2), "target")
+    assert {(r["trade_date"], r["t"], r["x"][0]) for r in found.rows.collect()} == {(d, i, float(i)) for i, d in enumerate(dates)}
+    assert (len(found.folds), found.first_date, seen.value) == (1, dates[0], len(rows))
