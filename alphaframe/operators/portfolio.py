@@ -209,13 +209,23 @@ def trading_days_later(calendar: DataFrame, delay: int) -> DataFrame:
             .where(F.col("later").isNotNull()))
 
 
+def daily_turnover(held: DataFrame, calendar: DataFrame, rebalances: DataFrame) -> DataFrame:
+    """(model, trade_date, turnover) of the held weights on rebalance dates that are return dates."""
+    trade_days = calendar.join(rebalances.select(F.col("rebalance_date").alias("trade_date")),
+                               "trade_date", "left_semi").select("model", "trade_date")
+    held_on_trade_days = held.join(trade_days, ["model", "trade_date"], "left_semi")
+    return turnover(held_on_trade_days, trade_days, ["model"], "trade_date")
+
+
 def backtest_daily(held: DataFrame, returns: DataFrame, calendar: DataFrame,
-                   rebalances: DataFrame, cost_bps: float = 10.0, delay: int = 0) -> DataFrame:
+                   rebalances: DataFrame, cost_bps: float = 10.0, delay: int = 0,
+                   traded: DataFrame | None = None) -> DataFrame:
     """Daily gross and net return of the held weights; turnover on rebalances that trade.
 
     gross_ret = sum(weight * ret) with a missing or NULL return counting 0. Turnover is charged
     on rebalance dates that are return dates, against the previous such date's holdings. With a
-    ``delay``, every date holds and trades what was due that many trading days before.
+    ``delay``, every date holds and trades what was due that many trading days before. Backtests of
+    the same holdings can share their ``daily_turnover`` as ``traded``.
     """
     def due(table: DataFrame) -> DataFrame:
         if not delay:
@@ -229,13 +239,10 @@ def backtest_daily(held: DataFrame, returns: DataFrame, calendar: DataFrame,
            .agg(F.sum(F.col("weight") * F.coalesce(F.col("ret"), F.lit(0.0))).alias("gross_ret"),
                 F.count(F.when(F.col("weight") > 0, 1)).alias("weight_count_long"),
                 F.count(F.when(F.col("weight") < 0, 1)).alias("weight_count_short")))
-    trade_days = calendar.join(rebalances.select(F.col("rebalance_date").alias("trade_date")),
-                               "trade_date", "left_semi").select("model", "trade_date")
-    held_on_trade_days = held.join(trade_days, ["model", "trade_date"], "left_semi")
-    turn = due(turnover(held_on_trade_days, trade_days, ["model"], "trade_date"))
+    traded = daily_turnover(held, calendar, rebalances) if traded is None else traded
     out = (calendar.select("model", "trade_date")
            .join(pnl, ["model", "trade_date"], "left")
-           .join(turn, ["model", "trade_date"], "left"))
+           .join(due(traded), ["model", "trade_date"], "left"))
     gross = F.coalesce("gross_ret", F.lit(0.0))
     t = F.coalesce("turnover", F.lit(0.0))
     return out.select(

@@ -99,12 +99,14 @@ def _common_assets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 
 def _daily_inputs(spark: SparkSession, root: str, top_frac: float = 0.1):
+    """Clean returns since the first rebalance (nothing is held before), rebalance dates, weights, and the holdings
+    calendar of all return dates."""
     scores, clean, n_assets = _common_assets(spark, root)
-    rebal = pf.rebalance_dates(scores.select("trade_date").distinct())
+    rebal = materialize(pf.rebalance_dates(scores.select("trade_date").distinct()))
     weights = materialize(pf.daily_weights(scores, n_assets, rebal, top_frac))
     events = weights.select("model", "rebalance_date").distinct()
     cal = pf.holdings_calendar(clean.select("trade_date").distinct(), events, score_models(scores))
-    return clean, rebal, weights, cal
+    return clean.where(F.col("trade_date") >= F.lit(_first_rebalance(rebal))), rebal, weights, cal
 
 
 def daily_holdings(spark: SparkSession, root: str) -> DataFrame:
@@ -127,11 +129,11 @@ def execution_delay(spark: SparkSession, root: str, delays: tuple[int, ...] = (0
     trade on. Without a delay, scores earn returns of their own date, which live trading can't."""
     clean, rebal, weights, cal = _daily_inputs(spark, root)
     held, cal, keys, runs = pf.daily_holdings(weights, cal), materialize(cal), ["delay", "model"], []
-    first = _first_rebalance(rebal)
+    first, turnover = _first_rebalance(rebal), materialize(pf.daily_turnover(held, cal, rebal))
     for delay in delays:
-        traded = pf.trading_days_later(cal, delay).where(F.col("trade_date") >= F.lit(first))
-        daily = pf.backtest_daily(held, clean, cal, rebal, cost_bps, delay)
-        runs.append(daily.join(traded.select(F.col("later").alias("trade_date")), "trade_date", "left_semi").select(
+        days = pf.trading_days_later(cal, delay).where(F.col("trade_date") >= F.lit(first))
+        daily = pf.backtest_daily(held, clean, cal, rebal, cost_bps, delay, turnover)
+        runs.append(daily.join(days.select(F.col("later").alias("trade_date")), "trade_date", "left_semi").select(
             F.lit(delay).alias("delay"), "model", "trade_date", "net_ret", "turnover"))
     daily = materialize(reduce(DataFrame.union, runs))
     days = daily.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_days"))

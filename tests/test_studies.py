@@ -28,6 +28,13 @@ def ahead(rows: pd.DataFrame, horizon: int) -> pd.Series:
     return out
 
 
+def test_daily_backtests_read_returns_from_the_first_rebalance_on(spark, odd):
+    clean, rebalances, _, calendar = portfolios._daily_inputs(spark, odd)
+    first, earliest, day = (table.agg({column: "min"}).first()[0] for table, column in (
+        (rebalances, "rebalance_date"), (clean, "trade_date"), (calendar, "trade_date")))
+    assert day < first <= earliest
+
+
 def test_monthly_tenth_of_the_study_matches_the_daily_backtest(spark, odd):
     daily = portfolios.daily_backtest(spark, odd).toPandas().sort_values("trade_date")
     study = portfolios.rebalance_study(spark, odd).toPandas()
